@@ -23,9 +23,11 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int, seed: int =
     points. Only the centres are ever collected.
     """
     points = checkpointed(rows)
-    if points.isEmpty():
+    point = F.array(*features)
+    # Spark's k-means fails unless there are two different points.
+    if not points.agg(F.min(point) != F.max(point)).first()[0]:
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    vectors = points.select(array_to_vector(F.array(*features)).alias("features"))
+    vectors = points.select(array_to_vector(point).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
     start = [centre.tolist() for centre in model.clusterCenters()]
     centres, means = settle(points, features, start, k)

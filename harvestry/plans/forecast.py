@@ -26,9 +26,10 @@ _SPIKE_LIMIT = 0.2
 # Changes beyond this, on the log scale, count as this much when the blend is learned.
 _LEARNING_LIMIT = 0.7
 
-# With too little to learn from, half of the short-run trend is continued.
+# The cautious blend continues half of the short-run trend. The learned one is averaged with it,
+# since the rehearsed years may have been unusual, and gives way to it if there are too few rows.
+_CAUTIOUS_BLEND = {"short_run": 0.5, "long_run": 0.0}
 _MIN_LEARNING_ROWS = 100
-_DEFAULT_BLEND = {"short_run": 0.5, "long_run": 0.0}
 
 # A series that ended long ago follows its trend for this many years and then stays level.
 _LONGEST_EXTRAPOLATION = 10.0
@@ -98,7 +99,7 @@ def _outlook(states: DataFrame, horizon: int) -> DataFrame:
 
 
 def _learn_blend(rehearsal: DataFrame) -> dict[str, float]:
-    """The weights of the trends that would have forecast the rehearsed years best."""
+    """The weights of the trends, going by what would have forecast the rehearsed years best."""
     changes = {trend: F.col(trend) for trend in _TREND_HALF_LIVES}
     changes["growth"] = F.log("actual") - F.col("level")
     examples = rehearsal.where(F.col("actual") > 0).withColumns(
@@ -106,5 +107,5 @@ def _learn_blend(rehearsal: DataFrame) -> dict[str, float]:
     )
     fit = least_squares(examples, [], "growth", list(_TREND_HALF_LIVES)).first()
     if fit.num_rows < _MIN_LEARNING_ROWS or fit.intercept is None:
-        return _DEFAULT_BLEND
-    return {trend: fit[trend] for trend in _TREND_HALF_LIVES}
+        return _CAUTIOUS_BLEND
+    return {trend: (fit[trend] + weight) / 2 for trend, weight in _CAUTIOUS_BLEND.items()}

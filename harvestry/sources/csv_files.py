@@ -13,6 +13,7 @@ from harvestry.sources.delimited import STANDARD_CSV, Layout
 _DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -40,13 +40,16 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple],
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
-    """The same column names, types and rows as DuckDB gives for the SQL."""
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> int:
+    """The same column names, types and rows as DuckDB gives for the SQL. Returns the row count."""
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
         columns = [(name, _DUCKDB_TYPES[kind]) for name, kind in actual.dtypes]
-        assert columns == list(zip(expected.columns, map(str, expected.types)))
-        assert_rows(actual, expected.fetchall())
+        expected_columns = list(zip(expected.columns, map(str, expected.types)))
+        assert columns == expected_columns, f"{columns} != {expected_columns}"
+        rows = expected.fetchall()
+    assert_rows(actual, rows)
+    return len(rows)
 
 
 def _order(row: tuple) -> tuple:
