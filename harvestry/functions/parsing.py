@@ -4,6 +4,7 @@ Spark's casts accept more than the sources may hold (padding, ``+5``, ``1d``, ``
 so each conversion first tests the form of the whole text. Text that doesn't convert gives null.
 """
 
+import math
 import re
 
 from pyspark.sql import Column
@@ -47,7 +48,7 @@ def parse_integer(text: Column, kind: T.DataType | str = "int") -> Column:
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number, with or without an exponent, as a double."""
     number = F.when(fully_matches(text, _DECIMAL), text).cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:

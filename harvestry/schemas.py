@@ -20,6 +20,11 @@ def schema(*parts: Iterable[T.StructField], **columns: T.DataType) -> T.StructTy
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def as_text(names: Iterable[str]) -> T.StructType:
+    """A schema in which each of the named columns is text."""
+    return schema(**dict.fromkeys(names, STRING))
+
+
 CROP_RECORD = schema(
     area_code=BIGINT,
     area=STRING,

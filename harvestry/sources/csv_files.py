@@ -7,22 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from harvestry.functions.parsing import parse_field
-from harvestry.schemas import STRING, schema
-from harvestry.sources.delimited import STANDARD_CSV, Layout
-
-_DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from harvestry.schemas import STRING, as_text
+from harvestry.sources.delimited import QUOTING, STANDARD_CSV, Layout, spark_separator
 
 
 def write_csv(rows: DataFrame, folder: str, *, replace: bool = False) -> None:
     """Write rows as CSV part files, each with a header. An existing folder needs ``replace``."""
     mode = "overwrite" if replace else "errorifexists"
-    rows.write.mode(mode).options(header=True, quoteAll=True, **_DIALECT).csv(folder)
+    rows.write.mode(mode).options(header=True, quoteAll=True, **QUOTING).csv(folder)
 
 
 def read_csv(
@@ -41,12 +33,12 @@ def read_csv(
     """
     if layout.header_lines > 1:
         raise ValueError("files whose records may span lines can have one header line at most")
-    reader = spark.read.schema(schema(**dict.fromkeys(columns.names, STRING))).options(
-        sep=layout.delimiter,
+    reader = spark.read.schema(as_text(columns.names)).options(
+        sep=spark_separator(layout.delimiter),
         header=layout.header_lines == 1,
         multiLine=True,
         mode="FAILFAST",
-        **_DIALECT,
+        **QUOTING,
     )
 
     def typed(field: StructField) -> Column:

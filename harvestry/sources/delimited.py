@@ -1,20 +1,32 @@
 """Turning the lines of delimited files into typed rows, with a verdict on every line.
 
-Spark's CSV reader quietly repairs a quote that never closes, drops blank lines and can't tell
-which line or column was at fault. A load has to account for every line, so lines are split and
-converted with column expressions here. This needs no shuffle and works on streams too.
+Spark's CSV parser splits a line, but it quietly repairs a quote that never closes and can't tell
+which column was at fault. A load has to account for every line, so the line's layout and each of
+its fields are tested here. This needs no shuffle and works on streams too.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from harvestry.functions.columns import evaluated_once
-from harvestry.functions.parsing import AUTO, ISO_DATE, parse_field
+from harvestry.functions.parsing import AUTO, ISO_DATE, fully_matches, parse_field
 from harvestry.functions.text import decode_line
-from harvestry.schemas import DELIMITED_LINE, STRING
+from harvestry.schemas import DELIMITED_LINE, STRING, as_text
+
+# Spark's CSV options for standard quoting: quotes are doubled, and nothing is trimmed.
+QUOTING = {
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# from_csv takes this character for the end of the line.
+_PARSER_LINE_END = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -50,52 +62,53 @@ def parse_lines(lines: DataFrame, columns: StructType, layout: Layout = STANDARD
     number of fields is wrong, and ``value`` if a field isn't of its column's type; ``column_name``
     then names the leftmost such column. An empty field is '' for text and null for other types.
     """
-    line = DELIMITED_LINE.names
-    texts = {field.name: f"{field.name}_text" for field in columns}
-    split = (
-        lines.where(F.col("line_no") > layout.header_lines)
-        .select(*line, decode_line(F.col("raw_line")).alias("text"))
-        .withColumn("fields", evaluated_once(_split(F.col("text"), layout.delimiter)))
-    )
-    fields = F.col("fields")
-    reaches_end = F.octet_length(F.concat_ws(layout.delimiter, fields)) == F.octet_length("text")
-    unquoted = split.select(
-        *line,
-        ((F.size(fields) == len(columns)) & reaches_end).alias("fits_layout"),
-        *(_unquote(F.get(fields, at)).alias(text) for at, text in enumerate(texts.values())),
-    )
-    typed = unquoted.withColumns(
-        {
-            field.name: parse_field(
-                F.col(texts[field.name]), field.dataType, layout.date_format, layout.time_format
-            )
-            for field in columns
-        }
-    )
-    failures = [
-        F.when(F.col(field.name).isNull() & (F.col(texts[field.name]) != ""), field.name)
+    text, fields, fits_layout = F.col("_text"), F.col("_fields"), F.col("_fits_layout")
+
+    def typed(field: StructField) -> Column:
+        written = fields[field.name]
+        if field.dataType == STRING:
+            return F.coalesce(F.replace(written, F.lit("\n"), F.lit(_PARSER_LINE_END)), F.lit(""))
+        return parse_field(written, field.dataType, layout.date_format, layout.time_format)
+
+    failures = (
+        F.when(F.col(field.name).isNull() & fields[field.name].isNotNull(), field.name)
         for field in columns
         if field.dataType != STRING
-    ]
-    bad_column = F.when(F.col("fits_layout"), F.coalesce(*failures, F.lit(None).cast(STRING)))
-    reason = F.when(~F.col("fits_layout"), "layout").when(bad_column.isNotNull(), "value")
-    return typed.select(
-        *line, *columns.names, reason.alias("reason"), bad_column.alias("column_name")
+    )
+    bad_column = F.when(fits_layout, F.coalesce(*failures, F.lit(None).cast(STRING)))
+    reason = F.when(~fits_layout, "layout").when(F.col("column_name").isNotNull(), "value")
+    return (
+        lines.where(F.col("line_no") > layout.header_lines)
+        .withColumn("_text", decode_line(F.col("raw_line")))
+        .withColumn("_fits_layout", _has_fields(text, len(columns), layout.delimiter))
+        .withColumn("_fields", _split(F.when(fits_layout, text), columns, layout.delimiter))
+        .withColumns({field.name: typed(field) for field in columns})
+        .withColumn("column_name", evaluated_once(bad_column))
+        .select(*DELIMITED_LINE.names, *columns.names, reason.alias("reason"), "column_name")
     )
 
 
-def _split(text: Column, delimiter: str) -> Column:
-    """The fields of a line, still quoted, up to the first one whose quote doesn't close."""
+def _has_fields(text: Column, count: int, delimiter: str) -> Column:
+    """True if the line has exactly this many fields, and every quoted one closes."""
     separator = "\\" + delimiter
     # Possessive repeats never backtrack, so the time is linear in the length of the line.
     quoted = '"[^"]*+(?:""[^"]*+)*+"'
     bare = f'(?!")[^{separator}]*+'
-    next_field = F.lit(rf"\G({quoted}|{bare}){separator}")
-    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(delimiter)), next_field, 1)
-    return F.when(text.contains('"'), with_quotes).otherwise(F.split(text, separator))
+    return fully_matches(text, separator.join([f"(?:{quoted}|{bare})"] * count))
+
+
+def _split(text: Column, columns: StructType, delimiter: str) -> Column:
+    """The unquoted text of each field, null if it is empty.
+
+    The parser has to be kept from changing the text in two ways. It drops a byte order mark at the
+    very start, so an empty field goes first. And a line feed, which no line holds, stands in for
+    the character that it would stop at.
+    """
+    shielded = F.concat(F.lit(delimiter), F.replace(text, F.lit(_PARSER_LINE_END), F.lit("\n")))
+    fields = as_text(["_start", *columns.names])
+    return F.from_csv(shielded, fields.toDDL(), {**QUOTING, "sep": spark_separator(delimiter)})
 
 
-def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+def spark_separator(delimiter: str) -> str:
+    """A delimiter as Spark's ``sep`` option wants it, in which a backslash starts an escape."""
+    return delimiter.replace("\\", "\\\\")

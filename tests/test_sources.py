@@ -50,6 +50,14 @@ def test_every_short_line_splits_as_it_does_by_hand(spark, delimiter):
     assert got == {no: f if len(f) == 2 else "layout" for no, f in enumerate(by_hand, 1)}
 
 
+def test_characters_that_parsers_treat_specially_stay_as_they_are(spark):
+    special = ["\ufeff", "\uffff", "\0", "\r", "\t", "#", "\\", "'"]
+    texts = [first + second for first, second in product(special, repeat=2)]
+    lines = [line for text in texts for line in (f"{text},{text}", f'"{text}","{text}"')]
+    result = parsed(spark, lines, schema(a=STRING, b=STRING), Layout(header_lines=0))
+    assert_rows(result.select("reason", "a", "b"), [(None, text, text) for text in texts] * 2)
+
+
 def test_a_very_long_quoted_field_loads_whole(spark):
     note = 'say "x", ' * 50_000
     line = '1,"' + note.replace('"', '""') + '"'
