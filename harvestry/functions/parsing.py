@@ -34,6 +34,10 @@ _FORMAT_PARTS = {
 }
 _LENGTH_WITHOUT_OFFSET = len("2000-01-01 00:00:00")
 
+# Years, months and days that make a real date however they are combined.
+_SURE_DATE_PARTS = {"YYYY": "[12][0-9]{3}", "MM": "(?:0[1-9]|1[0-2])", "DD": "(?:[01][1-9]|10|2[0-8])"}
+_NO_TEXT = "(?!)"
+
 
 def fully_matches(text: Column, pattern: str) -> Column:
     """True if the whole text matches a regular expression."""
@@ -78,7 +82,7 @@ def parse_time(text: Column, time_format: str = AUTO) -> Column:
 def translate_format(sql_format: str) -> tuple[str, str]:
     """Return the Spark pattern and the regular expression for an SQL date or time format."""
     pattern = shape = ""
-    for part in filter(None, re.split(f"({'|'.join(_FORMAT_PARTS)})", sql_format)):
+    for part in _parts_of(sql_format):
         if part not in _FORMAT_PARTS and not re.fullmatch(r"[-/.,: T]+", part):
             raise ValueError(f"unsupported part {part!r} in the format {sql_format!r}")
         part_pattern, part_shape = _FORMAT_PARTS.get(part, (f"'{part}'", re.escape(part)))
@@ -103,3 +107,26 @@ def parse_field(
         case T.TimestampNTZType():
             return parse_time(text, time_format)
     raise TypeError(f"columns of type {kind.simpleString()} can't be loaded from text")
+
+
+def sure_form(kind: T.DataType, date_format: str = ISO_DATE) -> str:
+    """A regular expression for everyday numbers or dates, which ``parse_field`` is sure to convert.
+
+    Text that doesn't match, such as a number near its type's limit, may convert all the same.
+    """
+    parts = _parts_of(date_format)
+    is_numeric_date = sorted(filter(_FORMAT_PARTS.get, parts)) == sorted(_SURE_DATE_PARTS)
+    match kind:
+        case T.IntegerType():
+            return "-?[0-9]{1,9}+"
+        case T.LongType():
+            return "-?[0-9]{1,18}+"
+        case T.DoubleType():
+            return r"-?[0-9]{1,18}+(?:\.[0-9]++)?"
+        case T.DateType() if is_numeric_date:
+            return "".join(_SURE_DATE_PARTS.get(part, re.escape(part)) for part in parts)
+    return _NO_TEXT
+
+
+def _parts_of(sql_format: str) -> list[str]:
+    return [part for part in re.split(f"({'|'.join(_FORMAT_PARTS)})", sql_format) if part]

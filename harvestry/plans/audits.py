@@ -17,23 +17,21 @@ _YIELD_SLACK = 1.0
 _YIELD_SLACK_SHARE = 0.01
 
 
-def file_quality(parsed: DataFrame, headers: DataFrame) -> DataFrame:
+def file_quality(lines: DataFrame, malformed: DataFrame, header_lines: int) -> DataFrame:
     """Per file, its data lines, the malformed ones and those with bytes that aren't UTF-8.
 
-    ``headers`` holds the skipped lines, so that a file with nothing else is reported too.
+    A file that holds nothing but its header is reported too.
     """
-    verdicts = parsed.select(
-        "file_name",
-        F.when(F.col("reason").isNotNull(), F.col("line_no")).alias("bad_line_no"),
-        (~F.is_valid_utf8(F.col("raw_line").cast("string"))).alias("is_repaired"),
-    )
+    is_data = F.col("line_no") > header_lines
+    is_repaired = is_data & ~F.is_valid_utf8(F.col("raw_line").cast("string"))
+    seen = lines.select("file_name", is_data.alias("is_data"), is_repaired.alias("is_repaired"))
     return (
-        verdicts.unionByName(headers.select("file_name"), allowMissingColumns=True)
+        seen.unionByName(malformed.select("file_name", "line_no"), allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
-            F.count("is_repaired").alias("data_lines"),
-            F.count("bad_line_no").alias("bad_lines"),
-            F.min("bad_line_no").alias("first_bad_line_no"),
+            F.count_if("is_data").alias("data_lines"),
+            F.count("line_no").alias("bad_lines"),
+            F.min("line_no").alias("first_bad_line_no"),
             F.count_if("is_repaired").alias("repaired_lines"),
         )
     )

@@ -44,7 +44,10 @@ def named_series_points(lines: DataFrame, name: str = CHEM_INDEX_SERIES) -> Data
         for field in SERIES_RECORD.names
         if field != "data"
     ]
-    return _points(lines, record["name"] == name, description, _YEAR).drop("period")
+    is_wanted = record["name"] == name
+    # Nearly all lines belong to other series, so only their names are decoded and not their pairs.
+    candidates = _records(lines, schema(name=STRING)).where(record.isNull() | is_wanted)
+    return _points(candidates.drop("record"), is_wanted, description, _YEAR).drop("period")
 
 
 def all_series_points(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ which column was at fault. A load has to account for every line, so the line's l
 its fields are tested here. This needs no shuffle and works on streams too.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from harvestry.functions.columns import evaluated_once
-from harvestry.functions.parsing import AUTO, ISO_DATE, fully_matches, parse_field
+from harvestry.functions.parsing import AUTO, ISO_DATE, fully_matches, parse_field, sure_form
 from harvestry.functions.text import decode_line
 from harvestry.schemas import DELIMITED_LINE, STRING, as_text
 
@@ -60,14 +61,17 @@ def parse_lines(lines: DataFrame, columns: StructType, layout: Layout = STANDARD
 
     ``reason`` is null for a well-formed line, ``layout`` if a quoted field doesn't close or the
     number of fields is wrong, and ``value`` if a field isn't of its column's type; ``column_name``
-    then names the leftmost such column. An empty field is '' for text and null for other types.
+    then names the leftmost such column. An empty field is '' for text and null for other types,
+    and a line with a faulty layout has only nulls.
     """
     text, fields, fits_layout = F.col("_text"), F.col("_fields"), F.col("_fits_layout")
+    any_fields = [_any_field(layout.delimiter)] * len(columns)
 
     def typed(field: StructField) -> Column:
         written = fields[field.name]
         if field.dataType == STRING:
-            return F.coalesce(F.replace(written, F.lit("\n"), F.lit(_PARSER_LINE_END)), F.lit(""))
+            restored = F.replace(written, F.lit("\n"), F.lit(_PARSER_LINE_END))
+            return F.coalesce(restored, F.when(fits_layout, ""))
         return parse_field(written, field.dataType, layout.date_format, layout.time_format)
 
     failures = (
@@ -80,7 +84,7 @@ def parse_lines(lines: DataFrame, columns: StructType, layout: Layout = STANDARD
     return (
         lines.where(F.col("line_no") > layout.header_lines)
         .withColumn("_text", decode_line(F.col("raw_line")))
-        .withColumn("_fits_layout", _has_fields(text, len(columns), layout.delimiter))
+        .withColumn("_fits_layout", _has_fields(text, any_fields, layout.delimiter))
         .withColumn("_fields", _split(F.when(fits_layout, text), columns, layout.delimiter))
         .withColumns({field.name: typed(field) for field in columns})
         .withColumn("column_name", evaluated_once(bad_column))
@@ -88,13 +92,37 @@ def parse_lines(lines: DataFrame, columns: StructType, layout: Layout = STANDARD
     )
 
 
-def _has_fields(text: Column, count: int, delimiter: str) -> Column:
-    """True if the line has exactly this many fields, and every quoted one closes."""
-    separator = "\\" + delimiter
+def malformed_lines(
+    lines: DataFrame, columns: StructType, layout: Layout = STANDARD_CSV
+) -> DataFrame:
+    """The data lines that ``parse_lines`` rejects, with their ``reason`` and ``column_name``.
+
+    One pattern clears the lines that hold only everyday values, and just the others are parsed.
+    """
+    sure_fields = [_sure_field(field, layout) for field in columns]
+    is_sure = _has_fields(decode_line(F.col("raw_line")), sure_fields, layout.delimiter)
+    doubtful = parse_lines(lines.where(~is_sure), columns, layout)
+    return doubtful.where(F.col("reason").isNotNull()).drop(*columns.names)
+
+
+def _has_fields(text: Column, fields: Sequence[str], delimiter: str) -> Column:
+    """True if the line consists of one field for each of these regular expressions."""
+    return fully_matches(text, f"\\{delimiter}".join(f"(?:{field})" for field in fields))
+
+
+def _any_field(delimiter: str) -> str:
+    """A regular expression for a bare field or a quoted one that closes."""
     # Possessive repeats never backtrack, so the time is linear in the length of the line.
-    quoted = '"[^"]*+(?:""[^"]*+)*+"'
-    bare = f'(?!")[^{separator}]*+'
-    return fully_matches(text, separator.join([f"(?:{quoted}|{bare})"] * count))
+    return f'"[^"]*+(?:""[^"]*+)*+"|(?!")[^\\{delimiter}]*+'
+
+
+def _sure_field(field: StructField, layout: Layout) -> str:
+    """A regular expression for fields that are sure to load into this column."""
+    if field.dataType == STRING:
+        return _any_field(layout.delimiter)
+    form = sure_form(field.dataType, layout.date_format)
+    could_hold_delimiter = layout.delimiter in f"-.{layout.date_format}"
+    return f'"(?:{form})?"|' + ("" if could_hold_delimiter else f"(?:{form})?")
 
 
 def _split(text: Column, columns: StructType, delimiter: str) -> Column:

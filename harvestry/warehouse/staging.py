@@ -12,7 +12,7 @@ from harvestry.plans.audits import file_quality
 from harvestry.schemas import SERIES_EXTRACT
 from harvestry.sources import bulk_file
 from harvestry.sources.csv_files import read_csv, write_csv
-from harvestry.sources.delimited import STANDARD_CSV, Layout, parse_lines
+from harvestry.sources.delimited import STANDARD_CSV, Layout, malformed_lines, parse_lines
 from harvestry.sources.lines import LineSource, delimited_lines, json_lines
 from harvestry.storage.scratch import checkpointed, materialized
 from harvestry.storage.spec import TableSpec
@@ -39,10 +39,11 @@ def stage_delimited(
     Malformed lines are set aside in the table's rejects. With ``strict``, one such line fails the
     load before the table is touched.
     """
-    parsed = parse_lines(delimited_lines(warehouse.spark, source), spec.schema, layout)
+    lines = delimited_lines(warehouse.spark, source)
     if strict:
-        require_no_rejects(parsed, ["file_name", "line_no", "reason", "column_name"])
-    return warehouse[spec].load(parsed, truncate=truncate)
+        malformed = malformed_lines(lines, spec.schema, layout)
+        require_no_rejects(malformed, ["file_name", "line_no", "reason", "column_name"])
+    return warehouse[spec].load(parse_lines(lines, spec.schema, layout), truncate=truncate)
 
 
 def stage_clean_files(
@@ -55,8 +56,8 @@ def stage_clean_files(
 ) -> DataFrame:
     """Stage only the files in which every line is well-formed, and report on every file."""
     lines = delimited_lines(warehouse.spark, source)
-    headers = lines.where(F.col("line_no") <= layout.header_lines)
-    report = materialized(file_quality(parse_lines(lines, spec.schema, layout), headers), "files")
+    malformed = malformed_lines(lines, spec.schema, layout)
+    report = materialized(file_quality(lines, malformed, layout.header_lines), "files")
     is_clean = F.col("bad_lines") == 0
     accepted = lines.join(report.where(is_clean), "file_name", "left_semi")
     warehouse[spec].load(parse_lines(accepted, spec.schema, layout), truncate=truncate)
@@ -70,10 +71,9 @@ def record_load_errors(
 ) -> DataFrame:
     """Store every malformed line of the named sources, bytes included, without loading them."""
     errors = union_all(
-        parse_lines(delimited_lines(warehouse.spark, source), columns, layout)
-        .where(F.col("reason").isNotNull())
-        .withColumn("source_table", F.lit(name))
-        .select(*tables.LOAD_ERRORS.schema.names)
+        malformed_lines(delimited_lines(warehouse.spark, source), columns, layout).withColumn(
+            "source_table", F.lit(name)
+        )
         for name, (source, columns) in sources.items()
     )
     return warehouse[tables.LOAD_ERRORS].replace(errors)

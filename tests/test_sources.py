@@ -10,10 +10,10 @@ import pytest
 
 from harvestry import Layout, schemas
 from harvestry.domain import CHEM_INDEX_SERIES
-from harvestry.schemas import DATE, DOUBLE, INT, STRING, TIMESTAMP, schema
+from harvestry.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, schema
 from harvestry.sources import bulk_file
 from harvestry.sources.csv_files import read_csv, write_csv
-from harvestry.sources.delimited import parse_lines
+from harvestry.sources.delimited import malformed_lines, parse_lines
 from harvestry.sources.lines import delimited_lines
 from tests.building import frame, numbered
 from tests.comparing import assert_rows
@@ -78,6 +78,20 @@ def test_the_leftmost_bad_value_is_named_and_empty_fields_are_no_fault(spark):
     )
 
 
+@pytest.mark.parametrize("delimiter", [",", "-", "."])
+@pytest.mark.parametrize("kind", [INT, BIGINT, DOUBLE, DATE, TIMESTAMP], ids=str)
+def test_the_search_for_malformed_lines_finds_just_what_parsing_rejects(spark, delimiter, kind):
+    numbers = ["", "-", "-1", "1.5", "1.", "1e999", str(2**31 - 1), str(2**31), str(2**63), "9" * 400]
+    days = [f"1963-{month:02}-{day:02}" for month in range(14) for day in range(33)]
+    values = [*numbers, *days, "0000-01-01", "1964-02-29", "1964-02-29 12:00:00"]
+    fields = [field for value in values for field in (value, f'"{value}"', f'"{value}')]
+    written = [f"{field}{delimiter}x" for field in fields]
+    lines = frame(spark, numbered({"file": written}), schemas.DELIMITED_LINE)
+    columns, layout = schema(a=kind, b=STRING), Layout(delimiter, header_lines=0)
+    rejected = parse_lines(lines, columns, layout).where("reason IS NOT NULL").drop("a", "b")
+    assert_rows(malformed_lines(lines, columns, layout), rejected.collect())
+
+
 def test_layout_options(spark):
     layout = Layout(";", header_lines=2, date_format="DD.MM.YYYY", time_format="YYYYMMDD HH24MI")
     lines = ["title", "day;at", "02.01.1961;20200407 1644"]
