@@ -17,22 +17,22 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     Distinct values are counted with HyperLogLog sketches of fixed size; no value is shuffled.
     """
-    partial, merged = [], []
+    hashes, partial, merged = [], [], []
     for name in rows.columns:
         column = F.col(name)
-        sketch = F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
-        nulls = F.count_if(column.isNull())
-        partial.append(F.struct(nulls.alias("nulls"), sketch.alias("sketch")).alias(name))
+        hashes.append(F.when(column.isNotNull(), F.xxhash64(column)).alias(name))
+        sketch = F.hll_sketch_agg(column, _SKETCH_BITS).alias("sketch")
+        partial.append(F.struct(F.count(column).alias("filled"), sketch).alias(name))
         merged.append(
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.zeroifnull(F.sum("_rows")).alias("num_rows"),
-                F.zeroifnull(F.sum(column["nulls"])).alias("null_rows"),
+                F.zeroifnull(F.sum(F.col("_rows") - column["filled"])).alias("null_rows"),
                 F.hll_sketch_estimate(F.hll_union_agg(column["sketch"])).alias("approx_distinct"),
             )
         )
     return (
-        rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        rows.select((F.spark_partition_id() % _MERGE_GROUPS).alias("_group"), *hashes)
         .groupBy("_group")
         .agg(F.count("*").alias("_rows"), *partial)
         .agg(F.array(*merged).alias("columns"))

@@ -6,11 +6,10 @@ rank. Group columns and measures must not be null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The natural logarithm of every positive double is above this.
-_LOWEST_LOG = -745
+from harvestry.operators.slices import ROWS_PER_TASK, SLICE, with_slices
 
 
 def top_ranked(rows: DataFrame, group: Sequence[str], measure: str, k: int, name: str) -> DataFrame:
@@ -28,31 +27,53 @@ def with_rank_and_total(
     measure: str,
     rank: str,
     total: str,
-    band_width: float = 0.05,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add every row's exact rank in its group, and the group's sum of the measure.
 
-    Groups are cut into bands of similar measures, ``band_width`` wide on a logarithmic scale. Rows
-    are ranked inside their band and then moved down by the number of rows in higher bands. No task
-    sees more of a group than one band, or one count per band.
+    A large group is ranked slice by slice. The other columns spread a large tie over slices too.
     """
-    band_key = [*group, "_band"]
-    banded = rows.withColumn("_band", _band(F.col(measure), band_width))
-    bands = banded.groupBy(*band_key).agg(F.count("*").alias("size"), F.sum(measure).alias("sum"))
-    from_top = Window.partitionBy(*group).orderBy(F.desc("_band"))
-    whole_group = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = bands.select(
-        *band_key,
-        (F.sum("size").over(from_top) - F.col("size")).alias("_rows_above"),
-        F.sum("sum").over(whole_group).alias(total),
+    others = [name for name in rows.columns if name not in (*group, measure)]
+    from_top = Window.partitionBy(*group, SLICE).orderBy(F.desc(measure))
+    whole_slice = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = with_slices(rows, group, [F.desc(measure), *others], rows_per_task).withColumns(
+        {"_rank": F.rank().over(from_top), "_sum": F.sum(measure).over(whole_slice)}
     )
-    rank_in_band = F.rank().over(Window.partitionBy(*band_key).orderBy(F.desc(measure)))
-    ranked = banded.withColumn(rank, rank_in_band).join(offsets, band_key)
-    rank_in_group = (F.col(rank) + F.col("_rows_above")).cast("int")
-    return ranked.select(*rows.columns, rank_in_group.alias(rank), total)
+    stitches = _stitch(ranked.where(F.col(SLICE).isNotNull()), group, measure)
+    tied_with_earlier = F.when(F.col("_rank") == 1, F.col("_tied_rank"))
+    rank_in_group = F.coalesce(tied_with_earlier, F.zeroifnull("_rows_above") + F.col("_rank"))
+    return ranked.join(stitches, [*group, SLICE], "left").select(
+        *rows.columns,
+        rank_in_group.cast("int").alias(rank),
+        F.coalesce("_group_sum", "_sum").alias(total),
+    )
+
 
+def _stitch(ranked: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
+    """What each slice of a group has to know about the others.
 
-def _band(measure: Column, width: float) -> Column:
-    """A whole number that never falls as the measure grows: negative, 0 or positive like it."""
-    magnitude = F.ceil((F.log(F.abs(measure)) - _LOWEST_LOG) / width)
-    return F.coalesce(F.signum(measure).cast("long") * magnitude, F.lit(0))
+    ``_rows_above`` counts the rows of the earlier slices. ``_tied_rank`` is the rank of the slice's
+    top rows if their tie began in an earlier slice.
+    """
+    slices = ranked.groupBy(*group, SLICE).agg(
+        F.count("*").alias("_size"),
+        F.sum(measure).alias("_sum"),
+        F.max(measure).alias("_top"),
+        F.min(measure).alias("_bottom"),
+        F.max("_rank").alias("_bottom_rank"),
+    )
+    downwards = Window.partitionBy(*group).orderBy(SLICE)
+    same_bottom = Window.partitionBy(*group, "_bottom")
+    bottom_rank = F.min(F.col("_rows_above") + F.col("_bottom_rank")).over(same_bottom)
+    continues_tie = F.lag("_bottom").over(downwards) == F.col("_top")
+    return (
+        slices.withColumn("_rows_above", F.sum("_size").over(downwards) - F.col("_size"))
+        .withColumn("_bottom_rank", bottom_rank)
+        .select(
+            *group,
+            SLICE,
+            "_rows_above",
+            F.when(continues_tie, F.lag("_bottom_rank").over(downwards)).alias("_tied_rank"),
+            F.sum("_sum").over(Window.partitionBy(*group)).alias("_group_sum"),
+        )
+    )

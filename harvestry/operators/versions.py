@@ -5,66 +5,67 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestry.operators.slices import ROWS_PER_TASK, SLICE, with_slices
 
-def versions(log: DataFrame, key: Sequence[str], time: str, state: Sequence[str]) -> DataFrame:
+
+def versions(
+    log: DataFrame,
+    key: Sequence[str],
+    time: str,
+    state: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
     """One row per unbroken run of equal states: ``version_no``, ``valid_from`` and ``valid_to``.
 
-    The log has one row per non-null key and time. Each day of a key is worked out on its own and
-    the days are then stitched together from one summary row each, so the log of a key that changes
-    all the time never meets in one task.
+    The log has one row per non-null key and time. The log of a key that changes all the time is
+    worked out slice by slice, so it never meets in one task.
     """
-    day_key = [*key, "day"]
-    in_day = Window.partitionBy(*day_key).orderBy("valid_from")
+    entries = log.select(*key, F.col(time).alias("valid_from"), F.struct(*state).alias("state"))
+    in_slice = Window.partitionBy(*key, SLICE).orderBy("valid_from")
     runs = (
-        log.select(
-            *key,
-            F.to_date(time).alias("day"),
-            F.col(time).alias("valid_from"),
-            F.struct(*state).alias("state"),
-        )
-        .withColumn("is_repeat", F.lag("state").over(in_day).eqNullSafe(F.col("state")))
+        with_slices(entries, key, ["valid_from"], rows_per_task)
+        .withColumn("is_repeat", F.lag("state").over(in_slice).eqNullSafe(F.col("state")))
         .where(~F.col("is_repeat"))
-        .withColumns(
-            {"run_no": F.row_number().over(in_day), "run_end": F.lead("valid_from").over(in_day)}
-        )
+        .withColumn("run_no", F.row_number().over(in_slice))
+        .withColumn("run_end", F.lead("valid_from").over(in_slice))
     )
-    stitched = runs.join(_stitch_days(runs, key), day_key)
-    new_run_no = F.col("run_no") - F.col("runs_carried_in")
+    stitched = runs.join(_stitch(runs.where(F.col(SLICE).isNotNull()), key), [*key, SLICE], "left")
+    new_run_no = F.col("run_no") - F.zeroifnull("runs_carried_in")
     return stitched.where(new_run_no > 0).select(
         *key,
-        (F.col("versions_before") + new_run_no).cast("int").alias("version_no"),
+        (F.zeroifnull("versions_before") + new_run_no).cast("int").alias("version_no"),
         "state.*",
         "valid_from",
         F.coalesce("run_end", "next_change").alias("valid_to"),
     )
 
 
-def _stitch_days(runs: DataFrame, key: Sequence[str]) -> DataFrame:
-    """What each day of a key has to know about the others.
+def _stitch(runs: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What each slice of a key has to know about the others.
 
     ``runs_carried_in`` is 1 if its first run only continues the version before, else 0.
-    ``versions_before`` counts the versions begun on earlier days, and ``next_change`` is the start
-    of the first version of a later day.
+    ``versions_before`` counts the versions begun in earlier slices, and ``next_change`` is the
+    start of the first version of a later slice.
     """
-    days = runs.groupBy(*key, "day").agg(
+    slices = runs.groupBy(*key, SLICE).agg(
         F.count("*").alias("num_runs"),
         F.min_by("state", "run_no").alias("first_state"),
         F.max_by("state", "run_no").alias("last_state"),
         F.min("valid_from").alias("first_start"),
         F.min("run_end").alias("second_start"),
     )
-    forwards = Window.partitionBy(*key).orderBy("day")
-    later_days = (
-        Window.partitionBy(*key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    forwards = Window.partitionBy(*key).orderBy(SLICE)
+    later_slices = (
+        Window.partitionBy(*key).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     )
     continues = F.lag("last_state").over(forwards).eqNullSafe(F.col("first_state"))
     carried_in = F.col("runs_carried_in")
     begun = F.col("num_runs") - carried_in
     first_change = F.when(carried_in == 1, F.col("second_start")).otherwise(F.col("first_start"))
-    return days.withColumn("runs_carried_in", continues.cast("int")).select(
+    return slices.withColumn("runs_carried_in", continues.cast("int")).select(
         *key,
-        "day",
+        SLICE,
         carried_in,
         (F.sum(begun).over(forwards) - begun).alias("versions_before"),
-        F.min(first_change).over(later_days).alias("next_change"),
+        F.min(first_change).over(later_slices).alias("next_change"),
     )

@@ -7,7 +7,7 @@ one row per key, and the areas look their keys up, so the work grows with the nu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.functions.columns import all_present
+from harvestry.functions.columns import all_present, evaluated_once
 from harvestry.functions.text import folded, without_accents, without_qualifier
 from harvestry.operators.latest import latest_per_key
 from harvestry.plans.facts import country_of
@@ -45,9 +45,10 @@ def match_countries(crops: DataFrame, readings: DataFrame) -> DataFrame:
     """
     countries = readings.select("country").where(all_present("country")).distinct()
     by_plain_form = (
-        countries.groupBy(folded(without_qualifier(F.col("country"))).alias("plain"))
+        countries.withColumn("plain", _plain_form(F.col("country")))
+        .where(F.col("plain") != "")
+        .groupBy("plain")
         .agg(F.min("country").alias("alike"))
-        .withColumn("alike", F.when(F.col("plain") != "", F.col("alike")))
     )
     sought = country_of(F.col("area"))
     kind = F.when(all_present("country"), "exact").when(all_present("alike"), "plain")
@@ -55,8 +56,9 @@ def match_countries(crops: DataFrame, readings: DataFrame) -> DataFrame:
         crops.select("area")
         .where(all_present("area"))
         .distinct()
+        .withColumn("plain", _plain_form(sought))
         .join(countries, sought == F.col("country"), "left")
-        .join(by_plain_form, folded(without_qualifier(sought)).eqNullSafe(F.col("plain")), "left")
+        .join(by_plain_form, "plain", "left")
         .select(
             "area",
             F.coalesce("country", "alike").alias("country"),
@@ -202,6 +204,11 @@ def _key(strength: int, kind: str, key: Column) -> Column:
     )
 
 
+def _plain_form(name: Column) -> Column:
+    # Left to itself, Spark would fold the name in every source row and not once for each name.
+    return evaluated_once(folded(without_qualifier(name)))
+
+
 def _form(name: Column) -> Column:
     """What all spellings of a name share. A name without Latin letters stands for itself."""
     return F.coalesce(F.nullif(folded(name), F.lit("")), name)
