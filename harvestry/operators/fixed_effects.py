@@ -3,12 +3,14 @@
 The unit constants are removed by centring every unit's observations on their own means. What is
 left of a group is a linear system with one equation per period, whose terms are sums over units.
 Tasks compute these sums for the units they hold, and only the sums travel on to be solved, so a
-group may have any number of units. The solution is exact for unbalanced panels too.
+group may have any number of units. A group that a task sees whole is solved on the spot. The
+solution is exact for unbalanced panels too.
 """
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import reduce
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -29,6 +31,8 @@ _FIT_SCHEMA = "group long, num_observations long, num_units long, xx double, xy
 # Period constants are only fixed up to a shift; singular values this small stand for such shifts.
 _RANK_TOLERANCE = 1e-11
 
+_FITS_PER_BATCH = 10_000
+
 
 def two_way_fixed_effects(
     rows: DataFrame, *, group: str, unit: str, period: str, x: str, y: str, min_variation: float
@@ -63,7 +67,10 @@ def two_way_fixed_effects(
 
 
 class _Sums(NamedTuple):
-    """Cross products of x, y and one indicator per period, each centred within its unit."""
+    """Cross products of x, y and one indicator per period, each centred within its unit.
+
+    For a group that is solved already, no period is left and x and y are free of all constants.
+    """
 
     num_observations: int
     num_units: int
@@ -74,38 +81,58 @@ class _Sums(NamedTuple):
 def _sum_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce every batch of units to one row of sums for each group in it."""
     for batch in batches:
-        runs = np.unique(batch["group"].to_numpy(), return_index=True, return_counts=True)
-        for group, start, length in zip(*runs):
-            sums = _sums_of(batch.slice(start, length))
-            flat = sums._replace(moments=sums.moments.ravel())
-            yield pa.RecordBatch.from_pylist([{"group": group, **flat._asdict()}])
+        groups, *runs = np.unique(batch["group"].to_numpy(), return_index=True, return_counts=True)
+        rows = []
+        for group, start, length in zip(groups, *runs):
+            # Only the first and the last group can have further units in other batches.
+            sums = _sums_of(batch.slice(start, length), is_whole=groups[0] < group < groups[-1])
+            rows.append({"group": group, **sums._asdict(), "moments": sums.moments.ravel()})
+        yield pa.RecordBatch.from_pylist(rows)
 
 
-def _sums_of(units: pa.RecordBatch) -> _Sums:
-    sizes = units["period"].value_lengths().to_numpy()
-    unit_of = np.repeat(np.arange(len(sizes)), sizes)
+def _sums_of(units: pa.RecordBatch, *, is_whole: bool) -> _Sums:
+    unit_of = np.repeat(np.arange(len(units)), units["period"].value_lengths().to_numpy())
     periods, period_of = np.unique(units["period"].flatten().to_numpy(), return_inverse=True)
-    raw = (units[name].flatten().to_numpy() for name in ("x", "y"))
-    centred = np.array([side - (np.bincount(unit_of, side) / sizes)[unit_of] for side in raw])
-    by_period = np.array([np.bincount(period_of, side) for side in centred])
-    present = np.zeros((len(sizes), len(periods)))
-    present[unit_of, period_of] = 1.0
-    among_periods = np.diag(present.sum(axis=0)) - (present.T / sizes) @ present
-    moments = np.block([[centred @ centred.T, by_period], [by_period.T, among_periods]])
-    return _Sums(len(unit_of), len(sizes), periods, moments)
+    sides = [units[name].flatten().to_numpy() for name in ("x", "y")]
+    if not is_whole:
+        return _Sums(len(unit_of), len(units), periods, _moments(sides, unit_of, period_of))
+    # Units and periods play the same part in the model, so the fewer of them get the equations.
+    fewer, more = sorted((unit_of, period_of), key=np.max)
+    solved = _without_constants(_moments(sides, more, fewer))
+    return _Sums(len(unit_of), len(units), periods[:0], solved)
+
+
+def _moments(sides: list[np.ndarray], centred_by: np.ndarray, indicated: np.ndarray) -> np.ndarray:
+    """Cross products of the sides and of one factor's indicators, centred by the other factor."""
+    sizes = np.bincount(centred_by)
+    means = [np.bincount(centred_by, side) / sizes for side in sides]
+    centred = np.array([side - mean[centred_by] for side, mean in zip(sides, means)])
+    by_level = np.array([np.bincount(indicated, side) for side in centred])
+    present = np.zeros((len(sizes), by_level.shape[1]))
+    present[centred_by, indicated] = 1.0
+    among_levels = np.diag(present.sum(axis=0)) - (present.T / sizes) @ present
+    return np.block([[centred @ centred.T, by_level], [by_level.T, among_levels]])
+
+
+def _without_constants(moments: np.ndarray) -> np.ndarray:
+    """The cross products of x and y that remain once the indicators are fitted to both."""
+    by_level, among_levels = moments[2:, :2], moments[2:, 2:]
+    constants = np.linalg.lstsq(among_levels, by_level, rcond=_RANK_TOLERANCE)[0]
+    return moments[:2, :2] - constants.T @ by_level
 
 
 def _solve_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up each group's sums as they stream past, and take the period constants out."""
-    for group, parts in groupby(_read_sums(batches), key=itemgetter(0)):
-        total = next(parts)[1]
-        for _, part in parts:
-            total = _add(total, part)
-        by_period, among_periods = total.moments[2:, :2], total.moments[2:, 2:]
-        constants = np.linalg.lstsq(among_periods, by_period[:, 0], rcond=_RANK_TOLERANCE)[0]
-        xx, xy = total.moments[0, :2] - constants @ by_period
-        counts = {"num_observations": total.num_observations, "num_units": total.num_units}
-        yield pa.RecordBatch.from_pylist([{"group": group, **counts, "xx": xx, "xy": xy}])
+    groups = groupby(_read_sums(batches), key=itemgetter(0))
+    fits = (_fit(group, reduce(_add, map(itemgetter(1), parts))) for group, parts in groups)
+    for rows in batched(fits, _FITS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(rows))
+
+
+def _fit(group: int, total: _Sums) -> dict[str, float]:
+    xx, xy = _without_constants(total.moments)[0]
+    counts = {"num_observations": total.num_observations, "num_units": total.num_units}
+    return {"group": group, **counts, "xx": xx, "xy": xy}
 
 
 def _read_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Sums]]:

@@ -36,10 +36,11 @@ def with_rank_and_total(
     others = [name for name in rows.columns if name not in (*group, measure)]
     from_top = Window.partitionBy(*group, SLICE).orderBy(F.desc(measure))
     whole_slice = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = with_slices(rows, group, [F.desc(measure), *others], rows_per_task).withColumns(
+    sliced = with_slices(rows, group, [F.desc(measure), *others], rows_per_task)
+    ranked = sliced.withColumns(
         {"_rank": F.rank().over(from_top), "_sum": F.sum(measure).over(whole_slice)}
     )
-    stitches = _stitch(ranked.where(F.col(SLICE).isNotNull()), group, measure)
+    stitches = _stitch(sliced.where(F.col(SLICE).isNotNull()), group, measure)
     tied_with_earlier = F.when(F.col("_rank") == 1, F.col("_tied_rank"))
     rank_in_group = F.coalesce(tied_with_earlier, F.zeroifnull("_rows_above") + F.col("_rank"))
     return ranked.join(stitches, [*group, SLICE], "left").select(
@@ -49,18 +50,19 @@ def with_rank_and_total(
     )
 
 
-def _stitch(ranked: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
+def _stitch(sliced: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
     """What each slice of a group has to know about the others.
 
     ``_rows_above`` counts the rows of the earlier slices. ``_tied_rank`` is the rank of the slice's
     top rows if their tie began in an earlier slice.
     """
-    slices = ranked.groupBy(*group, SLICE).agg(
-        F.count("*").alias("_size"),
-        F.sum(measure).alias("_sum"),
+    ties = sliced.groupBy(*group, SLICE, measure).agg(F.count("*").alias("_tied"))
+    slices = ties.groupBy(*group, SLICE).agg(
+        F.sum("_tied").alias("_size"),
+        F.sum(F.col("_tied") * F.col(measure)).alias("_sum"),
         F.max(measure).alias("_top"),
         F.min(measure).alias("_bottom"),
-        F.max("_rank").alias("_bottom_rank"),
+        (F.sum("_tied") - F.min_by("_tied", measure) + 1).alias("_bottom_rank"),
     )
     downwards = Window.partitionBy(*group).orderBy(SLICE)
     same_bottom = Window.partitionBy(*group, "_bottom")

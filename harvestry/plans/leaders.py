@@ -64,7 +64,7 @@ def turnover(crops: DataFrame, top: int = TOP) -> DataFrame:
     )
     is_top, was_top = F.col("crop_rank") <= top, F.col("previous_rank") <= top
     movement = F.when(is_top & was_top, "stayed").when(is_top, "entered").otherwise("left")
-    decades = totals.select("decade").distinct()
+    decades = ranked.select("decade").distinct()
     return (
         compared.where(is_top | was_top)
         .join(decades, "decade", "left_semi")

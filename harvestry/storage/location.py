@@ -63,6 +63,14 @@ class Location:
         file_system, path = folder._resolve()
         file_system.delete(path, True)
 
+    def temporary_folder(self, label: str) -> Location:
+        """Make a new subfolder that is removed when the Spark application ends."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        file_system, path = folder._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        return folder
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from harvestry.storage.location import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/harvestry/{label}-{uuid.uuid4().hex}"
+    return (_scratch_root(spark) / f"{label}-{uuid.uuid4().hex}").path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -40,8 +42,12 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows as a scratch table and read it back.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size
-    when it decides whether to broadcast it.
+    when it decides whether to broadcast it. It lasts as long as the Spark application.
     """
-    path = scratch_path(rows.sparkSession, label)
+    path = (_scratch_root(rows.sparkSession).temporary_folder(label) / "table").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_root(spark: SparkSession) -> Location:
+    return Location(spark, shared_folder(spark)) / "harvestry"

@@ -54,8 +54,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        stored = self.spark.read.schema(self.spec.schema).parquet(self.location.path)
-        return stored.select(*self.spec.schema.names)
+        return self._read(self.location)
 
     def load(self, rows: DataFrame, *, truncate: bool = False) -> DataFrame:
         """Append the rows, or with ``truncate`` make them the whole content; return the table.
@@ -99,15 +98,15 @@ class Table:
 
         self.create()
         self._finish_rewrite()
-        updates = self._conform(updates).persist()
-        try:
+        with self._journal.working_folder() as folder:
+            # The merge reads the updates several times, and broadcasts them if they prove small.
+            self._conform(updates).write.parquet(folder.path)
+            updates = self._read(folder)
             touched = sorted(row[0] for row in updates.select(partition).distinct().collect())
             if self.read().isEmpty():
                 self.replace(updates)
             elif touched:
                 self.rewrite(merged)
-        finally:
-            updates.unpersist()
         return touched
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -124,7 +123,7 @@ class Table:
 
     def _finish_rewrite(self) -> None:
         if entry := self._pending.read_text():
-            rows = self.spark.read.schema(self.spec.schema).parquet((self._journal / entry).path)
+            rows = self._read(self._journal / entry)
             self._write(self._lay_out(rows), "overwrite", partitions="dynamic")
             self._pending.write_text("")
 
@@ -132,6 +131,10 @@ class Table:
         supplied = (field for field in self.spec.schema if field.name != self.spec.identity)
         return conform(rows, supplied, self.spec.required)
 
+    def _read(self, folder: Location) -> DataFrame:
+        stored = self.spark.read.schema(self.spec.schema).parquet(folder.path)
+        return stored.select(*self.spec.schema.names)
+
     def _next_id(self) -> int:
         highest = self.read().agg(F.max(self.spec.identity)).first()[0] if self.exists() else None
         return 0 if highest is None else highest + 1

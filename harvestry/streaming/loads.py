@@ -10,6 +10,7 @@ from harvestry.plans import dimensions, facts
 from harvestry.schemas import CROP_RECORD
 from harvestry.sources.delimited import parse_lines
 from harvestry.storage.scratch import materialized
+from harvestry.streaming.repeats import first_arrivals
 from harvestry.streaming.runner import start_stream
 from harvestry.warehouse import tables
 from harvestry.warehouse.catalog import Warehouse
@@ -51,13 +52,10 @@ def feed_facts(
     """
     context = materialized(facts.year_context(points, readings), "years")
     is_accepted = F.col("reason").isNull()
-    new_facts = (
-        facts.fact_candidates(crops)
-        # The state store compares bytes; adding zero makes -0.0 the same value as 0.0 there too.
-        .withColumn("value", F.col("value") + 0.0)
-        .dropDuplicates()
-        .withColumn("reason", first_missing(*REQUIRED_FACT_COLUMNS))
-    )
+    # The state store compares bytes; adding zero makes -0.0 the same value as 0.0 there too.
+    candidates = facts.fact_candidates(crops).withColumn("value", F.col("value") + 0.0)
+    fault = first_missing(*REQUIRED_FACT_COLUMNS)
+    new_facts = first_arrivals(candidates).withColumn("reason", fault)
     same_year = new_facts["year"] == context["year"]
     resolved = new_facts.join(context, same_year & is_accepted, "left").drop(context["year"])
     writer = warehouse[tables.LIVE_FACTS].stream_writer(resolved)

@@ -10,6 +10,7 @@ from harvestry import domain
 from harvestry.functions.columns import all_present
 from harvestry.plans.leaders import yearly_leaders
 from harvestry.plans.revisions import winning_revisions
+from harvestry.streaming.repeats import first_arrivals
 from harvestry.streaming.runner import start_stream
 from harvestry.warehouse import tables
 from harvestry.warehouse.catalog import Warehouse
@@ -46,7 +47,7 @@ def watch_deliveries(
         (~all_present(*domain.REQUIRED_FACT_COLUMNS)).alias("is_incomplete"),
     )
     # Every row is counted under its day alone, and a revision's first arrival once more in full.
-    counted = arrivals.dropDuplicates(["revision_id"]).unionByName(
+    counted = first_arrivals(arrivals).unionByName(
         arrivals.select("release_day"), allowMissingColumns=True
     )
     days = counted.groupBy("release_day").agg(

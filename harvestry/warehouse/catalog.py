@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harvestry.storage.location import Location
 from harvestry.storage.run_log import RunLog
-from harvestry.storage.scratch import scratch_path
+from harvestry.storage.scratch import materialized, scratch_path
 from harvestry.storage.spec import TableSpec
 from harvestry.storage.table import ScreenedTable, Table
 from harvestry.warehouse import tables
@@ -52,5 +52,11 @@ class Warehouse:
         *,
         truncate: bool = False,
     ) -> DataFrame:
-        """Load the result of a query into a table, matching columns by name."""
-        return self[spec].load(self.sql(query, parameters), truncate=truncate)
+        """Load the result of a query into a table, matching columns by name.
+
+        The table is only emptied once the query has run, so the query may read the table itself.
+        """
+        result = self.sql(query, parameters)
+        if truncate:
+            return self[spec].replace(materialized(result, spec.name))
+        return self[spec].load(result)

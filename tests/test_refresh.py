@@ -125,6 +125,14 @@ def test_stored_tables_can_be_queried_and_loaded_with_sql(refreshed):
     assert_rows(refreshed.insert_select(totals, query, parameters, truncate=True), expected)
 
 
+def test_a_table_is_only_emptied_once_the_query_that_replaces_it_has_run(warehouse):
+    warehouse.insert_select(tables.ITEM, "SELECT 15 AS item_code, 'wheat' AS item_name")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.insert_select(tables.ITEM, "SELECT item_code / 0 item_code FROM item", truncate=True)
+    renaming = "SELECT item_code, upper(item_name) AS item_name FROM item"
+    assert_rows(warehouse.insert_select(tables.ITEM, renaming, truncate=True), [(15, "WHEAT")])
+
+
 def test_an_empty_source_stops_the_run_and_a_restart_loads_it_again(warehouse, sources, loads):
     Refresh(warehouse, sources).run()
     Path(sources.flags).write_text(FLAGS.splitlines()[0])
