@@ -8,6 +8,8 @@ CHEM_INDEX_SERIES = "Agricultural Chemicals Production Index, Annual"
 # Temperatures of earlier years are not loaded.
 FIRST_TEMPERATURE_YEAR = 1961
 
+MONTHS = range(1, 13)
+
 # The measures ("elements") of the crop source.
 PRODUCTION = "Production"
 AREA_HARVESTED = "Area harvested"

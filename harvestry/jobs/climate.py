@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestry.plans import areas, figures, influences, yields
+from harvestry.plans import areas, figures, influences, warming, yields
 from harvestry.sources.dataset import Dataset
 
 
@@ -52,6 +52,16 @@ def approx_yield_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.decade_quantiles(Dataset(spark, data_dir).read("crop_records"))
 
 
+def temperature_adjusted_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every country yearly temperatures that missing or doubled months don't bias."""
+    return warming.adjusted_years(Dataset(spark, data_dir).read("temperature_readings"))
+
+
+def temperature_warming_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how fast each country has warmed since 1961, in degrees per decade."""
+    return warming.warming_trends(Dataset(spark, data_dir).read("temperature_readings"))
+
+
 def match_area_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match crop areas to temperature countries by name, and show the areas that have none."""
     data = Dataset(spark, data_dir)

@@ -90,3 +90,21 @@ SELECT area, coalesce(same, alike) AS country,
        CASE WHEN same IS NOT NULL THEN 'exact' WHEN alike IS NOT NULL THEN 'plain' ELSE 'none' END
            AS match_kind
 FROM found"""
+
+ADJUSTED_YEARS = """
+WITH months AS (
+    SELECT country, year(dt)::INT AS year, month(dt) AS month, avg(average_temperature) AS mean
+    FROM temperature_readings
+    WHERE country IS NOT NULL AND year(dt) > 1960 AND average_temperature IS NOT NULL GROUP BY ALL),
+usual_months AS (SELECT country, month, avg(mean) AS usual FROM months GROUP BY ALL),
+usual_years AS (
+    SELECT country, avg(usual) AS usual_year FROM usual_months GROUP BY ALL HAVING count(*) = 12)
+SELECT country, year, count(*)::INT AS num_months, avg(mean - usual) AS departure,
+       any_value(usual_year) + departure AS adjusted_temperature
+FROM months JOIN usual_months USING (country, month) LEFT JOIN usual_years USING (country)
+GROUP BY country, year"""
+
+WARMING_TRENDS = f"""
+SELECT country, min(year) AS first_year, max(year) AS last_year, count(*) AS num_years,
+       10 * regr_slope(departure, year) AS degrees_per_decade
+FROM ({ADJUSTED_YEARS}) GROUP BY country HAVING count(*) >= 10"""

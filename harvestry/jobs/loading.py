@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestry.domain import FACT_COLUMNS
-from harvestry.plans import dimensions, facts
+from harvestry.plans import areas, dimensions, facts
 from harvestry.sources.dataset import Dataset
 from harvestry.warehouse import loading, tables
 from harvestry.warehouse.catalog import Warehouse
@@ -41,6 +41,18 @@ def load_flag_dim(spark: SparkSession, data_dir: str, target: str | None = None)
     return loading.load_flags(Warehouse(spark, target), definitions)
 
 
+def load_current_items(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build a crop dimension whose key holds: one row per code, under the name in current use."""
+    items = dimensions.current_items(Dataset(spark, data_dir).read("crop_records"))
+    return Warehouse(spark, target)[tables.CURRENT_ITEM].replace(items)
+
+
+def load_element_units(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build a dimension of measures with one row per code, and with the unit filled in."""
+    elements = dimensions.element_units(Dataset(spark, data_dir).read("crop_records"))
+    return Warehouse(spark, target)[tables.ELEMENT_UNIT].replace(elements)
+
+
 def load_crop_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build and check the United States crop fact, linked to the stored yearly dimensions."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
@@ -67,6 +79,17 @@ def load_temperature_all_countries(
     return Warehouse(spark, target)[tables.TEMPERATURE_ANOMALIES].replace(years)
 
 
+def load_area_temperatures(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store yearly temperatures under the crop source's area names, however those are spelled."""
+    data = Dataset(spark, data_dir)
+    readings = data.read("temperature_readings")
+    links = areas.link_countries(data.read("crop_records"), readings)
+    years = areas.area_temperatures(links, readings)
+    return Warehouse(spark, target)[tables.AREA_TEMPERATURE].replace(years)
+
+
 def load_fact_all_areas(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build and check the crop fact of all areas, each linked to its own country's temperature."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)

@@ -84,3 +84,23 @@ LEFT JOIN (SELECT element_code, min(element) AS element_name FROM crop_records G
     USING (element_code)"""
 
 FACTS_OF_THE_NINETIES = f"SELECT * FROM {shared.FACTS} WHERE year BETWEEN 1990 AND 1999"
+
+CURRENT_ITEMS = """
+WITH uses AS (
+    SELECT item_code, item, year, count(*) AS reports FROM crop_records
+    WHERE item_code IS NOT NULL AND item IS NOT NULL AND year IS NOT NULL GROUP BY ALL)
+SELECT item_code, item AS item_name, min(year) OVER (PARTITION BY item_code, item) AS named_since,
+       count(DISTINCT item) OVER (PARTITION BY item_code) AS num_names
+FROM uses
+QUALIFY row_number() OVER (PARTITION BY item_code ORDER BY year DESC, reports DESC, item DESC) = 1"""
+
+ELEMENT_UNITS = """
+WITH usual AS (
+    SELECT element_code, element AS element_name, unit, count(*) AS usual_rows FROM crop_records
+    WHERE element IS NOT NULL AND unit IS NOT NULL GROUP BY element_code, element, unit
+    QUALIFY row_number() OVER (
+        PARTITION BY element_code ORDER BY usual_rows DESC, element DESC, unit DESC) = 1)
+SELECT element_code, element_name, unit, num_rows,
+       num_rows - coalesce(usual_rows, 0) AS deviating_rows
+FROM (SELECT element_code, count(*) AS num_rows FROM crop_records GROUP BY ALL)
+LEFT JOIN usual USING (element_code) WHERE element_code IS NOT NULL"""

@@ -9,8 +9,10 @@ from harvestry.domain import FIGURE_KEY, REQUIRED_FACT_COLUMNS
 from harvestry.operators import checks, profiling
 from harvestry.plans import audits
 from harvestry.plans.facts import fact_candidates
+from harvestry.schemas import CROP_RECORD
 from harvestry.session import run_together
 from harvestry.sources.dataset import Dataset
+from harvestry.sources.delimited import parse_lines
 from harvestry.warehouse import loading, tables
 from harvestry.warehouse.catalog import Warehouse
 
@@ -83,6 +85,18 @@ def check_yield_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.yield_consistency(Dataset(spark, data_dir).read("crop_records"))
 
 
+def check_typing_slips(spark: SparkSession, data_dir: str, *, factor: float = 100.0) -> DataFrame:
+    """Find figures with a stray minus sign or a misplaced decimal point, and suggest a value."""
+    return audits.typing_slips(Dataset(spark, data_dir).read("crop_records"), factor)
+
+
+def compare_crop_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a reload, count the staged figures that the crop files would add, lose or change."""
+    data = Dataset(spark, data_dir)
+    delivered = parse_lines(data.read("crop_lines"), CROP_RECORD).where(F.col("reason").isNull())
+    return audits.delivery_differences(data.read("crop_records"), delivered)
+
+
 def flag_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per year and measure how the United States figures were obtained."""
     data = Dataset(spark, data_dir)

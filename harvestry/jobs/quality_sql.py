@@ -1,6 +1,6 @@
 """What the checks return, in DuckDB's SQL."""
 
-from harvestry.jobs import loading_sql
+from harvestry.jobs import loading_sql, staging_sql
 from harvestry.jobs import shared_sql as shared
 
 STAGING_COUNTS = """
@@ -126,3 +126,27 @@ SELECT column_name, key_value, count(*) AS approx_rows FROM (
     UNION ALL SELECT 'year', year FROM crop_records)
 WHERE key_value IS NOT NULL
 GROUP BY ALL HAVING 100 * count(*) >= (SELECT count(*) FROM crop_records)"""
+
+TYPING_SLIPS = f"""
+WITH compared AS (
+    SELECT *, median(abs(value)) OVER nearby AS usual_value,
+           abs(value) >= 100 * usual_value OR usual_value >= 100 * abs(value) AS is_far_off
+    FROM {shared.largest_figures("crop_records")} WHERE value <> 0
+    WINDOW nearby AS (
+        PARTITION BY area_code, item_code, element_code ORDER BY year
+        ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
+    QUALIFY count(*) OVER nearby >= 3)
+SELECT * EXCLUDE (is_far_off),
+       abs(value) / if(is_far_off, 10 ** round(log10(abs(value) / usual_value)), 1)
+           AS suggested_value
+FROM compared WHERE value < 0 OR is_far_off"""
+
+DELIVERY_DIFFERENCES = f"""
+SELECT year, element_code, count(*) FILTER (stored.value IS NULL) AS num_added,
+       count(*) FILTER (delivered.value IS NULL) AS num_lost,
+       count(*) FILTER (stored.value <> delivered.value) AS num_changed,
+       count(*) FILTER (stored.value = delivered.value) AS num_unchanged
+FROM {shared.largest_figures("crop_records")} AS stored
+FULL JOIN {shared.largest_figures(f"({staging_sql.STAGED_CROPS})")} AS delivered
+    USING ({shared.FIGURE_KEY})
+GROUP BY ALL"""

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from harvestry.domain import PRODUCTION
 from harvestry.sources.dataset import Dataset
 from harvestry.warehouse import tables
 from harvestry.warehouse.catalog import Warehouse
 from harvestry.warehouse.constraints import constraint_violations
 from harvestry.warehouse.loading import resolved_fact
 from harvestry.warehouse.refresh import Refresh, Sources, refresh_warehouse
+from harvestry.warehouse.reports import load_decade_report
 
 
 def warehouse_full_refresh(
@@ -34,3 +36,11 @@ def warehouse_key_audit(spark: SparkSession, data_dir: str, target: str | None =
     """Refresh the warehouse, then test the stored star schema against all the keys it declares."""
     warehouse = refresh_warehouse(spark, Sources.of(Dataset(spark, data_dir)), target)
     return constraint_violations(warehouse, [*tables.DIMENSIONS, tables.CROP_PRODUCTION])
+
+
+def warehouse_decade_report(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, measure: str = PRODUCTION
+) -> DataFrame:
+    """Refresh the warehouse, then set each crop's decades beside temperature and index, in SQL."""
+    warehouse = refresh_warehouse(spark, Sources.of(Dataset(spark, data_dir)), target)
+    return load_decade_report(warehouse, measure)

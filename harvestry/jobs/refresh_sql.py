@@ -1,6 +1,7 @@
 """What the refresh jobs return, in DuckDB's SQL."""
 
 from harvestry.jobs import loading_sql, staging_sql
+from harvestry.jobs import shared_sql as shared
 
 _WAREHOUSE = f"""
 WITH stage_crop_production AS ({staging_sql.STAGED_CROPS}),
@@ -45,3 +46,17 @@ FROM keys GROUP BY ALL HAVING key_value IS NULL OR count(*) > 1
 UNION ALL
 SELECT 'crop_production', 'foreign_key', column_name, key_value, count(*)
 FROM used ANTI JOIN keys USING (column_name, key_value) GROUP BY ALL"""
+
+DECADE_REPORT = f"""{_WAREHOUSE},
+chem_index_points AS (SELECT * FROM stage_agri_chemical),
+totals AS (
+    SELECT item_code, year, sum(value) AS total FROM {shared.facts("stage_crop_production")}
+    WHERE value IS NOT NULL
+      AND element_code IN (SELECT element_code FROM element WHERE element_name = 'Production')
+    GROUP BY ALL)
+SELECT item_code, item_name, {shared.DECADE} AS decade, count(*) AS num_years,
+       avg(total) AS yearly_mean, avg(average_temperature) AS average_temperature,
+       avg(chem_index) AS chem_index
+FROM totals LEFT JOIN temperature USING (year) LEFT JOIN {shared.CURRENT_INDEX} USING (year)
+LEFT JOIN (SELECT item_code, min(item_name) AS item_name FROM item GROUP BY ALL) USING (item_code)
+GROUP BY ALL"""

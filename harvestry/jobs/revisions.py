@@ -54,3 +54,9 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per area and measure how many figures the revisions add, change or withdraw."""
     data = Dataset(spark, data_dir)
     return revisions.impact(data.read("crop_records"), data.read("crop_revisions"))
+
+
+def flag_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each flag can be trusted, by how often and how much its figures were revised."""
+    data = Dataset(spark, data_dir)
+    return revisions.flag_reliability(data.read("crop_records"), data.read("crop_revisions"))

@@ -66,3 +66,15 @@ SELECT area_code, element_code, count(*) FILTER (outcome = 'added') AS num_added
        count(*) FILTER (outcome = 'unchanged') AS num_unchanged,
        coalesce(sum(abs(value - old)) FILTER (outcome = 'changed'), 0) AS absolute_change
 FROM outcomes GROUP BY ALL"""
+
+FLAG_RELIABILITY = f"""
+WITH reported AS (
+    SELECT * FROM crop_records WHERE {HAS_FIGURE_KEY} AND value IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY {FIGURE_KEY} ORDER BY value DESC, flag_code DESC NULLS LAST) = 1)
+SELECT r.flag_code, count(*) AS num_figures,
+       count(w.revision_id) - count(w.value) AS num_withdrawn,
+       count(*) FILTER (r.value <> w.value) AS num_changed,
+       avg(abs(w.value - r.value) / greatest(abs(r.value), abs(w.value)))
+           FILTER (r.value <> w.value) AS mean_change
+FROM reported r LEFT JOIN {WINNING_REVISIONS} w USING ({FIGURE_KEY}) GROUP BY r.flag_code"""

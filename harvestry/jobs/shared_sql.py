@@ -47,6 +47,13 @@ def largest(element: str, name: str, area: str = "area_code") -> str:
         GROUP BY ALL)"""
 
 
+def largest_figures(table: str) -> str:
+    """The largest report of every figure that has a complete key."""
+    return f"""(
+        SELECT {FIGURE_KEY}, max(value) AS value FROM {table}
+        WHERE {HAS_FIGURE_KEY} AND value IS NOT NULL GROUP BY ALL)"""
+
+
 def pearson(x: str, y: str) -> str:
     """The correlation of two columns; null if either is constant over the complete pairs."""
     return f"""CASE

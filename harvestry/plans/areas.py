@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from harvestry.functions.columns import all_present, evaluated_once
 from harvestry.functions.text import folded, without_accents, without_qualifier
 from harvestry.operators.latest import latest_per_key
+from harvestry.plans.dimensions import measured_years
 from harvestry.plans.facts import country_of
 from harvestry.storage.scratch import checkpointed
 
@@ -113,6 +114,14 @@ def link_countries(crops: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def area_temperatures(links: DataFrame, readings: DataFrame) -> DataFrame:
+    """The yearly temperatures of each area's linked country. Links that need review give none."""
+    sure = links.where(~F.col("needs_review"))
+    return sure.join(measured_years(readings), "country").select(
+        "area", "year", "country", "match_kind", "average_temperature"
+    )
+
+
 def _links_by_name(areas: DataFrame, countries: DataFrame) -> DataFrame:
     """The ``exact``, ``form`` and ``title`` links, at most one for each area."""
     sought = areas.select("area", F.inline(_name_keys(F.col("name"))))

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestry import domain
+from harvestry.domain import MONTHS
 from harvestry.functions.columns import all_present, ratio_to_positive
+from harvestry.functions.statistics import median_of_sorted
 from harvestry.operators.checks import key_violations, orphans, union_all
 from harvestry.plans import dimensions
 from harvestry.plans.facts import distinct_facts, fact_candidates, join_yearly
-from harvestry.plans.figures import side_by_side, through_years
-
-_MONTHS = range(1, 13)
+from harvestry.plans.figures import largest_figures, side_by_side, through_years
 
 # Reported yields are rounded, so they may miss the implied yield by this much plus this share.
 _YIELD_SLACK = 1.0
 _YIELD_SLACK_SHARE = 0.01
 
+# A figure is held against this many reports on either side of it.
+_NEIGHBOURS = 2
+
 
 def file_quality(lines: DataFrame, malformed: DataFrame, header_lines: int) -> DataFrame:
     """Per file, its data lines, the malformed ones and those with bytes that aren't UTF-8.
@@ -129,8 +132,8 @@ def temperature_coverage(readings: DataFrame) -> DataFrame:
         F.zeroifnull(F.when(is_own, F.col("months"))).alias("months"),
     )
     num_months = F.bit_count("months")
-    missing = (F.when(F.getbit("months", F.lit(month)) == 0, str(month)) for month in _MONTHS)
-    return checked.where((num_months < len(_MONTHS)) | (F.col("num_readings") > num_months)).select(
+    missing = (F.when(F.getbit("months", F.lit(month)) == 0, str(month)) for month in MONTHS)
+    return checked.where((num_months < len(MONTHS)) | (F.col("num_readings") > num_months)).select(
         "country",
         "year",
         "num_readings",
@@ -156,6 +159,58 @@ def yield_consistency(crops: DataFrame) -> DataFrame:
     ).withColumn("status", status.otherwise("ok"))
 
 
+def typing_slips(crops: DataFrame, factor: float = 100.0) -> DataFrame:
+    """Figures that are negative, or ``factor`` times too large or small for their series.
+
+    ``usual_value`` is the median size of the figure and its neighbours, zeros aside.
+    ``suggested_value`` drops the sign and, for a figure that far off, moves the decimal point to
+    where it comes nearest the usual value. A series needs three figures to be judged.
+    """
+    value, size, usual = F.col("value"), F.abs("value"), F.col("usual_value")
+    series = through_years("area_code", "item_code", "element_code")
+    nearby = F.array(*(F.lag(size, by).over(series) for by in range(-_NEIGHBOURS, _NEIGHBOURS + 1)))
+    # Hardly any figure passes this cheap test, so hardly any needs its median.
+    is_doubtful = (value < 0) | (F.array_max("nearby") >= factor * F.array_min("nearby"))
+    is_far_off = (size >= factor * usual) | (usual >= factor * size)
+    places = F.when(is_far_off, F.round(F.log10(size) - F.log10(usual))).otherwise(0)
+    return (
+        largest_figures(crops)
+        .where(value != 0)
+        .withColumn("nearby", nearby)
+        .where(is_doubtful)
+        .withColumn("nearby", F.sort_array(F.array_compact("nearby")))
+        .withColumn("usual_value", median_of_sorted(F.col("nearby")))
+        .where((F.size("nearby") > _NEIGHBOURS) & ((value < 0) | is_far_off))
+        .select(*domain.FIGURE_KEY, value, usual, (size / F.pow(10, places)).alias("suggested_value"))
+    )
+
+
+def delivery_differences(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per year and measure, the figures that replacing the stored rows would add, lose or change.
+
+    Of several reports of a figure the largest counts, on either side.
+    """
+
+    def reports(rows: DataFrame, side: str) -> DataFrame:
+        complete = rows.where(all_present(*domain.FIGURE_KEY, "value"))
+        return complete.select(*domain.FIGURE_KEY, F.col("value").alias(side))
+
+    old, new = F.col("old"), F.col("new")
+    return (
+        reports(stored, "old")
+        .unionByName(reports(delivered, "new"), allowMissingColumns=True)
+        .groupBy(*domain.FIGURE_KEY)
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .groupBy("year", "element_code")
+        .agg(
+            F.count_if(old.isNull()).alias("num_added"),
+            F.count_if(new.isNull()).alias("num_lost"),
+            F.count_if(old != new).alias("num_changed"),
+            F.count_if(old == new).alias("num_unchanged"),
+        )
+    )
+
+
 def flag_mix(crops: DataFrame, definitions: DataFrame) -> DataFrame:
     """Per year and measure, the share of the facts that carries each flag."""
     counts = (

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestry.domain import FIRST_TEMPERATURE_YEAR, HOME_COUNTRY
+from harvestry.domain import FIRST_TEMPERATURE_YEAR, HOME_COUNTRY, MONTHS
+from harvestry.functions.columns import all_present
 
 # The standard reference period for temperature anomalies.
 BASELINE_YEARS = (1961, 1990)
@@ -36,6 +37,46 @@ def one_name_per_code(dimension: DataFrame) -> DataFrame:
     return dimension.groupBy(code).agg(F.min(name).alias(name))
 
 
+def current_items(crops: DataFrame) -> DataFrame:
+    """One row per crop code with the name in current use, the year it came up, and ``num_names``.
+
+    The current name is the one that most reports of the code's latest year carry.
+    """
+    latest_use = F.struct("year", "count")
+    names = (
+        crops.where(all_present("item_code", "item", "year"))
+        .groupBy("item_code", "item", "year")
+        .count()
+        .groupBy("item_code", "item")
+        .agg(F.min("year").alias("named_since"), F.max(latest_use).alias("latest_use"))
+    )
+    current = F.max(F.struct("latest_use", "item", "named_since"))
+    return names.groupBy("item_code").agg(
+        current["item"].alias("item_name"),
+        current["named_since"].alias("named_since"),
+        F.count("*").alias("num_names"),
+    )
+
+
+def element_units(crops: DataFrame) -> DataFrame:
+    """One row per measure code with its most reported pair of name and unit.
+
+    ``deviating_rows`` counts the code's rows that have another name or unit, or lack one.
+    """
+    labels = crops.where(all_present("element_code")).groupBy("element_code", "element", "unit")
+    usual = F.max(F.when(all_present("element", "unit"), F.struct("count", "element", "unit")))
+    return (
+        labels.count()
+        .groupBy("element_code")
+        .agg(
+            usual["element"].alias("element_name"),
+            usual["unit"].alias("unit"),
+            F.sum("count").alias("num_rows"),
+            (F.sum("count") - F.zeroifnull(usual["count"])).alias("deviating_rows"),
+        )
+    )
+
+
 def dated_readings(readings: DataFrame, first_year: int = FIRST_TEMPERATURE_YEAR) -> DataFrame:
     """The readings that have a country and a date from ``first_year`` on, with their ``year``."""
     # A bound on the date itself reaches the Parquet scan; a bound on its year would not.
@@ -59,6 +100,20 @@ def country_years(readings: DataFrame, first_year: int = FIRST_TEMPERATURE_YEAR)
     )
 
 
+def measured_years(readings: DataFrame) -> DataFrame:
+    """Every country's ``average_temperature``, for the years that have one."""
+    years = country_years(readings.where(all_present("average_temperature")))
+    return years.select("country", "year", "average_temperature")
+
+
+def monthly_means(readings: DataFrame) -> DataFrame:
+    """Per country and measured year, ``months``: twelve mean temperatures, null where unmeasured."""
+    temperature = F.col("average_temperature")
+    means = (F.avg(F.when(F.month("dt") == month, temperature)) for month in MONTHS)
+    measured = dated_readings(readings.where(temperature.isNotNull()))
+    return measured.groupBy("country", "year").agg(F.array(*means).alias("months"))
+
+
 def temperature_years(
     readings: DataFrame, country: str = HOME_COUNTRY, first_year: int = FIRST_TEMPERATURE_YEAR
 ) -> DataFrame:

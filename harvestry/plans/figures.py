@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from harvestry.domain import HOME_AREA, PRODUCTION, YIELD
+from harvestry.domain import FIGURE_KEY, HOME_AREA, PRODUCTION, YIELD
 from harvestry.functions.columns import all_present
 from harvestry.operators.latest import latest_per_key
 from harvestry.plans.dimensions import temperature_years
@@ -25,6 +25,12 @@ def national_production(crops: DataFrame, area: str = HOME_AREA) -> DataFrame:
     return by_crop_year.agg(F.sum("value").alias("production"))
 
 
+def largest_figures(crops: DataFrame) -> DataFrame:
+    """``value`` per area code, crop, measure code and year. The largest report counts."""
+    reports = crops.where(all_present(*FIGURE_KEY, "value"))
+    return reports.groupBy(*FIGURE_KEY).agg(F.max("value").alias("value"))
+
+
 def area_production(crops: DataFrame) -> DataFrame:
     """``production`` per area code, crop and year. Of several reports the largest counts."""
     return _largest_reports(crops, PRODUCTION, "area_code", "production")

@@ -9,6 +9,7 @@ from harvestry.domain import FIGURE_KEY, REVISION_ORDER
 from harvestry.functions.columns import all_present
 from harvestry.operators.latest import latest_per_key
 from harvestry.operators.versions import versions
+from harvestry.plans.figures import largest_figures
 
 _FIGURE = ("value", "flag_code")
 
@@ -43,11 +44,9 @@ def as_of(crops: DataFrame, revisions: DataFrame, moment: str) -> DataFrame:
 def impact(crops: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per area and measure, how many figures the revisions add, withdraw, change or leave."""
     old, new = F.col("old"), F.col("value")
-    reported = crops.where(all_present(*FIGURE_KEY, "value"))
-    old_figures = reported.groupBy(*FIGURE_KEY).agg(F.max("value").alias("old"))
     return (
         winning_revisions(revisions)
-        .join(old_figures, list(FIGURE_KEY), "left")
+        .join(largest_figures(crops).withColumnRenamed("value", "old"), list(FIGURE_KEY), "left")
         .groupBy("area_code", "element_code")
         .agg(
             F.count_if(old.isNull() & new.isNotNull()).alias("num_added"),
@@ -57,3 +56,25 @@ def impact(crops: DataFrame, revisions: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum(F.abs(new - old))).alias("absolute_change"),
         )
     )
+
+
+def flag_reliability(crops: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per flag of the first report, how often and how far revisions moved the figure.
+
+    ``mean_change`` averages, over the changed figures, the difference as a share of the larger of
+    the two sizes. One mistyped figure therefore can't outweigh all others.
+    """
+    first, latest = F.col("value"), F.col("latest")
+    revised = winning_revisions(revisions).select(*FIGURE_KEY, "revision_id", first.alias("latest"))
+    change = F.abs(latest - first) / F.greatest(F.abs(first), F.abs(latest))
+    return (
+        starting_figures(crops.where(first.isNotNull()))
+        .join(revised, list(FIGURE_KEY), "left")
+        .groupBy("flag_code")
+        .agg(
+            F.count("*").alias("num_figures"),
+            F.count_if(all_present("revision_id") & latest.isNull()).alias("num_withdrawn"),
+            F.count_if(first != latest).alias("num_changed"),
+            F.avg(F.when(first != latest, change)).alias("mean_change"),
+        )
+    )

@@ -57,7 +57,7 @@ def shock_years(
 def rank_correlation(crops: DataFrame, readings: DataFrame) -> DataFrame:
     """The Spearman correlation of each series' yield with its own country's yearly temperature."""
     temperature = F.round("average_temperature", _TEMPERATURE_DECIMALS)
-    years = _measured_years(readings).withColumn("average_temperature", temperature)
+    years = dimensions.measured_years(readings).withColumn("average_temperature", temperature)
     ranks = _with_own_country(crops, years).select(
         *_NAMED_SERIES,
         _mean_rank("crop_yield").alias("yield_rank"),
@@ -69,18 +69,9 @@ def rank_correlation(crops: DataFrame, readings: DataFrame) -> DataFrame:
 
 def monthly_sensitivity(crops: DataFrame, readings: DataFrame) -> DataFrame:
     """The correlation of each series' yield with the temperature of every calendar month."""
-    monthly_means = (
-        F.avg(F.when(F.month("dt") == month, F.col("average_temperature")))
-        for month in range(1, 13)
-    )
-    years = (
-        dimensions.dated_readings(readings)
-        .groupBy("country", "year")
-        .agg(F.array(*monthly_means).alias("months"))
-    )
     # A year's months travel as one array and are only spread out after the last shuffle.
     pairs = (
-        _with_own_country(crops, years)
+        _with_own_country(crops, dimensions.monthly_means(readings))
         .repartition(*_NAMED_SERIES)
         .select(*_NAMED_SERIES, "crop_yield", F.posexplode("months").alias("month", "temperature"))
         .withColumn("month", F.col("month") + 1)
@@ -91,7 +82,7 @@ def monthly_sensitivity(crops: DataFrame, readings: DataFrame) -> DataFrame:
 def temperature_effect(crops: DataFrame, readings: DataFrame) -> DataFrame:
     """What one degree does to each crop's log yield, net of area levels and worldwide years."""
     observations = (
-        _with_own_country(crops, _measured_years(readings))
+        _with_own_country(crops, dimensions.measured_years(readings))
         .where(F.col("crop_yield") > 0)
         .withColumn("log_yield", F.log("crop_yield"))
     )
@@ -107,11 +98,6 @@ def temperature_effect(crops: DataFrame, readings: DataFrame) -> DataFrame:
     return fits.withColumnRenamed("num_units", "num_areas")
 
 
-def _measured_years(readings: DataFrame) -> DataFrame:
-    years = dimensions.country_years(readings.where(all_present("average_temperature")))
-    return years.select("country", "year", "average_temperature")
-
-
 def _with_own_country(crops: DataFrame, country_years: DataFrame) -> DataFrame:
     """The yields that have a row for their country and year, with that row's columns."""
     located = area_yields(crops, "area").withColumn("country", country_of(F.col("area")))

@@ -102,7 +102,7 @@ STARTING_FIGURE_REJECTS = TableSpec(
 )
 REVISION_REJECTS = TableSpec("revision_rejects", schema(schemas.CROP_REVISION, reason=STRING))
 
-# Other forms of the fact and the temperature dimension.
+# Other forms of the fact and its dimensions.
 
 CROP_PRODUCTION_BY_LOAD = replace(
     CROP_PRODUCTION,
@@ -134,6 +134,18 @@ TEMPERATURE_ANOMALIES = TableSpec(
     schema(_COUNTRY_YEAR, baseline=DOUBLE, anomaly=DOUBLE),
     order_by=("year", "country"),
 )
+AREA_TEMPERATURE = TableSpec(
+    "area_temperature",
+    schema(area=STRING, year=INT, country=STRING, match_kind=STRING, average_temperature=DOUBLE),
+)
+CURRENT_ITEM = replace(
+    ITEM, name="current_item", schema=schema(ITEM.schema, named_since=INT, num_names=BIGINT)
+)
+ELEMENT_UNIT = replace(
+    ELEMENT,
+    name="element_unit",
+    schema=schema(ELEMENT.schema, num_rows=BIGINT, deviating_rows=BIGINT),
+)
 
 # Summaries and extracts.
 
@@ -143,6 +155,18 @@ PRODUCTION_SUMMARY = TableSpec(
         area_code=BIGINT, item_code=BIGINT, decade=INT, num_figures=BIGINT, total_production=DOUBLE
     ),
 )
+DECADE_REPORT = TableSpec(
+    "decade_report",
+    schema(
+        item_code=BIGINT,
+        item_name=STRING,
+        decade=INT,
+        num_years=BIGINT,
+        yearly_mean=DOUBLE,
+        average_temperature=DOUBLE,
+        chem_index=DOUBLE,
+    ),
+)
 SERIES_POINTS = TableSpec(
     "series_points",
     schema(

@@ -1,9 +1,11 @@
 """Linking areas to countries whose names differ."""
 
+from datetime import date
+
 from harvestry import schemas
-from harvestry.jobs import climate
+from harvestry.jobs import climate, loading
 from harvestry.plans.areas import link_countries
-from tests.building import frame
+from tests.building import frame, write_dataset
 from tests.comparing import assert_rows
 
 # Area code, area name, and the country and kind of link that it should get.
@@ -58,5 +60,22 @@ def test_linking_keeps_every_exact_match_and_finds_more(spark, medium_data):
     assert {link.area for link in links if link.country is None} < unmatched
 
 
+def test_areas_get_the_temperatures_of_their_sure_links_only(spark, tmp_path):
+    areas = [{"area_code": code, "area": area} for code, area, _, _ in LABELLED]
+    readings = [
+        (date(year, month, 1), None if year == 2001 else len(country) + month, None, country)
+        for country in {country for _, _, country, _ in LABELLED if country}
+        for year in (1960, 2000, 2001)
+        for month in (1, 2)
+    ]
+    data = write_dataset(tmp_path, crop_records=areas * 2, temperature_readings=[*readings, {}])
+    expected = [
+        (area, 2000, country, kind, len(country) + 1.5)
+        for _, area, country, kind in LABELLED
+        if kind in ("exact", "form", "title", "renamed")
+    ]
+    assert_rows(loading.load_area_temperatures(spark, data), expected)
+
+
 def test_no_areas_give_no_links(spark, empty_data):
     assert climate.link_renamed_areas(spark, empty_data).collect() == []

@@ -29,6 +29,7 @@ SQL = {
     refresh.warehouse_full_refresh: refresh_sql.REFRESHED_FACT,
     refresh.warehouse_refresh_restart: refresh_sql.TABLE_COUNTS,
     refresh.warehouse_key_audit: refresh_sql.KEY_VIOLATIONS,
+    refresh.warehouse_decade_report: refresh_sql.DECADE_REPORT,
     staging.extract_chem_index: staging_sql.INDEX_EXTRACT,
     staging.stage_chem_index: staging_sql.STAGED_INDEX,
     staging.stage_crop_production: staging_sql.STAGED_CROPS,
@@ -43,6 +44,8 @@ SQL = {
     loading.load_item_dim: loading_sql.ITEM_DIMENSION,
     loading.load_element_dim: loading_sql.ELEMENT_DIMENSION,
     loading.load_flag_dim: loading_sql.FLAG_DIMENSION,
+    loading.load_current_items: loading_sql.CURRENT_ITEMS,
+    loading.load_element_units: loading_sql.ELEMENT_UNITS,
     loading.load_crop_fact: loading_sql.CROP_FACT,
     loading.append_fact_load: loading_sql.APPENDED_FACTS,
     loading.load_temperature_all_countries: loading_sql.TEMPERATURE_ANOMALIES,
@@ -58,6 +61,8 @@ SQL = {
     quality.check_repeated_figures: quality_sql.REPEATED_FIGURES,
     quality.check_temperature_coverage: quality_sql.TEMPERATURE_COVERAGE,
     quality.check_yield_consistency: quality_sql.YIELD_CONSISTENCY,
+    quality.check_typing_slips: quality_sql.TYPING_SLIPS,
+    quality.compare_crop_delivery: quality_sql.DELIVERY_DIFFERENCES,
     quality.flag_mix_by_year: quality_sql.FLAG_MIX,
     quality.approx_skewed_keys: quality_sql.FREQUENT_KEYS,
     production.production_yearly_change: production_sql.YEARLY_CHANGE,
@@ -77,6 +82,8 @@ SQL = {
     climate.yield_rank_correlation: climate_sql.RANK_CORRELATION,
     climate.yield_monthly_sensitivity: climate_sql.MONTHLY_SENSITIVITY,
     climate.yield_shock_years: climate_sql.SHOCK_YEARS,
+    climate.temperature_adjusted_years: climate_sql.ADJUSTED_YEARS,
+    climate.temperature_warming_trends: climate_sql.WARMING_TRENDS,
     climate.match_area_countries: climate_sql.AREA_MATCHES,
     series.extract_all_series: series_sql.SERIES_POINTS,
     series.series_annual_rollup: series_sql.ANNUAL_ROLLUP,
@@ -87,6 +94,7 @@ SQL = {
     revisions.revision_history: revisions_sql.FIGURE_HISTORY,
     revisions.figures_as_of: revisions_sql.FIGURES_BY_APRIL,
     revisions.revision_impact: revisions_sql.REVISION_IMPACT,
+    revisions.flag_reliability: revisions_sql.FLAG_RELIABILITY,
     streams.stream_stage_crop_files: staging_sql.STAGED_CROP_LINES,
     streams.stream_annual_temperature: streams_sql.YEARLY_TEMPERATURES,
     streams.stream_fact_load: streams_sql.LIVE_FACTS,
@@ -99,6 +107,7 @@ GATED = {
     refresh.warehouse_full_refresh,
     refresh.warehouse_refresh_restart,
     refresh.warehouse_key_audit,
+    refresh.warehouse_decade_report,
     loading.load_crop_fact,
     loading.load_fact_all_areas,
 }
