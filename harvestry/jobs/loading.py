@@ -63,11 +63,19 @@ def load_crop_fact(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def append_fact_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the facts, then append the revisions' facts with ids that continue the stored ones."""
+    """Append the revisions' facts to the fact table, with ids that continue the stored ones.
+
+    The first run on a target loads the yearly dimensions and the original facts. Later runs only
+    append, so the dimension ids that stored facts hold stay valid.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
-    _load_yearly_dimensions(data, warehouse)
-    loading.append_facts(warehouse, data.read("crop_records"), load_no=1)
-    stored = loading.append_facts(warehouse, data.read("crop_revisions"), load_no=2)
+
+    def first_load() -> None:
+        _load_yearly_dimensions(data, warehouse)
+        loading.append_facts(warehouse, data.read("crop_records"))
+
+    warehouse.start_once(tables.CROP_PRODUCTION_BY_LOAD, first_load)
+    stored = loading.append_facts(warehouse, data.read("crop_revisions"))
     return stored.select("crop_production_id", "load_no", *FACT_COLUMNS)
 
 

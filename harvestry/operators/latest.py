@@ -15,3 +15,17 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     others = [name for name in rows.columns if name not in (*key, *order_by)]
     winners = rows.groupBy(*key).agg(F.max(F.struct(*order_by, *others)).alias("_winner"))
     return winners.select(*key, "_winner.*").select(*rows.columns)
+
+
+def merged(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()
+) -> DataFrame:
+    """The stored rows after updates, one per key, have replaced all rows of their keys.
+
+    With ``newest_by``, a stored row that is later in that order wins over the update instead.
+    """
+    winners = updates
+    if newest_by:
+        rivals = stored.join(updates, list(key), "left_semi")
+        winners = latest_per_key(rivals.unionByName(updates), key, newest_by)
+    return stored.join(updates, list(key), "left_anti").unionByName(winners)

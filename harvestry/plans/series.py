@@ -13,6 +13,9 @@ from harvestry.storage.scratch import checkpointed
 
 _PERIOD_KEY = ("series_id", "year", "quarter", "month")
 
+# A period's year has four digits, so no other year can meet a series.
+_SERIES_YEARS = (0, 9999)
+
 
 def current_points(points: DataFrame) -> DataFrame:
     """One value per series and period: that of the latest issue to give one, the largest on ties."""
@@ -36,7 +39,8 @@ def annual_rollup(points: DataFrame) -> DataFrame:
 def production_screen(points: DataFrame, crops: DataFrame) -> DataFrame:
     """The correlation of every yearly series with total national crop production."""
     yearly = current_points(points.where(F.col("quarter").isNull() & F.col("month").isNull()))
-    totals = national_production(crops).groupBy("year").agg(F.sum("production").alias("total"))
+    production = national_production(crops).where(F.col("year").between(*_SERIES_YEARS))
+    totals = production.groupBy("year").agg(F.sum("production").alias("total"))
     return correlations(join_yearly(yearly, totals, "inner"), ["series_id"], "value", "total")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,7 +21,7 @@ class TableSpec:
         references: For each foreign key column, the table it points to. Reported on likewise.
         order_by: The order of the stored rows, which lets range searches skip files. It needs
             enough columns to split a frequent value of the first one between tasks.
-        partition_by: A column whose values get a folder each and can be rewritten one by one.
+        partition_by: An integer column whose values get a folder each, to be rewritten one by one.
         reject_schema: Extra columns that describe input which could not be loaded. A table that
             declares them keeps such input beside its rows.
     """
@@ -35,3 +35,8 @@ class TableSpec:
     order_by: tuple[str, ...] = ()
     partition_by: str | None = None
     reject_schema: StructType | None = None
+
+    def __post_init__(self):
+        partition = self.partition_by
+        if partition and not isinstance(self.schema[partition].dataType, IntegralType):
+            raise TypeError(f"{self.name} can't be partitioned by {partition}, which is no integer")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField
 
 from harvestry.operators.ids import with_dense_ids
-from harvestry.operators.latest import latest_per_key
+from harvestry.operators.latest import merged
 from harvestry.schemas import STRING, schema
 from harvestry.storage.location import Location
 from harvestry.storage.spec import TableSpec
@@ -56,6 +56,11 @@ class Table:
         """The stored rows."""
         return self._read(self.location)
 
+    def next_number(self, column: str, first: int) -> int:
+        """The number after the highest one stored in a column, or ``first`` if there is none."""
+        highest = self.read().agg(F.max(column)).first()[0] if self.exists() else None
+        return first if highest is None else highest + 1
+
     def load(self, rows: DataFrame, *, truncate: bool = False) -> DataFrame:
         """Append the rows, or with ``truncate`` make them the whole content; return the table.
 
@@ -64,7 +69,7 @@ class Table:
         self._finish_rewrite()
         rows = self._conform(rows)
         if self.spec.identity:
-            first_id = 0 if truncate else self._next_id()
+            first_id = 0 if truncate else self.next_number(self.spec.identity, first=0)
             order = list(dict.fromkeys([*self.spec.order_by, *rows.columns]))
             numbered = with_dense_ids(rows, self.spec.identity, order, start=first_id)
             rows = numbered.select(*self.spec.schema.names)
@@ -82,42 +87,42 @@ class Table:
 
         An update replaces all stored rows of its key, or adds the key. With ``newest_by``, a stored
         row that is later in that order wins instead. The key includes the partition column, and
-        only partitions with an update are read and rewritten; their values are returned.
+        only partitions with an update are listed, read and rewritten; their values are returned.
         """
-        partition, key = self.spec.partition_by, list(key)
+        partition = self.spec.partition_by
         if partition not in key:
             raise ValueError(f"an upsert into {self.spec.name} needs a partition column in its key")
 
-        def merged(stored: DataFrame) -> DataFrame:
-            stored = stored.where(F.col(partition).isin(touched))
-            winners = updates
-            if newest_by:
-                rivals = stored.join(updates, key, "left_semi")
-                winners = latest_per_key(rivals.unionByName(updates), key, newest_by)
-            return stored.join(updates, key, "left_anti").unionByName(winners)
-
         self.create()
         self._finish_rewrite()
-        with self._journal.working_folder() as folder:
+        with self._journal.working_folder() as landed:
             # The merge reads the updates several times, and broadcasts them if they prove small.
-            self._conform(updates).write.parquet(folder.path)
-            updates = self._read(folder)
+            self._conform(updates).write.parquet(landed.path)
+            updates = self._read(landed)
             touched = sorted(row[0] for row in updates.select(partition).distinct().collect())
-            if self.read().isEmpty():
-                self.replace(updates)
+            folders = (self.location / f"{partition}={value}" for value in touched)
+            if filled := [folder for folder in folders if folder.exists()]:
+                self._swap_in(merged(self._read(self.location, filled), updates, key, newest_by))
             elif touched:
-                self.rewrite(merged)
+                self._write(self._lay_out(updates), "overwrite", partitions="dynamic")
         return touched
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Store rows that ``change`` derives from the stored ones.
 
-        A partitioned table keeps every partition that gets no row. Swapping files isn't atomic, so
-        the new rows go to a journal first; if the swap is cut short, the next write completes it.
+        A partitioned table keeps every partition that gets no row.
         """
         self._finish_rewrite()
+        self._swap_in(change(self.read()))
+
+    def _swap_in(self, rows: DataFrame) -> None:
+        """Replace stored rows by rows that were derived from them.
+
+        Swapping files isn't atomic, so the new rows go to a journal first; if the swap is cut
+        short, the next write completes it.
+        """
         with self._journal.working_folder() as entry:
-            change(self.read()).write.parquet(entry.path)
+            rows.write.parquet(entry.path)
             self._pending.write_text(entry.name)
             self._finish_rewrite()
 
@@ -131,14 +136,11 @@ class Table:
         supplied = (field for field in self.spec.schema if field.name != self.spec.identity)
         return conform(rows, supplied, self.spec.required)
 
-    def _read(self, folder: Location) -> DataFrame:
-        stored = self.spark.read.schema(self.spec.schema).parquet(folder.path)
+    def _read(self, folder: Location, partitions: Sequence[Location] = ()) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.schema).option("basePath", folder.path)
+        stored = reader.parquet(*(part.path for part in partitions or [folder]))
         return stored.select(*self.spec.schema.names)
 
-    def _next_id(self) -> int:
-        highest = self.read().agg(F.max(self.spec.identity)).first()[0] if self.exists() else None
-        return 0 if highest is None else highest + 1
-
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         partition, order = self.spec.partition_by, self.spec.order_by
         if partition:

@@ -62,12 +62,11 @@ def load_fact(warehouse: Warehouse, crops: DataFrame, area: str = HOME_AREA) ->
     return warehouse[tables.CROP_PRODUCTION].read()
 
 
-def append_facts(
-    warehouse: Warehouse, delivery: DataFrame, load_no: int, area: str = HOME_AREA
-) -> DataFrame:
-    """Add a delivery's facts under a load number. Stored facts are neither compared nor changed."""
-    linked = _linked_facts(warehouse, delivery, area).withColumn("load_no", F.lit(load_no))
-    return warehouse[tables.CROP_PRODUCTION_BY_LOAD].load(linked)
+def append_facts(warehouse: Warehouse, delivery: DataFrame, area: str = HOME_AREA) -> DataFrame:
+    """Add a delivery's facts as the next load. Stored facts are neither compared nor changed."""
+    table = warehouse[tables.CROP_PRODUCTION_BY_LOAD]
+    load_no = F.lit(table.next_number("load_no", first=1))
+    return table.load(_linked_facts(warehouse, delivery, area).withColumn("load_no", load_no))
 
 
 def load_world_fact(warehouse: Warehouse, crops: DataFrame, readings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from harvestry import Dataset, schemas
-from harvestry.jobs import revisions, revisions_sql
+from harvestry.jobs import loading, revisions, revisions_sql
 from harvestry.jobs.shared_sql import HAS_FIGURE_KEY
 from harvestry.warehouse import revising, tables
 from tests.building import crop, frame, revision, write_dataset
@@ -43,6 +43,16 @@ def test_a_daily_run_keeps_what_earlier_runs_merged(spark, tmp_path):
     assert_rows(merged.select("item_code", "value", "revision_id"), [(1, 5.0, 1), (2, None, 3)])
 
 
+def test_each_appended_delivery_gets_the_next_load_number_and_ids(spark, tmp_path):
+    for item_code in (2, 3):
+        delivery = [revision(item_code, JANUARY, item_code=item_code)]
+        folder = tmp_path / f"delivery{item_code}"
+        data = write_dataset(folder, crop_records=[crop(1)], crop_revisions=delivery)
+        stored = loading.append_fact_load(spark, data, str(tmp_path / "warehouse"))
+    loads = stored.select("crop_production_id", "load_no", "item_code")
+    assert_rows(loads, [(0, 1, 1), (1, 2, 2), (2, 3, 3)])
+
+
 def test_revising_facts_rewrites_only_the_revised_years(spark, warehouse):
     crops = [crop(1, 1999), crop(1, 2000, 1.0), crop(1, 2000, 2.0), crop(2, 2000), crop(1, 2001)]
     delivery = [

@@ -101,6 +101,8 @@ def test_an_upsert_by_age_keeps_the_newer_row(spark, warehouse):
 def test_an_upsert_needs_the_partition_column_in_its_key(spark, warehouse):
     with pytest.raises(ValueError, match="partition column"):
         warehouse[BY_YEAR].upsert(years(spark, 1), ["key"])
+    with pytest.raises(TypeError, match="no integer"):
+        replace(BY_YEAR, partition_by="key")
 
 
 @pytest.mark.parametrize("partition_by", ["year", None])
