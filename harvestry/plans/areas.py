@@ -12,7 +12,7 @@ from harvestry.functions.text import folded, without_accents, without_qualifier
 from harvestry.operators.latest import latest_per_key
 from harvestry.plans.dimensions import measured_years
 from harvestry.plans.facts import country_of
-from harvestry.storage.scratch import checkpointed
+from harvestry.storage.scratch import materialized
 
 # Words of official titles that don't tell one state from another.
 TITLE_WORDS = (
@@ -38,6 +38,8 @@ _SHORTEST_RESPELLED_NAME = 7
 _SHORTEST_STEM = 4
 _LOWEST_SIMILARITY = 0.4
 
+_KEY = ["strength", "match_kind", "key"]
+
 
 def match_countries(crops: DataFrame, readings: DataFrame) -> DataFrame:
     """Match each area by its ``exact`` name, else by its ``plain`` form, else to ``none``.
@@ -82,17 +84,13 @@ def link_countries(crops: DataFrame, readings: DataFrame) -> DataFrame:
     Links by spelling or stem are guesses. They only use countries that no surer link has taken, and
     are marked ``needs_review``. ``similarity`` compares the whole names, from 0 to 1.
     """
-    coded = checkpointed(crops.where(all_present("area")).select("area", "area_code").distinct())
-    countries = checkpointed(
-        readings.where(all_present("country"))
-        .groupBy("country")
-        .agg(F.count("*").alias("num_readings"))
-        .withColumn("country_form", _form(F.col("country")))
-    )
-    areas = coded.select("area").distinct().withColumn("name", country_of(F.col("area")))
-    areas = areas.withColumn("area_form", _form(F.col("name")))
+    coded = crops.where(all_present("area")).select("area", "area_code").distinct()
+    coded = materialized(coded.withColumn("area_form", _form(country_of(F.col("area")))), "areas")
+    areas = coded.drop("area_code").distinct()
+    countries = readings.where(all_present("country")).groupBy("country").count()
+    countries = materialized(countries.withColumn("country_form", _form(F.col("country"))), "names")
 
-    by_name = checkpointed(_links_by_name(areas, countries))
+    by_name = materialized(_links_by_name(areas, countries), "links")
     sure = by_name.unionByName(_links_by_code(coded, by_name))
     open_areas = areas.join(sure, "area", "left_anti")
     taken = by_name.select(_form(F.col("country")).alias("country_form"))
@@ -124,9 +122,9 @@ def area_temperatures(links: DataFrame, readings: DataFrame) -> DataFrame:
 
 def _links_by_name(areas: DataFrame, countries: DataFrame) -> DataFrame:
     """The ``exact``, ``form`` and ``title`` links, at most one for each area."""
-    sought = areas.select("area", F.inline(_name_keys(F.col("name"))))
-    offered = _country_per_key(countries, _name_keys(F.col("country")))
-    found = sought.join(offered, ["strength", "match_kind", "key"]).drop("key", "country_form")
+    sought = areas.select("area", F.inline(_name_keys(country_of(F.col("area")))))
+    offered = _country_per_key(countries.select("*", F.inline(_name_keys(F.col("country")))))
+    found = sought.join(offered, _KEY).drop("key", "country_form")
     return latest_per_key(found, ["area"], ["strength"]).drop("strength")
 
 
@@ -148,15 +146,13 @@ def _links_by_code(coded: DataFrame, by_name: DataFrame) -> DataFrame:
 
 def _guessed_links(areas: DataFrame, countries: DataFrame) -> DataFrame:
     """One-to-one links through keys that just one unlinked area and one free country have."""
-    key = ["strength", "match_kind", "key"]
-    sought = (
-        areas.select("area_form", F.inline(_guess_keys(F.col("area_form"))))
-        .groupBy(*key)
+    offered = materialized(_country_per_key(_with_guess_keys(countries, "country_form")), "keys")
+    found = (
+        _with_guess_keys(areas, "area_form")
+        .join(offered, _KEY)
+        .groupBy(*offered.columns)
         .agg(F.min("area_form").alias("area_form"), F.max("area_form").alias("rival"))
         .where(F.col("area_form") == F.col("rival"))
-    )
-    found = (
-        sought.join(_country_per_key(countries, _guess_keys(F.col("country_form"))), key)
         .withColumn("similarity", _similarity(F.col("area_form"), F.col("country_form")))
         .where(F.col("similarity") >= _LOWEST_SIMILARITY)
     )
@@ -167,14 +163,13 @@ def _guessed_links(areas: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def _country_per_key(countries: DataFrame, keys: Column) -> DataFrame:
+def _country_per_key(keyed: DataFrame) -> DataFrame:
     """The keys that lead to a single country, each with that country's most used spelling."""
     return (
-        countries.select("*", F.inline(keys))
-        .where(all_present("key"))
-        .groupBy("strength", "match_kind", "key")
+        keyed.where(all_present("key"))
+        .groupBy(*_KEY)
         .agg(
-            F.max_by("country", F.struct("num_readings", "country")).alias("country"),
+            F.max_by("country", F.struct("count", "country")).alias("country"),
             F.min("country_form").alias("country_form"),
             F.max("country_form").alias("rival"),
         )
@@ -192,19 +187,15 @@ def _name_keys(name: Column) -> Column:
     return F.array(_key(5, "exact", name), _key(4, "form", _form(name)), _key(3, "title", untitled))
 
 
-def _guess_keys(form: Column) -> Column:
-    length = F.length(form)
+def _with_guess_keys(names: DataFrame, form: str) -> DataFrame:
+    """Two rows for each position in a name: the name without that letter, and the name up to it."""
+    length, at = F.length(form), F.col("position")
+    respelling = F.when(length >= _SHORTEST_RESPELLED_NAME, F.overlay(form, F.lit(""), at, 1))
+    stem = F.when(at.between(_SHORTEST_STEM, length), F.left(form, at))
+    keys = F.array(_key(2, "spelling", respelling), _key(1, "stem", stem))
     # Leaving out the position after the end gives the form itself.
-    positions = F.sequence(F.lit(1), length + 1)
-    respellings = F.transform(
-        F.filter(positions, lambda _: length >= _SHORTEST_RESPELLED_NAME),
-        lambda at: _key(2, "spelling", F.overlay(form, F.lit(""), at, 1)),
-    )
-    stems = F.transform(
-        F.filter(positions, lambda at: at.between(_SHORTEST_STEM, length)),
-        lambda at: _key(1, "stem", F.left(form, at)),
-    )
-    return F.concat(respellings, stems)
+    positions = names.withColumn("position", F.explode(F.sequence(F.lit(1), length + 1)))
+    return positions.select(*names.columns, F.inline(keys))
 
 
 def _key(strength: int, kind: str, key: Column) -> Column:

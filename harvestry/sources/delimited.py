@@ -64,8 +64,10 @@ def parse_lines(lines: DataFrame, columns: StructType, layout: Layout = STANDARD
     then names the leftmost such column. An empty field is '' for text and null for other types,
     and a line with a faulty layout has only nulls.
     """
-    text, fields, fits_layout = F.col("_text"), F.col("_fields"), F.col("_fits_layout")
+    text, fields = F.col("_text"), F.col("_fields")
     any_fields = [_any_field(layout.delimiter)] * len(columns)
+    fitting_text = F.when(_has_fields(text, any_fields, layout.delimiter), text)
+    fits_layout = fields.isNotNull()
 
     def typed(field: StructField) -> Column:
         written = fields[field.name]
@@ -84,8 +86,7 @@ def parse_lines(lines: DataFrame, columns: StructType, layout: Layout = STANDARD
     return (
         lines.where(F.col("line_no") > layout.header_lines)
         .withColumn("_text", decode_line(F.col("raw_line")))
-        .withColumn("_fits_layout", _has_fields(text, any_fields, layout.delimiter))
-        .withColumn("_fields", _split(F.when(fits_layout, text), columns, layout.delimiter))
+        .withColumn("_fields", evaluated_once(_split(fitting_text, columns, layout.delimiter)))
         .withColumns({field.name: typed(field) for field in columns})
         .withColumn("column_name", evaluated_once(bad_column))
         .select(*DELIMITED_LINE.names, *columns.names, reason.alias("reason"), "column_name")

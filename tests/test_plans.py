@@ -95,6 +95,11 @@ def test_repeated_reports_collapse_before_the_shuffle(data, plan_of):
     assert "EqualTo(element,Production)" in plan
 
 
+def test_a_filter_on_parsed_fields_does_not_split_each_line_again(data, plan_of):
+    plan = plan_of(quality.compare_crop_delivery(data.spark, data.folder))
+    assert plan.count("from_csv") == 1
+
+
 def test_the_top_ten_are_cut_before_a_year_is_gathered(data, plan_of):
     plan = plan_of(production.top_crops_per_year(data.spark, data.folder))
     assert re.search(r"Exchange hashpartitioning\(year.*\n.*WindowGroupLimit.*Partial", plan)
