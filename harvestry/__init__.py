@@ -5,7 +5,7 @@ from harvestry.sources.dataset import Dataset
 from harvestry.sources.delimited import Layout
 from harvestry.storage.spec import TableSpec
 from harvestry.warehouse.catalog import Warehouse
-from harvestry.warehouse.refresh import Refresh, RetryPolicy, Sources, refresh_warehouse
+from harvestry.warehouse.refresh import Refresh, RetryPolicy, Sources, Subject, refresh_warehouse
 
 __all__ = [
     "Dataset",
@@ -13,6 +13,7 @@ __all__ = [
     "Refresh",
     "RetryPolicy",
     "Sources",
+    "Subject",
     "TableSpec",
     "Warehouse",
     "build_session",

@@ -1,13 +1,14 @@
-"""The command line: refresh a warehouse, stage files, run a job or query stored tables."""
+"""Refresh a warehouse at once or step by step, query its tables, or run a ready-made job."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from harvestry.functions.parsing import AUTO, ISO_DATE
+from harvestry.domain import CHEM_INDEX_SERIES
 from harvestry.jobs import (
     climate,
     loading,
@@ -20,18 +21,21 @@ from harvestry.jobs import (
     staging,
     streams,
 )
-from harvestry.operators.checks import DataQualityError
+from harvestry.operators.checks import DataQualityError, check_row_counts
 from harvestry.session import build_session
 from harvestry.sources.csv_files import write_csv
 from harvestry.sources.delimited import Layout
 from harvestry.warehouse import tables
 from harvestry.warehouse.catalog import Warehouse
 from harvestry.warehouse.loading import require_rows
-from harvestry.warehouse.refresh import Refresh, RetryPolicy, Sources
-from harvestry.warehouse.staging import stage_delimited
+from harvestry.warehouse.refresh import Refresh, RetryPolicy, Sources, Subject
+from harvestry.warehouse.staging import extract_index, stage_delimited, stage_multiline
 
 log = logging.getLogger("harvestry")
 
+_SOURCE_HELP = "text files or a table of lines"
+_TRUNCATE_HELP = "replace the rows instead of appending"
+
 _JOB_MODULES = (
     refresh,
     staging,
@@ -71,22 +75,39 @@ def _refresh(options: argparse.Namespace) -> None:
         Sources(options.crops, options.temperatures, options.flags, options.series),
         options.run_id,
         RetryPolicy(options.retries, options.retry_delay),
+        Subject(options.area, options.country, options.index_name),
     )
     run.run()
     run.report().show(truncate=False)
 
 
+def _extract(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.target)
+    points = extract_index(warehouse, options.source, options.index_name, strict=options.strict)
+    check_row_counts({"extract": points})
+
+
 def _stage(options: argparse.Namespace) -> None:
     warehouse, spec = Warehouse(build_session(), options.target), tables.BY_NAME[options.table]
     layout = Layout(
         options.delimiter, options.header_lines, options.date_format, options.time_format
     )
-    stage_delimited(
-        warehouse, spec, options.source, layout, truncate=options.truncate, strict=options.strict
-    )
+    stage_lines = partial(stage_delimited, strict=options.strict)
+    stage = stage_multiline if options.multiline else stage_lines
+    stage(warehouse, spec, options.source, layout, truncate=options.truncate)
     require_rows(warehouse, spec)
 
 
+def _insert(options: argparse.Namespace) -> None:
+    warehouse, spec = Warehouse(build_session(), options.target), tables.BY_NAME[options.table]
+    warehouse.insert_select(spec, options.query, truncate=options.truncate)
+
+
+def _check(options: argparse.Namespace) -> None:
+    specs = (tables.BY_NAME[name] for name in options.tables)
+    require_rows(Warehouse(build_session(), options.target), *specs)
+
+
 def _query(options: argparse.Namespace) -> None:
     _deliver(Warehouse(build_session(), options.target).sql(options.query), options)
 
@@ -115,45 +136,76 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="harvestry", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    target = argparse.ArgumentParser(add_help=False)
-    target.add_argument("--target", required=True, help="the warehouse folder")
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="a new folder for the result; else its top is shown")
-    output.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    def warehouse_command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(command=action)
+        command.add_argument("--target", required=True, help="the warehouse folder")
+        return command
+
+    _add_refresh_options(warehouse_command("refresh", _refresh, "rebuild all ten tables"))
+
+    extract = warehouse_command("extract", _extract, "write one series of the bulk file as CSV")
+    extract.add_argument("source", help=_SOURCE_HELP)
+    extract.add_argument("--index-name", default=CHEM_INDEX_SERIES)
+    extract.add_argument("--strict", action="store_true", help="fail on a broken line or pair")
 
-    command = commands.add_parser("refresh", parents=[target], help="rebuild all ten tables")
-    command.set_defaults(command=_refresh)
+    _add_stage_options(warehouse_command("stage", _stage, "load delimited files"))
+
+    insert = warehouse_command("insert", _insert, "load the result of a query into a table")
+    insert.add_argument("table", choices=tables.BY_NAME, metavar="TABLE")
+    insert.add_argument("query")
+    insert.add_argument("--truncate", action="store_true", help=_TRUNCATE_HELP)
+
+    check = warehouse_command("check", _check, "count the rows of tables and fail on an empty one")
+    check.add_argument("tables", nargs="+", choices=tables.BY_NAME, metavar="TABLE")
+
+    sql = warehouse_command("sql", _query, "query the stored tables")
+    sql.add_argument("query")
+    _add_output_options(sql)
+
+    _add_jobs(commands.add_parser("run", help="run a ready-made job on a data folder"))
+    return parser
+
+
+def _add_refresh_options(command: argparse.ArgumentParser) -> None:
     for source in ("crops", "temperatures", "flags", "series"):
-        command.add_argument(f"--{source}", required=True, help="text files or a table of lines")
+        command.add_argument(f"--{source}", required=True, help=_SOURCE_HELP)
+    command.add_argument("--area", default=Subject.area, help="whose crop figures become facts")
+    command.add_argument("--country", default=Subject.country, help="whose temperatures to load")
+    command.add_argument("--index-name", default=Subject.index_name, help="which series to load")
     command.add_argument("--run-id", help="names the run; give it again to restart the run")
     command.add_argument("--retries", type=int, default=RetryPolicy.retries)
     command.add_argument("--retry-delay", type=float, default=RetryPolicy.delay_seconds)
 
-    command = commands.add_parser("stage", parents=[target], help="load delimited files")
-    command.set_defaults(command=_stage)
-    command.add_argument("table", choices=[s.name for s in tables.STAGING if s.reject_schema])
-    command.add_argument("source", help="text files or a table of lines")
-    command.add_argument("--delimiter", default=",")
-    command.add_argument("--header-lines", type=int, default=1)
-    command.add_argument("--date-format", default=ISO_DATE)
-    command.add_argument("--time-format", default=AUTO)
-    command.add_argument("--truncate", action="store_true", help="replace instead of appending")
+
+def _add_stage_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("table", choices=[spec.name for spec in tables.STAGING])
+    command.add_argument("source", help=_SOURCE_HELP)
+    command.add_argument("--delimiter", default=Layout.delimiter)
+    command.add_argument("--header-lines", type=int, default=Layout.header_lines)
+    command.add_argument("--date-format", default=Layout.date_format)
+    command.add_argument("--time-format", default=Layout.time_format)
+    command.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
+    command.add_argument("--truncate", action="store_true", help=_TRUNCATE_HELP)
     command.add_argument("--strict", action="store_true", help="fail on a malformed line")
 
-    command = commands.add_parser("sql", parents=[target, output], help="query stored tables")
-    command.set_defaults(command=_query)
-    command.add_argument("query")
 
-    run = commands.add_parser("run", help="run a ready-made job on a data folder")
+def _add_output_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="a new folder for the result; else its top is shown")
+    command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+
+
+def _add_jobs(run: argparse.ArgumentParser) -> None:
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in JOBS.items():
-        summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
-        command = jobs.add_parser(name, parents=[output], help=summary)
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = jobs.add_parser(name, help=summary, description=description)
         command.set_defaults(command=_run_job, job=job)
         command.add_argument("--data", required=True, help="the folder of input tables")
+        _add_output_options(command)
         for setting in _settings(job):
             _add_setting(command, setting)
-    return parser
 
 
 def _add_setting(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SMALLEST_INT = -(2**31)
+
 
 def all_present(*names: str) -> Column:
     """True if no named column is null. Unlike ``dropna``, this reaches the Parquet scan."""
@@ -17,9 +19,15 @@ def first_missing(*names: str) -> Column:
     return F.coalesce(*(F.when(F.col(name).isNull(), f"missing {name}") for name in names))
 
 
+def widened(name: str) -> Column:
+    """An integer column as a long, so that a placeholder such as 2147483647 overflows no sum."""
+    return F.col(name).cast("long")
+
+
 def decade_of(year: Column) -> Column:
-    """The year rounded down to a multiple of ten."""
-    return year - F.pmod(year, F.lit(10))
+    """The year rounded down to a multiple of ten, or as far as an integer can go."""
+    decade = year.cast("long") - F.pmod(year, F.lit(10))
+    return F.when(decade < _SMALLEST_INT, _SMALLEST_INT).otherwise(decade).cast("int")
 
 
 def ratio_to_positive(part: Column, whole: Column) -> Column:

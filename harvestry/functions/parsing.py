@@ -35,7 +35,11 @@ _FORMAT_PARTS = {
 _LENGTH_WITHOUT_OFFSET = len("2000-01-01 00:00:00")
 
 # Years, months and days that make a real date however they are combined.
-_SURE_DATE_PARTS = {"YYYY": "[12][0-9]{3}", "MM": "(?:0[1-9]|1[0-2])", "DD": "(?:[01][1-9]|10|2[0-8])"}
+_SURE_DATE_PARTS = {
+    "YYYY": "[12][0-9]{3}",
+    "MM": "(?:0[1-9]|1[0-2])",
+    "DD": "(?:0[1-9]|1[0-9]|2[0-8])",
+}
 _NO_TEXT = "(?!)"
 
 

@@ -26,13 +26,13 @@ influences AS (
     UNION ALL SELECT 'chem_index', year, chem_index FROM {shared.CURRENT_INDEX}),
 crop_changes AS (
     SELECT a.item_code, a.year, a.production - b.production AS change
-    FROM crops a JOIN crops b ON a.item_code = b.item_code AND a.year = b.year + 1),
+    FROM crops a JOIN crops b ON a.item_code = b.item_code AND a.year - 1 = b.year),
 influence_changes AS (
     SELECT a.driver, a.year, a.figure - b.figure AS change, unnest([0, 1, 2]) AS lag_years
-    FROM influences a JOIN influences b ON a.driver = b.driver AND a.year = b.year + 1)
+    FROM influences a JOIN influences b ON a.driver = b.driver AND a.year - 1 = b.year)
 SELECT item_code, driver, lag_years, count(*) AS num_pairs,
        {shared.pearson("c.change", "i.change")} AS correlation
-FROM crop_changes c JOIN influence_changes i ON c.year = i.year + lag_years
+FROM crop_changes c JOIN influence_changes i ON c.year - lag_years = i.year
 GROUP BY item_code, driver, lag_years HAVING count(*) >= 10"""
 
 RANK_CORRELATION = f"""

@@ -92,7 +92,8 @@ WITH uses AS (
 SELECT item_code, item AS item_name, min(year) OVER (PARTITION BY item_code, item) AS named_since,
        count(DISTINCT item) OVER (PARTITION BY item_code) AS num_names
 FROM uses
-QUALIFY row_number() OVER (PARTITION BY item_code ORDER BY year DESC, reports DESC, item DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY item_code ORDER BY year DESC, reports DESC, item DESC) = 1"""
 
 ELEMENT_UNITS = """
 WITH usual AS (

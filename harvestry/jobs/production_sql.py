@@ -16,8 +16,8 @@ GROWTH_RATES = f"""
 SELECT item_code, min(year) AS first_year, max(year) AS last_year,
        arg_min(production, year) AS first_production, arg_max(production, year) AS last_production,
        CASE WHEN first_year < last_year
-            THEN pow(last_production / first_production, 1 / (last_year - first_year)) - 1 END
-           AS growth_rate,
+            THEN pow(last_production / first_production, 1 / (last_year::BIGINT - first_year)) - 1
+       END AS growth_rate,
        first(year ORDER BY production DESC, year) AS peak_year, max(production) AS peak_production
 FROM {shared.NATIONAL_PRODUCTION} WHERE production > 0 GROUP BY item_code"""
 
@@ -79,7 +79,7 @@ SELECT decade, item_code, crop_rank, previous_rank,
        CASE WHEN crop_rank <= 10 AND previous_rank <= 10 THEN 'stayed'
             WHEN crop_rank <= 10 THEN 'entered' ELSE 'left' END AS movement
 FROM (SELECT decade, item_code, place AS crop_rank FROM ranks)
-FULL JOIN (SELECT decade + 10 AS decade, item_code, place AS previous_rank FROM ranks)
+FULL JOIN (SELECT try(decade + 10) AS decade, item_code, place AS previous_rank FROM ranks)
     USING (decade, item_code)
 WHERE (crop_rank <= 10 OR previous_rank <= 10) AND decade IN (SELECT decade FROM ranks)"""
 

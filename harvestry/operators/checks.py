@@ -76,8 +76,8 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
 def orphans(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     """Foreign keys without a parent: ``column_name``, ``orphan_code`` and ``num_rows``.
 
-    ``known`` gives each foreign key column its valid codes, as a one-column DataFrame. Null is never
-    an orphan. All columns are counted in one pass, and only those counts are joined.
+    ``known`` gives each foreign key column its valid codes, as a one-column DataFrame. Null is
+    never an orphan. All columns are counted in one pass, and only those counts are joined.
     """
     key = ["column_name", "orphan_code"]
     held = (

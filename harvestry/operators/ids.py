@@ -13,7 +13,9 @@ from harvestry.storage.scratch import checkpointed
 _ROW_BITS = 33
 
 
-def with_dense_ids(rows: DataFrame, name: str, order_by: Sequence[str], start: int = 0) -> DataFrame:
+def with_dense_ids(
+    rows: DataFrame, name: str, order_by: Sequence[str], start: int = 0
+) -> DataFrame:
     """Sort the rows and number them ``start``, ``start + 1`` and so on in a new column.
 
     Every partition of the sort numbers its own rows, and the sizes of the partitions before it

@@ -39,4 +39,5 @@ def with_slices(
         return rows.withColumn(SLICE, no_slice)
     whole = rows.join(crowded, group, "left_anti").withColumn(SLICE, no_slice)
     ranges = rows.join(crowded, group, "left_semi").repartitionByRange(*group, *order)
-    return whole.unionByName(materialized(ranges.withColumn(SLICE, F.spark_partition_id()), "slices"))
+    sliced = materialized(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
+    return whole.unionByName(sliced)

@@ -76,7 +76,7 @@ def link_countries(crops: DataFrame, readings: DataFrame) -> DataFrame:
     * ``exact``: the names are equal;
     * ``form``: they differ only in case, accents, spaces or punctuation;
     * ``title``: they differ only in official titles, qualifiers or word order;
-    * ``renamed``: the area's code is also reported under a name that is linked in one of these ways;
+    * ``renamed``: the area's code is also reported under a name that has one of these links;
     * ``spelling``: the names are equal once a letter is left out of either or both;
     * ``stem``: the names begin alike, as no other unlinked area or country does;
     * ``none``: there is no link, or the evidence fits several countries.

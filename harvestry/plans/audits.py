@@ -173,6 +173,7 @@ def typing_slips(crops: DataFrame, factor: float = 100.0) -> DataFrame:
     is_doubtful = (value < 0) | (F.array_max("nearby") >= factor * F.array_min("nearby"))
     is_far_off = (size >= factor * usual) | (usual >= factor * size)
     places = F.when(is_far_off, F.round(F.log10(size) - F.log10(usual))).otherwise(0)
+    suggestion = size / F.pow(10, places)
     return (
         largest_figures(crops)
         .where(value != 0)
@@ -181,7 +182,7 @@ def typing_slips(crops: DataFrame, factor: float = 100.0) -> DataFrame:
         .withColumn("nearby", F.sort_array(F.array_compact("nearby")))
         .withColumn("usual_value", median_of_sorted(F.col("nearby")))
         .where((F.size("nearby") > _NEIGHBOURS) & ((value < 0) | is_far_off))
-        .select(*domain.FIGURE_KEY, value, usual, (size / F.pow(10, places)).alias("suggested_value"))
+        .select(*domain.FIGURE_KEY, value, usual, suggestion.alias("suggested_value"))
     )
 
 

@@ -107,7 +107,7 @@ def measured_years(readings: DataFrame) -> DataFrame:
 
 
 def monthly_means(readings: DataFrame) -> DataFrame:
-    """Per country and measured year, ``months``: twelve mean temperatures, null where unmeasured."""
+    """Per country and measured year, ``months``: twelve means, each null if unmeasured."""
     temperature = F.col("average_temperature")
     means = (F.avg(F.when(F.month("dt") == month, temperature)) for month in MONTHS)
     measured = dated_readings(readings.where(temperature.isNotNull()))

@@ -18,7 +18,7 @@ def country_of(area: Column) -> Column:
 
 
 def join_yearly(rows: DataFrame, yearly: DataFrame, how: str = "left") -> DataFrame:
-    """Join a table that was aggregated by year. The calendar bounds its size, so it is broadcast."""
+    """Join a table aggregated by year. The calendar bounds its size, so it is broadcast."""
     return rows.join(F.broadcast(yearly), "year", how)
 
 

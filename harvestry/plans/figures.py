@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from harvestry.domain import FIGURE_KEY, HOME_AREA, PRODUCTION, YIELD
-from harvestry.functions.columns import all_present
+from harvestry.functions.columns import all_present, widened
 from harvestry.operators.latest import latest_per_key
 from harvestry.plans.dimensions import temperature_years
 from harvestry.plans.facts import distinct_facts
@@ -15,7 +15,7 @@ SERIES = ("area_code", "item_code")
 
 def through_years(*series: str) -> WindowSpec:
     """A window over the years of one series, oldest first."""
-    return Window.partitionBy(*series).orderBy("year")
+    return Window.partitionBy(*series).orderBy(widened("year"))
 
 
 def national_production(crops: DataFrame, area: str = HOME_AREA) -> DataFrame:

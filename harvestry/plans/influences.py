@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestry.functions.columns import widened
 from harvestry.functions.statistics import count_pairs, pearson
 from harvestry.operators.regression import least_squares
 from harvestry.plans import figures
@@ -50,7 +51,7 @@ def lagged_correlation(
     lagged = (
         _yearly_changes(influences, "driver", "figure")
         .withColumn("lag_years", F.explode(F.sequence(F.lit(0), F.lit(longest_lag))))
-        .withColumn("year", F.col("year") + F.col("lag_years"))
+        .withColumn("year", F.try_add("year", "lag_years"))
     )
     production = _yearly_changes(figures.national_production(crops), "item_code", "production")
     pairs = join_yearly(production, lagged, "inner")
@@ -81,7 +82,7 @@ def _yearly_changes(rows: DataFrame, series: str, figure: str) -> DataFrame:
             series,
             "year",
             (F.col(figure) - F.lag(figure).over(years)).alias(figure),
-            (F.lag("year").over(years) + 1 == F.col("year")).alias("is_next_year"),
+            (F.lag("year").over(years) == widened("year") - 1).alias("is_next_year"),
         )
         .where("is_next_year")
         .drop("is_next_year")

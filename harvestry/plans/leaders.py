@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.functions.columns import decade_of, ratio_to_positive
+from harvestry.functions.columns import decade_of, ratio_to_positive, widened
 from harvestry.operators.ranking import top_ranked, with_rank_and_total
 from harvestry.plans import dimensions, figures
 from harvestry.plans.figures import SERIES, through_years
@@ -29,7 +29,7 @@ def top_crops(crops: DataFrame, top: int = TOP) -> DataFrame:
 def streaks(crops: DataFrame, top: int = TOP) -> DataFrame:
     """Each national crop's unbroken runs of years among the leaders."""
     # Along a run, the year and the position among the crop's top years grow in step.
-    run = F.col("year") - F.row_number().over(through_years("item_code"))
+    run = widened("year") - F.row_number().over(through_years("item_code"))
     return (
         yearly_leaders(figures.national_production(crops), top)
         .withColumn("run", run)
@@ -56,7 +56,7 @@ def turnover(crops: DataFrame, top: int = TOP) -> DataFrame:
     shift = F.col("shift")
     compared = (
         ranked.withColumn("shift", F.explode(F.array(F.lit(0), F.lit(10))))
-        .groupBy((F.col("decade") + shift).alias("decade"), "item_code")
+        .groupBy(F.try_add("decade", shift).alias("decade"), "item_code")
         .agg(
             F.max(F.when(shift == 0, F.col("rank"))).alias("crop_rank"),
             F.max(F.when(shift > 0, F.col("rank"))).alias("previous_rank"),

@@ -18,7 +18,7 @@ _SERIES_YEARS = (0, 9999)
 
 
 def current_points(points: DataFrame) -> DataFrame:
-    """One value per series and period: that of the latest issue to give one, the largest on ties."""
+    """One value per series and period: from the latest issue to give one, the largest on ties."""
     usable = points.where(F.col("reason").isNull() & all_present("value"))
     issue_order = ("last_updated", "value")
     return latest_per_key(usable.select(*_PERIOD_KEY, *issue_order), _PERIOD_KEY, issue_order)

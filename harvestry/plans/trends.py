@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.domain import AREA_HARVESTED, PRODUCTION
-from harvestry.functions.columns import decade_of, ratio_to_positive
+from harvestry.functions.columns import decade_of, ratio_to_positive, widened
 from harvestry.plans import figures
 from harvestry.plans.facts import join_yearly
 from harvestry.plans.figures import SERIES, through_years
@@ -39,7 +39,7 @@ def growth_rates(crops: DataFrame) -> DataFrame:
             F.max(production).alias("peak_production"),
         )
     )
-    per_year = F.try_divide(F.lit(1.0), F.col("last_year") - F.col("first_year"))
+    per_year = F.try_divide(F.lit(1.0), widened("last_year") - F.col("first_year"))
     growth = F.pow(F.col("last_production") / F.col("first_production"), per_year) - 1
     return lifetimes.select(
         "item_code",
@@ -100,7 +100,7 @@ def fill_gaps(crops: DataFrame, longest_gap: int = 5) -> DataFrame:
     production, distance, step = F.col("production"), F.col("distance"), F.col("step")
     reported = figures.area_production(crops).withColumns(
         {
-            "distance": F.lead("year").over(series) - F.col("year"),
+            "distance": F.lead("year").over(series) - widened("year"),
             "rise": F.lead(production).over(series) - production,
         }
     )
@@ -108,7 +108,7 @@ def fill_gaps(crops: DataFrame, longest_gap: int = 5) -> DataFrame:
     on_line = production + F.col("rise") * step / distance
     return reported.withColumn("step", F.explode(F.sequence(F.lit(0), years_to_fill))).select(
         *SERIES,
-        (F.col("year") + step).alias("year"),
+        (F.col("year") + step).cast("int").alias("year"),
         F.when(step > 0, on_line).otherwise(production).alias("production"),
         (step > 0).alias("is_filled"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestry.functions.columns import all_present, decade_of
+from harvestry.functions.columns import decade_of
 from harvestry.functions.statistics import median_of_sorted
 from harvestry.operators.fixed_effects import two_way_fixed_effects
 from harvestry.plans import dimensions
@@ -19,7 +19,7 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
-# Yearly means are rounded before ranking, so that equal means tie whatever order they were summed in.
+# Yearly means are rounded before ranking, so that equal means tie however they were summed.
 _TEMPERATURE_DECIMALS = 6
 
 # With less temperature variation left than this (squared degrees), an effect would be noise.

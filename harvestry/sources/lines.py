@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from harvestry import schemas
 from harvestry.storage.scratch import materialized
 
-# Lines that are a DataFrame already, a ``.parquet`` table of lines, or a path or glob of text files.
+# A DataFrame of lines, a ``.parquet`` table of lines, or a path or glob of text files.
 LineSource = DataFrame | str
 
 

@@ -37,7 +37,7 @@ class Warehouse:
     def sql(self, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL in which the stored tables go by their names.
 
-        ``parameters`` fill ``:name`` markers, which can stand for tables too: ``IDENTIFIER(:name)``.
+        ``parameters`` fill ``:name`` markers, which can name tables too: ``IDENTIFIER(:name)``.
         """
         for name, spec in tables.BY_NAME.items():
             if self[spec].exists():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from harvestry.domain import FACT_COLUMNS, HOME_AREA, HOME_COUNTRY
 from harvestry.functions.columns import all_present, first_missing
-from harvestry.operators.checks import check_row_counts
+from harvestry.operators.checks import EmptyTableError, check_row_counts
 from harvestry.plans import dimensions, facts
 from harvestry.session import run_together
 from harvestry.storage.spec import TableSpec
@@ -82,7 +82,9 @@ def load_world_fact(warehouse: Warehouse, crops: DataFrame, readings: DataFrame)
 
 
 def require_rows(warehouse: Warehouse, *specs: TableSpec) -> None:
-    """Log the row counts of stored tables, and fail if one of them is empty."""
+    """Log the row counts of stored tables, and fail if one of them is missing or empty."""
+    if missing := [spec.name for spec in specs if not warehouse[spec].exists()]:
+        raise EmptyTableError(missing)
     check_row_counts(warehouse.read_all(specs))
 
 

@@ -1,4 +1,4 @@
-"""The full refresh: from the source files to staging, dimensions and fact, with a gate after each."""
+"""The full refresh: from source files to staging, dimensions and fact, with a gate after each."""
 
 import logging
 import time
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestry.domain import CHEM_INDEX_SERIES, HOME_AREA, HOME_COUNTRY
 from harvestry.operators.checks import DataQualityError, EmptyTableError, row_counts, union_all
 from harvestry.session import run_together
 from harvestry.sources.dataset import Dataset
@@ -26,16 +27,6 @@ LAYERS = {
     "fact": (tables.CROP_PRODUCTION,),
 }
 
-# How each dimension and the fact are loaded, and from which staging table.
-_LOADS = {
-    tables.TEMPERATURE: (loading.load_temperature, tables.STAGE_TEMPERATURE),
-    tables.CHEM_INDEX: (loading.load_index, tables.STAGE_AGRI_CHEMICAL),
-    tables.ITEM: (loading.load_items, tables.STAGE_CROP_PRODUCTION),
-    tables.ELEMENT: (loading.load_elements, tables.STAGE_CROP_PRODUCTION),
-    tables.FLAG: (loading.load_flags, tables.STAGE_FLAG),
-    tables.CROP_PRODUCTION: (loading.load_fact, tables.STAGE_CROP_PRODUCTION),
-}
-
 
 @dataclass(frozen=True)
 class Sources:
@@ -57,6 +48,15 @@ class Sources:
         )
 
 
+@dataclass(frozen=True)
+class Subject:
+    """What a warehouse is about, as the crop, temperature and series sources each name it."""
+
+    area: str = HOME_AREA
+    country: str = HOME_COUNTRY
+    index_name: str = CHEM_INDEX_SERIES
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """How often a failed step is tried again, and how long to wait before each new try."""
@@ -90,9 +90,11 @@ class Refresh:
         sources: Sources,
         run_id: str | None = None,
         retry: RetryPolicy | None = None,
+        subject: Subject | None = None,
     ):
         self.warehouse = warehouse
         self.sources = sources
+        self.subject = subject or Subject()
         self.run_id = run_id or uuid.uuid4().hex
         self._retry = retry or RetryPolicy()
         self._run_log = warehouse.run_log(self.run_id)
@@ -114,7 +116,7 @@ class Refresh:
                 break
 
     def report(self) -> DataFrame:
-        """Each table's ``status`` in this run (loaded, empty or skipped) and its ``num_records``."""
+        """Each table's ``status`` in this run (loaded, empty or skipped) and ``num_records``."""
         finished = [spec for spec in tables.REFRESHED if self._run_log.has_run(spec.name)]
         skipped = [spec.name for spec in tables.REFRESHED if spec not in finished]
         parts = [
@@ -134,19 +136,32 @@ class Refresh:
         self._run_log.run_once(name, partial(self._retry.run, name, action))
 
     def _load(self, spec: TableSpec) -> None:
-        delimited = {
-            tables.STAGE_CROP_PRODUCTION: self.sources.crops,
-            tables.STAGE_TEMPERATURE: self.sources.temperatures,
-            tables.STAGE_FLAG: self.sources.flags,
-        }
-        if spec in delimited:
-            staging.stage_delimited(self.warehouse, spec, delimited[spec], truncate=True)
-        elif spec is tables.STAGE_AGRI_CHEMICAL:
-            staging.extract_index(self.warehouse, self.sources.series)
-            staging.stage_index_extract(self.warehouse)
-        else:
-            load, staged = _LOADS[spec]
-            load(self.warehouse, self.warehouse[staged].read())
+        warehouse, sources, subject = self.warehouse, self.sources, self.subject
+        stage = partial(staging.stage_delimited, warehouse, spec, truncate=True)
+        crops = warehouse[tables.STAGE_CROP_PRODUCTION]
+        match spec:
+            case tables.STAGE_CROP_PRODUCTION:
+                stage(sources.crops)
+            case tables.STAGE_TEMPERATURE:
+                stage(sources.temperatures)
+            case tables.STAGE_FLAG:
+                stage(sources.flags)
+            case tables.STAGE_AGRI_CHEMICAL:
+                staging.extract_index(warehouse, sources.series, subject.index_name)
+                staging.stage_index_extract(warehouse)
+            case tables.TEMPERATURE:
+                readings = warehouse[tables.STAGE_TEMPERATURE].read()
+                loading.load_temperature(warehouse, readings, subject.country)
+            case tables.CHEM_INDEX:
+                loading.load_index(warehouse, warehouse[tables.STAGE_AGRI_CHEMICAL].read())
+            case tables.ITEM:
+                loading.load_items(warehouse, crops.read())
+            case tables.ELEMENT:
+                loading.load_elements(warehouse, crops.read())
+            case tables.FLAG:
+                loading.load_flags(warehouse, warehouse[tables.STAGE_FLAG].read())
+            case tables.CROP_PRODUCTION:
+                loading.load_fact(warehouse, crops.read(), subject.area)
 
     def _check(self, specs: tuple[TableSpec, ...]) -> None:
         try:
@@ -160,7 +175,7 @@ class Refresh:
 def refresh_warehouse(
     spark: SparkSession, sources: Sources, target: str | None, run_id: str | None = None
 ) -> Warehouse:
-    """Rebuild all ten tables under ``target``. Give the ``run_id`` of a stopped run to restart it."""
+    """Rebuild all ten tables under ``target``. The ``run_id`` of a stopped run restarts it."""
     warehouse = Warehouse(spark, target)
     Refresh(warehouse, sources, run_id).run()
     return warehouse

@@ -12,7 +12,8 @@ _DECADE_REPORT = """
 WITH figures AS (
     SELECT f.item_code, f.year, f.value,
            max(t.average_temperature) AS temperature,
-           max_by(i.value, (i.last_updated, i.value)) FILTER (WHERE i.value IS NOT NULL) AS chem_index
+           max_by(i.value, (i.last_updated, i.value)) FILTER (WHERE i.value IS NOT NULL)
+               AS chem_index
     FROM crop_production f
     LEFT JOIN temperature t ON t.temperature_id = f.temperature_id
     LEFT JOIN agri_chem_prod_index i ON i.production_id = f.chem_production_id

@@ -36,14 +36,33 @@ def stage_delimited(
 ) -> DataFrame:
     """Append delimited files to a staging table, or replace its rows, and return the table.
 
-    Malformed lines are set aside in the table's rejects. With ``strict``, one such line fails the
-    load before the table is touched.
+    Malformed lines are set aside in the table's rejects. With ``strict``, or if the table keeps no
+    rejects, one such line fails the load before the table is touched.
     """
     lines = delimited_lines(warehouse.spark, source)
-    if strict:
+    rows = parse_lines(lines, spec.schema, layout)
+    if strict or not spec.reject_schema:
         malformed = malformed_lines(lines, spec.schema, layout)
         require_no_rejects(malformed, ["file_name", "line_no", "reason", "column_name"])
-    return warehouse[spec].load(parse_lines(lines, spec.schema, layout), truncate=truncate)
+        rows = rows.select(*spec.schema.names)
+    return warehouse[spec].load(rows, truncate=truncate)
+
+
+def stage_multiline(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    path: str,
+    layout: Layout = STANDARD_CSV,
+    *,
+    truncate: bool = False,
+) -> DataFrame:
+    """Stage files whose quoted fields may hold line breaks, and return the table.
+
+    After a malformed record there is no telling where the next one starts, so nothing can be set
+    aside: such a record fails the load before the table is touched.
+    """
+    records = materialized(read_csv(warehouse.spark, path, spec.schema, layout), spec.name)
+    return warehouse[spec].load(records, truncate=truncate)
 
 
 def stage_clean_files(

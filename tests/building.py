@@ -58,7 +58,7 @@ def crop(item_code=1, year=2000, value=1.0, element="Production", **others) -> d
 
 
 def revision(revision_id: int, released_at: datetime, **figure) -> dict:
-    """A revision of a crop row that arrived as it was released, unless ``figure`` says otherwise."""
+    """A revision of a crop row that arrived as it was released, unless ``figure`` differs."""
     times = {"released_at": released_at, "received_at": released_at}
     return {"revision_id": revision_id, **times, **crop(**figure)}
 

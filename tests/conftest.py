@@ -5,7 +5,7 @@ import pytest
 
 from harvestry import Warehouse, build_session
 from tests.building import write_dataset
-from tests.messy_data import messy_tables
+from tests.messy_data import messy_tables, with_extremes
 
 
 @pytest.fixture(scope="session")
@@ -72,6 +72,11 @@ def messy_data(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("messy"), **messy_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def extreme_data(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("extreme"), **with_extremes(messy_tables(seed=21)))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))

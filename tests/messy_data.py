@@ -8,6 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from harvestry.domain import CHEM_INDEX_SERIES, HOME_AREA, HOME_COUNTRY
+from harvestry.schemas import CROP_RECORD
 from tests.building import ELEMENT_CODES, crop, numbered
 
 _AREAS = {1: HOME_AREA, 2: "Nórdland", 3: "Southmark, Republic of", 4: "Evenia", 5: "東島", 6: ""}
@@ -44,6 +45,23 @@ def messy_tables(seed: int) -> dict[str, list]:
     }
 
 
+def with_extremes(tables: dict[str, list]) -> dict[str, list]:
+    """The tables with further rows whose years and codes lie near the limits of their types."""
+    years = (-(2**31) + 8, -5, 0, 9999, 2**31 - 2, 2**31 - 1)
+    crops = [
+        crop(item_code, year, 3.0, element)
+        for item_code in (2, 2**63 - 1)
+        for element in ELEMENT_CODES
+        for year in years
+    ]
+    points = [{"year": year, "value": 1.0} for year in years]
+    return {
+        **tables,
+        "crop_records": tables["crop_records"] + crops,
+        "chem_index_points": tables["chem_index_points"] + points,
+    }
+
+
 def _spoil(chance: random.Random, rows: list[dict]) -> list[dict]:
     """Blank some values, repeat some rows, add a row of nulls and shuffle."""
     rows = [{k: None if chance.random() < 0.02 else v for k, v in row.items()} for row in rows]
@@ -137,7 +155,7 @@ def _index_points(chance: random.Random) -> list[dict]:
 
 
 def _crop_lines() -> list[tuple]:
-    header = "area_code,area,item_code,item,element_code,element,year_code,year,unit,value,flag,note"
+    header = ",".join(CROP_RECORD.names)
     home = f"1,{HOME_AREA}"
     clean = [
         f'{home},1,"Rye, ""dark""",3,Production,1961,1961,t,1.5E+2,,',

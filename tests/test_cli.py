@@ -5,6 +5,8 @@ from dataclasses import asdict
 import pytest
 
 from harvestry.cli import JOBS, main
+from harvestry.warehouse import tables
+from harvestry.warehouse.staging import EXTRACT_FOLDER
 from tests.comparing import assert_rows
 from tests.source_files import write_sources
 
@@ -24,6 +26,39 @@ def test_refresh_then_query(spark, tmp_path, capsys):
     assert_rows(spark.read.csv(output, header=True), [("7",)])
 
 
+def test_a_warehouse_about_another_country(warehouse, tmp_path):
+    sources = [f"--{name}={path}" for name, path in asdict(write_sources(tmp_path)).items()]
+    subject = ["--area", "Canada", "--country", "Canada"]
+    assert main(["refresh", "--target", warehouse.root.path, *sources, *subject]) == 0
+    query = "SELECT item_code, average_temperature FROM crop_production NATURAL JOIN temperature"
+    assert_rows(warehouse.sql(query), [(27, 99.0)])
+
+
+def test_a_dimension_built_step_by_step(warehouse, tmp_path):
+    target = ["--target", warehouse.root.path]
+    check = ["check", *target, "stage_agri_chemical", "agri_chem_prod_index"]
+    extract = ["extract", *target, write_sources(tmp_path).series]
+    assert main([*extract, "--index-name", "No such series"]) == 1
+    assert main(extract) == 0
+    extracted = (warehouse.root / EXTRACT_FOLDER).path
+    assert main(["stage", *target, "stage_agri_chemical", extracted]) == 0
+    assert main(check) == 1
+    query = "SELECT DISTINCT year, value FROM stage_agri_chemical"
+    assert main(["insert", *target, "agri_chem_prod_index", query]) == 0
+    assert main(check) == 0
+    stored = warehouse[tables.CHEM_INDEX].read().select("production_id", "year", "value")
+    assert_rows(stored, [(0, 1961, 100.25), (1, 1962, None), (2, 1963, 103.5)])
+
+
+def test_line_breaks_in_fields_load_on_request(warehouse, tmp_path):
+    source = tmp_path / "flags.csv"
+    source.write_text('code,text\nE,"first line\nsecond line"\n')
+    command = ["stage", "stage_flag", str(source), "--target", warehouse.root.path]
+    assert main([*command, "--strict"]) == 1
+    assert main([*command, "--multiline"]) == 0
+    assert_rows(warehouse[tables.STAGE_FLAG].read(), [("E", "first line\nsecond line")])
+
+
 def test_stage_with_layout_options(tmp_path):
     source = tmp_path / "readings.txt"
     source.write_text("31/01/1961|1.5|0.5|Upper, Lower\n")

@@ -129,13 +129,14 @@ def test_a_misshapen_list_spoils_nothing_around_it(spark):
     fields = schema(a=STRING, data=ArrayType(ArrayType(STRING)))
     cases = {
         '{"data": "none", "a": "x"}': ("x", None),
-        '{"data": [[1, 2], "x", {"k": [3]}, [4]], "a": "x"}': ("x", [["1", "2"], None, None, ["4"]]),
+        '{"data": [[1, 2], "x", {"k":[3]}, [4]], "a": "x"}': ("x", [["1", "2"], None, None, ["4"]]),
     }
     assert_maps(spark, lambda line: json_record(line, fields), cases)
 
 
 def test_decades_round_down(spark):
-    assert_maps(spark, decade_of, {1999: 1990, 2000: 2000, -1: -10, None: None}, "int")
+    decades = {1999: 1990, 2000: 2000, -1: -10, -(2**31) + 1: -(2**31), None: None}
+    assert_maps(spark, decade_of, decades, "int")
 
 
 def test_median_of_odd_even_and_no_values(spark):

@@ -112,6 +112,19 @@ GATED = {
     loading.load_fact_all_areas,
 }
 
+RECKONING_WITH_YEARS = [
+    production.fill_production_gaps,
+    production.production_growth_rates,
+    production.production_growth_sources,
+    production.production_moving_average,
+    production.production_rollup,
+    production.top_crop_streaks,
+    production.top_crops_turnover,
+    climate.production_lagged_correlation,
+    climate.yield_shock_years,
+    series.series_production_screen,
+]
+
 each_job = pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
 
 
@@ -126,6 +139,11 @@ def test_on_messy_data_in_many_partitions(spark, messy_data, scattered, job):
     assert assert_matches_sql(result, SQL[job], messy_data) > 0
 
 
+@pytest.mark.parametrize("job", RECKONING_WITH_YEARS, ids=lambda job: job.__name__)
+def test_on_placeholder_years(spark, extreme_data, job):
+    assert_matches_sql(job(spark, extreme_data), SQL[job], extreme_data)
+
+
 @each_job
 def test_on_empty_tables(spark, empty_data, job):
     if job in GATED:

@@ -20,7 +20,7 @@ from tests.comparing import assert_rows, duckdb_over
 PRODUCTION = "area_code long, item_code long, year int, production double"
 
 
-@pytest.fixture(params=["medium_data", "messy_data", "empty_data"])
+@pytest.fixture(params=["medium_data", "messy_data", "extreme_data", "empty_data"])
 def data(request):
     return request.getfixturevalue(request.param)
 
@@ -84,7 +84,8 @@ def test_the_forecast_beats_repeating_the_last_figure(spark, medium_data, last_k
     rows = result.where("actual > 0").collect()
 
     def last_figure(key: tuple) -> float:
-        return max(item for item in series[key].items() if item[0] <= last_known_year and item[1] > 0)[1]
+        figures = series[key]
+        return figures[max(at for at in figures if at <= last_known_year and figures[at] > 0)]
 
     assert len(rows) >= 1000
     error = log_error((row.forecast, row.actual) for row in rows)
@@ -115,7 +116,8 @@ def test_the_forecast_shrugs_off_a_typing_error_and_extreme_sizes(spark):
 def training_yields(folder: str) -> tuple[dict, dict]:
     cells = """(
         SELECT area_code, item_code, year, max(value) FILTER (value > 0) FROM crop_records
-        WHERE element = 'Yield' AND area_code + item_code + year IS NOT NULL GROUP BY ALL)"""
+        WHERE element = 'Yield' AND area_code IS NOT NULL AND item_code IS NOT NULL
+          AND year IS NOT NULL GROUP BY ALL)"""
     series = yearly_series(folder, cells)
     training = {
         key: {year: actual for year, actual in years.items() if actual and year % 10 != 5}

@@ -119,7 +119,8 @@ def test_stored_tables_can_be_queried_and_loaded_with_sql(refreshed):
         SELECT sum(value) AS total, year FROM IDENTIFIER(:fact) JOIN item USING (item_code)
         WHERE item_name = :name AND year > 1961 GROUP BY 2"""
     parameters = {"fact": "crop_production", "name": "Wheat"}
-    totals, expected = TableSpec("totals", schema(year=INT, total=DOUBLE)), [(1962, 30.0), (1963, 15.0)]
+    totals = TableSpec("totals", schema(year=INT, total=DOUBLE))
+    expected = [(1962, 30.0), (1963, 15.0)]
     refreshed.insert_select(totals, query, parameters)
     assert_rows(refreshed.insert_select(totals, query, parameters), expected * 2)
     assert_rows(refreshed.insert_select(totals, query, parameters, truncate=True), expected)
@@ -127,8 +128,9 @@ def test_stored_tables_can_be_queried_and_loaded_with_sql(refreshed):
 
 def test_a_table_is_only_emptied_once_the_query_that_replaces_it_has_run(warehouse):
     warehouse.insert_select(tables.ITEM, "SELECT 15 AS item_code, 'wheat' AS item_name")
+    failing = "SELECT item_code / 0 AS item_code FROM item"
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        warehouse.insert_select(tables.ITEM, "SELECT item_code / 0 item_code FROM item", truncate=True)
+        warehouse.insert_select(tables.ITEM, failing, truncate=True)
     renaming = "SELECT item_code, upper(item_name) AS item_name FROM item"
     assert_rows(warehouse.insert_select(tables.ITEM, renaming, truncate=True), [(15, "WHEAT")])
 

@@ -66,12 +66,12 @@ def test_a_very_long_quoted_field_loads_whole(spark):
 
 
 def test_the_leftmost_bad_value_is_named_and_empty_fields_are_no_fault(spark):
-    lines = ["a,b,c,d", ',"",,', "1,2.5,1961-01-01,t", "x,y,1961-01-01,t", "1,2,1961-02-30,t", "x,y"]
+    lines = ["a,b,c,d", ',"",,', "1,2.5,1961-01-01,t", "x,y,1961-01-01,t"]
+    lines += ["1,2,1961-02-30,t", "x,y"]
     result = parsed(spark, lines, schema(a=INT, b=DOUBLE, c=DATE, d=STRING), Layout())
-    assert_rows(
-        result.select("line_no", "reason", "column_name"),
-        [(2, None, None), (3, None, None), (4, "value", "a"), (5, "value", "c"), (6, "layout", None)],
-    )
+    faults = [(4, "value", "a"), (5, "value", "c"), (6, "layout", None)]
+    verdicts = result.select("line_no", "reason", "column_name")
+    assert_rows(verdicts, [(2, None, None), (3, None, None), *faults])
     assert_rows(
         result.where("reason IS NULL").select("a", "b", "c", "d"),
         [(None, None, None, ""), (1, 2.5, date(1961, 1, 1), "t")],
@@ -81,7 +81,7 @@ def test_the_leftmost_bad_value_is_named_and_empty_fields_are_no_fault(spark):
 @pytest.mark.parametrize("delimiter", [",", "-", "."])
 @pytest.mark.parametrize("kind", [INT, BIGINT, DOUBLE, DATE, TIMESTAMP], ids=str)
 def test_the_search_for_malformed_lines_finds_just_what_parsing_rejects(spark, delimiter, kind):
-    numbers = ["", "-", "-1", "1.5", "1.", "1e999", str(2**31 - 1), str(2**31), str(2**63), "9" * 400]
+    numbers = ["", "-", "-1", "1.5", "1.", "1e999", "9" * 400, *map(str, (2**31 - 1, 2**31, 2**63))]
     days = [f"1963-{month:02}-{day:02}" for month in range(14) for day in range(33)]
     values = [*numbers, *days, "0000-01-01", "1964-02-29", "1964-02-29 12:00:00"]
     fields = [field for value in values for field in (value, f'"{value}"', f'"{value}')]

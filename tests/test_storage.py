@@ -82,7 +82,8 @@ def test_rows_are_stored_in_order_and_a_hot_year_is_split(spark, scattered, ware
 
 def test_an_upsert_replaces_or_adds_keys_and_leaves_other_partitions_alone(spark, warehouse):
     table = warehouse[BY_YEAR]
-    table.replace(frame(spark, [(1, "a", 1), (2, "a", 1), (2, "a", 9), (2, "b", 1)], BY_YEAR.schema))
+    rows = [(1, "a", 1), (2, "a", 1), (2, "a", 9), (2, "b", 1)]
+    table.replace(frame(spark, rows, BY_YEAR.schema))
     untouched = data_files(table)[0]
     touched = table.upsert(frame(spark, [(2, "a", 2), (3, "a", 2)], BY_YEAR.schema), KEY)
     assert touched == [2, 3]

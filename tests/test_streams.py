@@ -48,14 +48,15 @@ def test_a_stream_is_right_after_every_delivery_though_batches_are_replayed(spar
 
 def test_a_running_stream_takes_new_files_even_old_ones_and_keeps_rejects(spark, tmp_path):
     # The third line is cut off on purpose.
-    lines = numbered({"a.csv": ["header", CROP_LINE, CROP_LINE[:9]], "b.csv": ["header", CROP_LINE]})
+    lines = numbered({"a.csv": ["head", CROP_LINE, CROP_LINE[:9]], "b.csv": ["head", CROP_LINE]})
     data, warehouse = tmp_path / "data", Warehouse(spark, str(tmp_path / "warehouse"))
     deliver(data, "crop_lines", lines[:3])
     deliver(tmp_path / "archive", "crop_lines", lines[3:])
     [old_file] = (tmp_path / "archive" / "crop_lines.parquet").iterdir()
     os.utime(old_file, (1e9, 1e9))
 
-    query = stage_crop_lines(warehouse, Dataset(spark, data).stream("crop_lines"), "50 milliseconds")
+    arriving = Dataset(spark, data).stream("crop_lines")
+    query = stage_crop_lines(warehouse, arriving, "50 milliseconds")
     try:
         query.processAllAvailable()
         old_file.rename(data / "crop_lines.parquet" / old_file.name)
@@ -68,7 +69,7 @@ def test_a_running_stream_takes_new_files_even_old_ones_and_keeps_rejects(spark,
     assert_rows(table.rejects(), [(3, "a.csv", 3, CROP_LINE[:9].encode(), "layout", None)])
 
 
-def test_incomplete_facts_are_set_aside_once_and_settings_are_left_alone(spark, warehouse, tmp_path):
+def test_incomplete_facts_are_set_aside_once_and_settings_stay(spark, warehouse, tmp_path):
     issues = [{"year": 2000, "value": 1.0}, {"year": 2000, "value": 2.0}]
     crops = [crop(), crop(flag_code=None), crop(flag_code=None)]
     data = write_dataset(tmp_path / "data", crop_records=crops, chem_index_points=issues)
