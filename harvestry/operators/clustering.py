@@ -1,7 +1,13 @@
-"""k-means clustering that uses all its clusters and whose centres are its members' means."""
+"""k-means clustering that uses all its clusters and whose centres are its members' means.
+
+A single run of k-means often ends far from the best grouping, and every further run costs many
+passes over the data. So Spark first sums the points up in a fixed number of small clusters, many
+runs are tried on that summary, and only the best one is finished on all points.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -15,6 +21,11 @@ Centres = list[list[float]]
 _SETTLED_SHARE = 0.005
 _MAX_PASSES = 200
 
+_SUMMARY_POINTS_PER_CLUSTER = 30
+_SUMMARY_PASSES = 2
+_TRIAL_RUNS = 60
+_TRIAL_PASSES = 12
+
 
 def with_clusters(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Add ``cluster_id``, from 0, and the Euclidean ``distance`` to the cluster's mean.
@@ -28,8 +39,9 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int, seed: int =
     if not points.agg(F.min(point) != F.max(point)).first()[0]:
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     vectors = points.select(array_to_vector(point).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
-    start = [centre.tolist() for centre in model.clusterCenters()]
+    summary_size = k * _SUMMARY_POINTS_PER_CLUSTER
+    small = KMeans(k=summary_size, seed=seed, maxIter=_SUMMARY_PASSES).fit(vectors)
+    start = _best_start(small.clusterCenters(), small.summary.clusterSizes, k, seed)
     centres, means = settle(points, features, start, k)
     squared_distance = F.get(_squared_distances(features, means), "cluster_id")
     assigned = points.withColumn("cluster_id", _nearest(features, centres))
@@ -41,8 +53,8 @@ def settle(
 ) -> tuple[Centres, Centres]:
     """Improve centres until they are final; return them and the means of their members.
 
-    Spark's k-means stops when its centres barely move, and may leave a cluster empty. This goes on
-    until hardly any row would change its cluster, and fills an empty cluster by splitting another.
+    This goes on until hardly any row would change its cluster. An empty or missing cluster is
+    filled by splitting another.
     """
     for _ in range(_MAX_PASSES):
         clusters = _describe_clusters(points, features, centres)
@@ -61,6 +73,35 @@ def settle(
     raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
+def _best_start(means: list[np.ndarray], sizes: list[int], k: int, seed: int) -> Centres:
+    """The centres of the best of many trial runs on the means of small clusters."""
+    points, weights = map(np.array, zip(*((at, size) for at, size in zip(means, sizes) if size)))
+    if len(points) <= k:
+        return points.tolist()
+    chance = np.random.default_rng(seed)
+    trials = (_trial_run(points, weights, k, chance) for _ in range(_TRIAL_RUNS))
+    return min(trials)[1]
+
+
+def _trial_run(
+    points: np.ndarray, weights: np.ndarray, k: int, chance: np.random.Generator
+) -> tuple[float, Centres]:
+    """Weighted k-means from a k-means++ start: its sum of squared distances and its centres."""
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    centres, odds = points[:0], weights
+    for _ in range(k):
+        centres = np.vstack([centres, chance.choice(points, p=odds / odds.sum())])
+        odds = weights * squared_distances(centres).min(axis=1)
+    for _ in range(_TRIAL_PASSES):
+        nearest = squared_distances(centres).argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+    return weights @ squared_distances(centres).min(axis=1), centres.tolist()
+
+
 def _describe_clusters(points: DataFrame, features: Sequence[str], centres: Centres) -> list[Row]:
     clusters = points.groupBy(_nearest(features, centres).alias("cluster_id")).agg(
         F.count("*").alias("size"),
