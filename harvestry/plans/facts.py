@@ -82,9 +82,9 @@ def wide_facts(
     return wide
 
 
-def in_years(facts: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """The facts of a range of years, both ends included."""
-    return facts.where(F.col("year").between(first_year, last_year))
+def in_years(rows: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """The rows of a range of years, both ends included."""
+    return rows.where(F.col("year").between(first_year, last_year))
 
 
 def _index_details() -> list[Column]:

@@ -71,21 +71,20 @@ def _series_states(production: DataFrame, origins: list[int], horizon: int) -> D
         )
     )
     time, steady = F.when(is_known, year.cast("double") - F.col("last_year")), F.col("steady")
-
-    def weight(half_life: float) -> Column:
-        return F.pow(2.0, time / half_life)
-
-    level_year = F.max("last_year") + weighted_mean(time, weight(_LEVEL_HALF_LIFE))
-    outcomes = F.collect_list(F.when(year > origin, F.struct(year, figure)))
-    return years.groupBy(*SERIES, "origin").agg(
+    half_lives = {"level": _LEVEL_HALF_LIFE, **_TREND_HALF_LIVES}
+    weighted = years.withColumns(
+        {f"{name}_weight": F.pow(2.0, time / half_life) for name, half_life in half_lives.items()}
+    )
+    outcomes = (F.max(F.when(year == origin + ahead, figure)) for ahead in range(1, horizon + 1))
+    return weighted.groupBy(*SERIES, "origin").agg(
         F.count(steady).alias("num_years"),
-        weighted_mean(steady, weight(_LEVEL_HALF_LIFE)).alias("level"),
-        level_year.alias("level_year"),
+        weighted_mean(steady, F.col("level_weight")).alias("level"),
+        (F.max("last_year") + weighted_mean(time, F.col("level_weight"))).alias("level_year"),
         *(
-            weighted_slope(steady, time, weight(half_life), _TREND_RIDGE).alias(trend)
-            for trend, half_life in _TREND_HALF_LIVES.items()
+            weighted_slope(steady, time, F.col(f"{trend}_weight"), _TREND_RIDGE).alias(trend)
+            for trend in _TREND_HALF_LIVES
         ),
-        F.map_from_entries(outcomes).alias("outcomes"),
+        F.array(*outcomes).alias("outcomes"),
     )
 
 
@@ -95,7 +94,7 @@ def _outlook(states: DataFrame, horizon: int) -> DataFrame:
     span = F.least(F.col("year") - F.col("level_year"), F.lit(_LONGEST_EXTRAPOLATION))
     growth = {trend: F.col(trend) * span for trend in _TREND_HALF_LIVES}
     years = states.withColumn("year", F.explode(F.sequence(origin + 1, origin + horizon)))
-    return years.withColumns({**growth, "actual": F.try_element_at("outcomes", "year")})
+    return years.withColumns({**growth, "actual": F.element_at("outcomes", F.col("year") - origin)})
 
 
 def _learn_blend(rehearsal: DataFrame) -> dict[str, float]:

@@ -9,6 +9,7 @@ from harvestry.domain import FIGURE_KEY, REVISION_ORDER
 from harvestry.functions.columns import all_present
 from harvestry.operators.latest import latest_per_key
 from harvestry.operators.versions import versions
+from harvestry.plans.facts import in_years
 from harvestry.plans.figures import largest_figures
 
 _FIGURE = ("value", "flag_code")
@@ -44,9 +45,12 @@ def as_of(crops: DataFrame, revisions: DataFrame, moment: str) -> DataFrame:
 def impact(crops: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per area and measure, how many figures the revisions add, withdraw, change or leave."""
     old, new = F.col("old"), F.col("value")
+    # Revisions concern recent years, so most reports can be left out before they are shuffled.
+    revised_years = revisions.agg(F.min("year"), F.max("year")).first()
+    reported = largest_figures(in_years(crops, *revised_years))
     return (
         winning_revisions(revisions)
-        .join(largest_figures(crops).withColumnRenamed("value", "old"), list(FIGURE_KEY), "left")
+        .join(reported.withColumnRenamed("value", "old"), list(FIGURE_KEY), "left")
         .groupBy("area_code", "element_code")
         .agg(
             F.count_if(old.isNull() & new.isNotNull()).alias("num_added"),

@@ -54,18 +54,40 @@ def category_rollup(records: DataFrame) -> DataFrame:
         category.alias("ancestor"), category.alias("descendant"), F.lit(0).alias("distance")
     ).distinct()
     reached = descendants(edges.join(known_parents, "parent", "left_semi")).unionByName(itself)
-    shape = reached.groupBy("ancestor").agg(
-        (F.count("*") - 1).alias("num_subcategories"), F.max("distance").alias("levels_below")
+    own_counts, shared = _own_and_shared_series(records)
+    shape = (
+        reached.join(own_counts, "descendant", "left")
+        .groupBy("ancestor")
+        .agg(
+            (F.count("*") - 1).alias("num_subcategories"),
+            F.sum("num_own").alias("num_own"),
+            F.max("distance").alias("levels_below"),
+        )
     )
-    listed = records.select(category.alias("descendant"), F.explode("childseries").alias("series"))
-    series = (
-        reached.join(listed.distinct(), "descendant")
+    shared_counts = (
+        reached.join(shared, "descendant")
         .groupBy("ancestor")
-        .agg(F.count_distinct("series").alias("num_series"))
+        .agg(F.count_distinct("series").alias("num_shared"))
     )
-    return shape.join(series, "ancestor", "left").select(
+    return shape.join(shared_counts, "ancestor", "left").select(
         F.col("ancestor").alias("category_id"),
         "num_subcategories",
-        F.zeroifnull("num_series").alias("num_series"),
+        (F.zeroifnull("num_own") + F.zeroifnull("num_shared")).alias("num_series"),
         "levels_below",
     )
+
+
+def _own_and_shared_series(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per category, the number of series that it alone lists; and the listings of all other series.
+
+    A series with a single category can't be counted twice, so it needn't travel to each ancestor.
+    """
+    listings = records.select(
+        F.col("category_id").alias("descendant"), F.explode("childseries").alias("series")
+    ).where(all_present("series"))
+    homes = listings.groupBy("series").agg(
+        F.min("descendant").alias("descendant"), F.max("descendant").alias("last_home")
+    )
+    has_one_home = F.col("descendant") == F.col("last_home")
+    own_counts = homes.where(has_one_home).groupBy("descendant").agg(F.count("*").alias("num_own"))
+    return own_counts, listings.join(homes.where(~has_one_home), "series", "left_semi").distinct()
