@@ -22,6 +22,8 @@ class TableSpec:
         order_by: The order of the stored rows, which lets range searches skip files. It needs
             enough columns to split a frequent value of the first one between tasks.
         partition_by: An integer column whose values get a folder each, to be rewritten one by one.
+        sparse: The table keeps few rows of a large input. They are gathered before the write, so
+            that not every input task leaves a tiny file.
         reject_schema: Extra columns that describe input which could not be loaded. A table that
             declares them keeps such input beside its rows.
     """
@@ -34,6 +36,7 @@ class TableSpec:
     references: Mapping[str, TableSpec] = field(default_factory=dict)
     order_by: tuple[str, ...] = ()
     partition_by: str | None = None
+    sparse: bool = False
     reject_schema: StructType | None = None
 
     def __post_init__(self):

@@ -146,7 +146,9 @@ class Table:
         if partition:
             # Rebalancing gathers a small partition into one file and splits a large one.
             return rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
-        return rows.orderBy(*order) if order else rows
+        if order:
+            return rows.orderBy(*order)
+        return rows.hint("rebalance") if self.spec.sparse else rows
 
     def _folder_columns(self) -> list[str]:
         return [self.spec.partition_by] if self.spec.partition_by else []

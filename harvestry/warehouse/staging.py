@@ -105,7 +105,8 @@ def extract_index(
 
     Broken lines and the series' bad pairs are set aside. With ``strict``, they fail the extract.
     """
-    points = checkpointed(bulk_file.named_series_points(json_lines(warehouse.spark, source), name))
+    points = bulk_file.named_series_points(json_lines(warehouse.spark, source), name)
+    points = checkpointed(points.hint("rebalance"))
     if strict:
         require_no_rejects(points, ["line_id", "pair_no", "reason"])
     is_usable = F.col("reason").isNull()

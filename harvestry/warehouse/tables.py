@@ -1,6 +1,7 @@
 """Every table that the library stores."""
 
 from dataclasses import replace
+from functools import partial
 
 from harvestry import schemas
 from harvestry.domain import FIGURE_KEY, REQUIRED_FACT_COLUMNS
@@ -93,14 +94,16 @@ REFRESHED = (*STAGING, *DIMENSIONS, CROP_PRODUCTION)
 
 # Input that was set aside.
 
-LOAD_ERRORS = TableSpec("load_errors", schema(schema(source_table=STRING), _REJECTED_LINE))
-EXTRACT_REJECTS = TableSpec("chem_index_extract_rejects", _REJECTED_POINT)
-FACT_REJECTS = TableSpec("crop_production_rejects", schema(_FACT, area=STRING, reason=STRING))
+_set_aside = partial(TableSpec, sparse=True)
+
+LOAD_ERRORS = _set_aside("load_errors", schema(schema(source_table=STRING), _REJECTED_LINE))
+EXTRACT_REJECTS = _set_aside("chem_index_extract_rejects", _REJECTED_POINT)
+FACT_REJECTS = _set_aside("crop_production_rejects", schema(_FACT, area=STRING, reason=STRING))
 WORLD_FACT_REJECTS = replace(FACT_REJECTS, name="world_crop_production_rejects")
-STARTING_FIGURE_REJECTS = TableSpec(
+STARTING_FIGURE_REJECTS = _set_aside(
     "crop_figures_rejects", schema(_FIGURE_KEY, _FIGURE, reason=STRING)
 )
-REVISION_REJECTS = TableSpec("revision_rejects", schema(schemas.CROP_REVISION, reason=STRING))
+REVISION_REJECTS = _set_aside("revision_rejects", schema(schemas.CROP_REVISION, reason=STRING))
 
 # Other forms of the fact and its dimensions.
 

@@ -80,6 +80,12 @@ def test_rows_are_stored_in_order_and_a_hot_year_is_split(spark, scattered, ware
     assert max(map(len, files)) < 200
 
 
+def test_the_few_rows_of_a_sparse_table_share_a_file(spark, warehouse):
+    table = warehouse[replace(PLAIN, sparse=True)]
+    assert table.replace(spark.range(40, numPartitions=40).toDF("year")).count() == 40
+    assert len(data_files(table)) == 1
+
+
 def test_an_upsert_replaces_or_adds_keys_and_leaves_other_partitions_alone(spark, warehouse):
     table = warehouse[BY_YEAR]
     rows = [(1, "a", 1), (2, "a", 1), (2, "a", 9), (2, "b", 1)]
