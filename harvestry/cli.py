@@ -100,7 +100,9 @@ def _stage(options: argparse.Namespace) -> None:
 
 def _insert(options: argparse.Namespace) -> None:
     warehouse, spec = Warehouse(build_session(), options.target), tables.BY_NAME[options.table]
-    warehouse.insert_select(spec, options.query, truncate=options.truncate)
+    warehouse.insert_select(
+        spec, options.query, truncate=options.truncate, by_position=options.by_position
+    )
 
 
 def _check(options: argparse.Namespace) -> None:
@@ -154,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     insert = warehouse_command("insert", _insert, "load the result of a query into a table")
     insert.add_argument("table", choices=tables.BY_NAME, metavar="TABLE")
     insert.add_argument("query")
+    insert.add_argument("--by-position", action="store_true", help="ignore the columns' names")
     insert.add_argument("--truncate", action="store_true", help=_TRUNCATE_HELP)
 
     check = warehouse_command("check", _check, "count the rows of tables and fail on an empty one")

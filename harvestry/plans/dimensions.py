@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from harvestry.domain import FIRST_TEMPERATURE_YEAR, HOME_COUNTRY, MONTHS
 from harvestry.functions.columns import all_present
 
-# The standard reference period for temperature anomalies.
+# The customary base period for temperature anomalies.
 BASELINE_YEARS = (1961, 1990)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,3 +43,8 @@ class TableSpec:
         partition = self.partition_by
         if partition and not isinstance(self.schema[partition].dataType, IntegralType):
             raise TypeError(f"{self.name} can't be partitioned by {partition}, which is no integer")
+
+    @property
+    def supplied_fields(self) -> list[StructField]:
+        """The columns that a load can supply: all but the identity."""
+        return [column for column in self.schema if column.name != self.identity]

@@ -133,8 +133,7 @@ class Table:
             self._pending.write_text("")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        supplied = (field for field in self.spec.schema if field.name != self.spec.identity)
-        return conform(rows, supplied, self.spec.required)
+        return conform(rows, self.spec.supplied_fields, self.spec.required)
 
     def _read(self, folder: Location, partitions: Sequence[Location] = ()) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", folder.path)

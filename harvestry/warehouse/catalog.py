@@ -51,12 +51,18 @@ class Warehouse:
         parameters: Mapping[str, object] | None = None,
         *,
         truncate: bool = False,
+        by_position: bool = False,
     ) -> DataFrame:
         """Load the result of a query into a table, matching columns by name.
 
-        The table is only emptied once the query has run, so the query may read the table itself.
+        With ``by_position`` they fill the declared columns from the left instead, as in SQL, and
+        the id column is skipped. The table is only emptied once the query has run, so the query
+        may read the table itself.
         """
         result = self.sql(query, parameters)
+        if by_position:
+            names = [field.name for field in spec.supplied_fields]
+            result = result.toDF(*names[: len(result.columns)])
         if truncate:
             return self[spec].replace(materialized(result, spec.name))
         return self[spec].load(result)

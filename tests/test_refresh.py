@@ -126,6 +126,13 @@ def test_stored_tables_can_be_queried_and_loaded_with_sql(refreshed):
     assert_rows(refreshed.insert_select(totals, query, parameters, truncate=True), expected)
 
 
+def test_unnamed_results_fill_the_columns_after_the_id_from_the_left(warehouse):
+    stored = warehouse.insert_select(tables.TEMPERATURE, "SELECT 1999 + 1, 9 / 2", by_position=True)
+    assert_rows(stored, [(0, 2000, 4.5, None)])
+    with pytest.raises(Exception, match="number of columns"):
+        warehouse.insert_select(tables.TEMPERATURE, "SELECT 1, 2, 3, 4", by_position=True)
+
+
 def test_a_table_is_only_emptied_once_the_query_that_replaces_it_has_run(warehouse):
     warehouse.insert_select(tables.ITEM, "SELECT 15 AS item_code, 'wheat' AS item_name")
     failing = "SELECT item_code / 0 AS item_code FROM item"

@@ -1,4 +1,7 @@
-"""The jobs that see through faults in the sources, on cases small enough to work out by hand."""
+"""The jobs that see through faults in the sources, on cases small enough to work out by hand.
+
+All names and mistyped figures are made up for the tests.
+"""
 
 from datetime import date
 
