@@ -72,10 +72,10 @@ def append_fact_load(spark: SparkSession, data_dir: str, target: str | None = No
 
     def first_load() -> None:
         _load_yearly_dimensions(data, warehouse)
-        loading.append_facts(warehouse, data.read("crop_records"))
+        loading.load_delivery(warehouse, data.read("crop_records"), truncate=True)
 
     warehouse.start_once(tables.CROP_PRODUCTION_BY_LOAD, first_load)
-    stored = loading.append_facts(warehouse, data.read("crop_revisions"))
+    stored = loading.load_delivery(warehouse, data.read("crop_revisions"))
     return stored.select("crop_production_id", "load_no", *FACT_COLUMNS)
 
 

@@ -34,7 +34,8 @@ def index_rows(points: DataFrame) -> DataFrame:
 def one_name_per_code(dimension: DataFrame) -> DataFrame:
     """Reduce (code, name) rows to each code's smallest name, so that a join can't multiply rows."""
     code, name = dimension.columns
-    return dimension.groupBy(code).agg(F.min(name).alias(name))
+    # Under a plain minimum, Spark would drop the dimension's DISTINCT and sort every source row.
+    return dimension.groupBy(code).agg(F.min_by(name, name).alias(name))
 
 
 def current_items(crops: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from harvestry.domain import FACT_COLUMNS, HOME_AREA, HOME_COUNTRY, REQUIRED_FACT_COLUMNS
 from harvestry.functions.columns import all_present
+from harvestry.operators.lookup import join_lookup
 from harvestry.plans import dimensions
 
 
@@ -78,7 +79,7 @@ def wide_facts(
     wide = join_yearly(distinct_facts(crops).join(index, "year", "left"), temperature)
     named = (dimensions.flags(definitions), dimensions.elements(crops), dimensions.items(crops))
     for names in map(dimensions.one_name_per_code, named):
-        wide = wide.join(names, names.columns[0], "left")
+        wide = join_lookup(wide, names, names.columns[:1], "left")
     return wide
 
 

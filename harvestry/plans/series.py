@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from harvestry.functions.columns import all_present
 from harvestry.operators.latest import latest_per_key
+from harvestry.operators.lookup import join_lookup
 from harvestry.operators.reachability import descendants
 from harvestry.plans.facts import join_yearly
 from harvestry.plans.figures import national_production
@@ -49,11 +50,10 @@ def category_rollup(records: DataFrame) -> DataFrame:
     records = checkpointed(records)
     category = F.col("category_id")
     edges = records.select(F.col("parent_category_id").alias("parent"), category.alias("child"))
-    known_parents = records.select(category.alias("parent")).distinct()
     itself = records.select(
         category.alias("ancestor"), category.alias("descendant"), F.lit(0).alias("distance")
     ).distinct()
-    reached = descendants(edges.join(known_parents, "parent", "left_semi")).unionByName(itself)
+    reached = descendants(edges).unionByName(itself)
     own_counts, shared = _own_and_shared_series(records)
     shape = (
         reached.join(own_counts, "descendant", "left")
@@ -62,7 +62,9 @@ def category_rollup(records: DataFrame) -> DataFrame:
             (F.count("*") - 1).alias("num_subcategories"),
             F.sum("num_own").alias("num_own"),
             F.max("distance").alias("levels_below"),
+            (F.min("distance") == 0).alias("has_record"),
         )
+        .where("has_record")
     )
     shared_counts = (
         reached.join(shared, "descendant")
@@ -90,4 +92,5 @@ def _own_and_shared_series(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     has_one_home = F.col("descendant") == F.col("last_home")
     own_counts = homes.where(has_one_home).groupBy("descendant").agg(F.count("*").alias("num_own"))
-    return own_counts, listings.join(homes.where(~has_one_home), "series", "left_semi").distinct()
+    shared = homes.where(~has_one_home).select("series")
+    return own_counts, join_lookup(listings, shared, ["series"], "left_semi").distinct()

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestry.functions.columns import decade_of
+from harvestry.functions.columns import decade_of, evaluated_once
 from harvestry.functions.statistics import median_of_sorted
 from harvestry.operators.fixed_effects import two_way_fixed_effects
+from harvestry.operators.lookup import join_lookup
 from harvestry.plans import dimensions
 from harvestry.plans.facts import country_of
 from harvestry.plans.figures import SERIES, area_yields, through_years
@@ -48,7 +49,7 @@ def shock_years(
     return (
         area_yields(crops)
         .withColumn("earlier", F.sort_array(F.collect_list(actual).over(years_before)))
-        .withColumn("usual_yield", median_of_sorted(earlier))
+        .withColumn("usual_yield", evaluated_once(median_of_sorted(earlier)))
         .where((F.size(earlier) >= min_years) & (actual < below * usual) & (usual > 0))
         .select(*SERIES, "year", actual, usual, (1 - actual / usual).alias("shortfall"))
     )
@@ -101,7 +102,7 @@ def temperature_effect(crops: DataFrame, readings: DataFrame) -> DataFrame:
 def _with_own_country(crops: DataFrame, country_years: DataFrame) -> DataFrame:
     """The yields that have a row for their country and year, with that row's columns."""
     located = area_yields(crops, "area").withColumn("country", country_of(F.col("area")))
-    return located.join(country_years, ["country", "year"]).drop("country")
+    return join_lookup(located, country_years, ["country", "year"], "inner").drop("country")
 
 
 def _mean_rank(figure: str) -> Column:

@@ -62,11 +62,17 @@ def load_fact(warehouse: Warehouse, crops: DataFrame, area: str = HOME_AREA) ->
     return warehouse[tables.CROP_PRODUCTION].read()
 
 
-def append_facts(warehouse: Warehouse, delivery: DataFrame, area: str = HOME_AREA) -> DataFrame:
-    """Add a delivery's facts as the next load. Stored facts are neither compared nor changed."""
+def load_delivery(
+    warehouse: Warehouse, delivery: DataFrame, area: str = HOME_AREA, *, truncate: bool = False
+) -> DataFrame:
+    """Append a delivery's facts as the next load, or with ``truncate`` make them the first.
+
+    Appending neither compares nor changes stored facts.
+    """
     table = warehouse[tables.CROP_PRODUCTION_BY_LOAD]
-    load_no = F.lit(table.next_number("load_no", first=1))
-    return table.load(_linked_facts(warehouse, delivery, area).withColumn("load_no", load_no))
+    load_no = 1 if truncate else table.next_number("load_no", first=1)
+    linked = _linked_facts(warehouse, delivery, area).withColumn("load_no", F.lit(load_no))
+    return table.load(linked, truncate=truncate)
 
 
 def load_world_fact(warehouse: Warehouse, crops: DataFrame, readings: DataFrame) -> DataFrame:

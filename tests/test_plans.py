@@ -1,13 +1,16 @@
 """The physical plans stay fit for large inputs."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
 from harvestry import Dataset
+from harvestry.domain import HOME_COUNTRY
 from harvestry.jobs import climate, loading, models, production, quality, revisions, series
-from harvestry.plans import dimensions, facts, figures
+from harvestry.plans import dimensions, facts, figures, yields
+from tests.building import crop, write_dataset
 
 # Jobs that do their main work in the DataFrame that they return.
 ANALYSES = [
@@ -114,3 +117,33 @@ def test_a_range_of_years_reaches_the_scan_of_the_stored_facts(data, plan_of):
 def test_ranks_need_no_stitching_while_every_group_fits_a_task(data, plan_of):
     plan = plan_of(production.world_production_share(data.spark, data.folder))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.fixture
+def skewed(spark, scattered, configure, tmp_path):
+    """Many crops in one area and year, many years of one crop, and a low bar for skew."""
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    crops = [row for at in range(3000) for row in (crop(at, 2000, at, "Yield"), crop(1, at, at))]
+    readings = [(date(2000, 1, 1), 9.0, 0.5, HOME_COUNTRY)]
+    folder = write_dataset(tmp_path, crop_records=crops, temperature_readings=readings)
+    return Dataset(spark, folder)
+
+
+def test_a_large_area_is_split_when_temperatures_are_too_many_to_broadcast(skewed, plan_of):
+    crops, readings = skewed.read("crop_records"), skewed.read("temperature_readings")
+    effects = yields.temperature_effect(crops, readings)
+    effects.collect()
+    assert re.search(r"SortMergeJoin\(skew=true\) \[country", plan_of(effects))
+
+
+def test_a_large_crop_is_split_when_names_are_too_many_to_broadcast(skewed, plan_of):
+    inputs = ("crop_records", "flag_definitions", "chem_index_points", "temperature_readings")
+    wide = facts.wide_facts(*map(skewed.read, inputs))
+    wide.collect()
+    assert re.search(r"SortMergeJoin\(skew=true\) \[item_code", plan_of(wide))
