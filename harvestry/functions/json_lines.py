@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from harvestry.schemas import BOOLEAN, STRING, schema
+from harvestry.schemas import BIGINT, STRING, as_text, schema
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -19,9 +19,8 @@ def json_record(line: Column, fields: T.StructType) -> Column:
     Fields are text or (nested) lists of text. A list, or an entry of one, that has another shape
     reads as null and spoils nothing around it. Only such lines and broken ones are parsed twice.
     """
-    as_text = schema(**dict.fromkeys(fields.names, STRING))
     piecewise = F.transform(
-        _single_object(line, as_text),
+        _single_object(line, as_text(fields.names)),
         lambda record: F.struct(
             *(_from_text(record[field.name], field.dataType).alias(field.name) for field in fields)
         ),
@@ -33,15 +32,18 @@ def _single_object(line: Column, fields: T.StructType) -> Column:
     """A list holding the line's object, or null unless the line is one object that fits.
 
     ``from_json`` stops after the first value and overlooks whatever follows. Inside a wrapper, any
-    such rest breaks the syntax or hides the wrapper's last field.
+    such rest breaks the syntax or hides the wrapper's last field. That field holds the line's hash,
+    so the line can't imitate it.
     """
-    wrapped = F.concat(F.lit('{"objects":['), line, F.lit('],"closed":true}'))
-    wrapper = schema(objects=T.ArrayType(fields), closed=BOOLEAN, unread=STRING)
+    seal = F.xxhash64(line)
+    ending = F.concat(F.lit('],"seal":'), seal.cast(STRING), F.lit("}"))
+    wrapped = F.concat(F.lit('{"objects":['), line, ending)
+    wrapper = schema(objects=T.ArrayType(fields), seal=BIGINT, unread=STRING)
 
     def unwrap(parsed: Column) -> Column:
         objects = parsed["objects"]
         is_single = (F.size(objects) == 1) & F.get(objects, 0).isNotNull()
-        return F.when(parsed["closed"] & parsed["unread"].isNull() & is_single, objects)
+        return F.when((parsed["seal"] == seal) & parsed["unread"].isNull() & is_single, objects)
 
     return F.get(F.transform(F.array(F.from_json(wrapped, wrapper, _STANDARD_JSON)), unwrap), 0)
 

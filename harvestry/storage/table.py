@@ -82,7 +82,9 @@ class Table:
         """Make the rows the table's whole content, and return the table."""
         return self.load(rows, truncate=True)
 
-    def upsert(self, updates: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()) -> list:
+    def upsert(
+        self, updates: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()
+    ) -> list[int]:
         """Merge updates, one per non-null key, into a partitioned table.
 
         An update replaces all stored rows of its key, or adds the key. With ``newest_by``, a stored

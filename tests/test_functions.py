@@ -121,6 +121,7 @@ def test_only_one_whole_json_object_is_a_record(spark):
     # Deliberately broken lines, made up for the test.
     others = ["", "null", "5", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{}']
     others += ['{"a":1}]}', "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":1,"b":[1,,2]}']
+    others += ['{"a":1}],"seal":0}']
     cases = {**records, **dict.fromkeys(others)}
     assert_maps(spark, lambda line: json_record(line, fields), cases)
 
