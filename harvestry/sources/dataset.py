@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestry import schemas
+from harvestry.sources.lines import read_line_table
 
 INPUT_SCHEMAS = {
     "crop_records": schemas.CROP_RECORD,
@@ -33,7 +34,10 @@ class Dataset:
 
     def read(self, table: str) -> DataFrame:
         """A whole table."""
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
+        columns = INPUT_SCHEMAS[table]
+        if "raw_line" in columns.names:
+            return read_line_table(self.spark, self.path(table), columns)
+        return self.spark.read.schema(columns).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """A table as a stream: the files that are there now, then each file that is added."""

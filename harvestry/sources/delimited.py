@@ -102,8 +102,9 @@ def malformed_lines(
     """
     sure_fields = [_sure_field(field, layout) for field in columns]
     is_sure = _has_fields(decode_line(F.col("raw_line")), sure_fields, layout.delimiter)
-    doubtful = parse_lines(lines.where(~is_sure), columns, layout)
-    return doubtful.where(F.col("reason").isNotNull()).drop(*columns.names)
+    doubtful = lines.withColumn("_is_sure", evaluated_once(is_sure)).where(~F.col("_is_sure"))
+    parsed = parse_lines(doubtful, columns, layout)
+    return parsed.where(F.col("reason").isNotNull()).drop(*columns.names)
 
 
 def _has_fields(text: Column, fields: Sequence[str], delimiter: str) -> Column:

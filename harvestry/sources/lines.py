@@ -2,20 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from harvestry import schemas
+from harvestry.storage.location import Location
 from harvestry.storage.scratch import materialized
 
 # A DataFrame of lines, a ``.parquet`` table of lines, or a path or glob of text files.
 LineSource = DataFrame | str
 
+# Tables with this many bytes for each core are worth spreading. Larger ones fill the cores anyway.
+_SPREAD_BYTES_PER_CORE = range(2**16, 2**24)
+
+# Neighbouring lines are alike, so they travel together and still compress well when stored.
+_LINES_PER_RUN = 64
+
 
 def delimited_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     """The lines of delimited files: ``line_id``, ``file_name``, ``line_no`` and ``raw_line``."""
     if isinstance(source, DataFrame):
         return source
     if _is_line_table(source):
-        return spark.read.schema(schemas.DELIMITED_LINE).parquet(source)
+        return read_line_table(spark, source, schemas.DELIMITED_LINE)
     return number_lines(spark, source)
 
 
@@ -24,12 +32,25 @@ def json_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     if _is_line_table(source):
-        return spark.read.schema(schemas.JSON_LINE).parquet(source)
+        return read_line_table(spark, source, schemas.JSON_LINE)
     return spark.read.text(source).select(
         F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("raw_line")
     )
 
 
+def read_line_table(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """Read a Parquet table of lines, ready to be parsed on all cores.
+
+    A middling table may have only a few row groups. Parsing a line costs far more than moving it,
+    so the lines of such a table are spread out first.
+    """
+    lines = spark.read.schema(columns).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if Location(spark, path).size() // cores not in _SPREAD_BYTES_PER_CORE:
+        return lines
+    return lines.repartition(cores, F.floor(F.col("line_id") / _LINES_PER_RUN))
+
+
 def number_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files with their bytes untouched, and number each file's lines from 1.
 

@@ -30,6 +30,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The number of bytes in a file or below a folder; 0 if there is neither."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
     def make_folder(self) -> None:
         """Create the folder and its parents if they are missing."""
         file_system, path = self._resolve()
