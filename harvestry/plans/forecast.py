@@ -6,12 +6,12 @@ deserves is learned from all series together, by forecasting the last known year
 before them.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestry.functions.columns import clamp
 from harvestry.functions.statistics import from_log, weighted_mean, weighted_slope, without_spikes
-from harvestry.operators.regression import least_squares
 from harvestry.plans.figures import SERIES, through_years
 from harvestry.storage.scratch import checkpointed
 
@@ -26,10 +26,11 @@ _SPIKE_LIMIT = 0.2
 # Changes beyond this, on the log scale, count as this much when the blend is learned.
 _LEARNING_LIMIT = 0.7
 
-# The cautious blend continues half of the short-run trend. The learned one is averaged with it,
-# since the rehearsed years may have been unusual, and gives way to it if there are too few rows.
+# The cautious blend continues half of the short-run trend.
 _CAUTIOUS_BLEND = {"short_run": 0.5, "long_run": 0.0}
-_MIN_LEARNING_ROWS = 100
+
+# How hard the fit is drawn towards it, as a sum of squared trends: that of about 100 usual rows.
+_BLEND_RIDGE = 1.0
 
 # A series that ended long ago follows its trend for this many years and then stays level.
 _LONGEST_EXTRAPOLATION = 10.0
@@ -98,13 +99,20 @@ def _outlook(states: DataFrame, horizon: int) -> DataFrame:
 
 
 def _learn_blend(rehearsal: DataFrame) -> dict[str, float]:
-    """The weights of the trends, going by what would have forecast the rehearsed years best."""
+    """The weights of the trends, going by what would have forecast the rehearsed years best.
+
+    This is a ridge regression towards the cautious blend. Since the rehearsed years may have been
+    unusual, the penalty grows with the data, so that any amount of it counts for half at most.
+    """
     changes = {trend: F.col(trend) for trend in _TREND_HALF_LIVES}
     changes["growth"] = F.log("actual") - F.col("level")
     examples = rehearsal.where(F.col("actual") > 0).withColumns(
         {name: clamp(change, -_LEARNING_LIMIT, _LEARNING_LIMIT) for name, change in changes.items()}
     )
-    fit = least_squares(examples, [], "growth", list(_TREND_HALF_LIVES)).first()
-    if fit.num_rows < _MIN_LEARNING_ROWS or fit.intercept is None:
-        return _CAUTIOUS_BLEND
-    return {trend: (fit[trend] + weight) / 2 for trend, weight in _CAUTIOUS_BLEND.items()}
+    products = (F.zeroifnull(F.covar_pop(a, b) * F.count("*")) for a in changes for b in changes)
+    moments = np.reshape(examples.agg(*products).first(), (len(changes), -1))
+    spread, with_growth = moments[:-1, :-1], moments[:-1, -1]
+    cautious = np.array([_CAUTIOUS_BLEND[trend] for trend in _TREND_HALF_LIVES])
+    penalty = spread + _BLEND_RIDGE * np.eye(len(cautious))
+    weights = np.linalg.solve(spread + penalty, with_growth + penalty @ cautious)
+    return dict(zip(_TREND_HALF_LIVES, weights.tolist()))

@@ -92,6 +92,16 @@ def test_the_forecast_beats_repeating_the_last_figure(spark, medium_data, last_k
     assert error < 0.95 * log_error((last_figure(row[:2]), row.actual) for row in rows)
 
 
+def test_the_forecast_of_a_series_does_not_jump_as_others_are_added(spark):
+    def forecast(n_series: int) -> float:
+        years = range(1980, 2011)
+        rows = [(area, 1, at, 1.04 ** (at - 1980)) for area in range(n_series) for at in years]
+        result = forecast_production(frame(spark, rows, PRODUCTION), 2010)
+        return result.where("area_code = 0 AND year = 2015").first().forecast
+
+    assert forecast(20) == pytest.approx(forecast(19), rel=0.002)
+
+
 def test_later_figures_change_no_forecast(spark):
     def forecasts(later_factor: float):
         rows = [
