@@ -58,13 +58,20 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_data(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
