@@ -17,15 +17,16 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     return winners.select(*key, "_winner.*").select(*rows.columns)
 
 
-def merged(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()
+def newer_than_stored(
+    updates: DataFrame, stored: DataFrame, key: Sequence[str], newest_by: Sequence[str]
 ) -> DataFrame:
-    """The stored rows after updates, one per key, have replaced all rows of their keys.
+    """The updates that come later in ``newest_by`` than every stored row of their key."""
+    rivals = stored.join(updates, list(key), "left_semi")
+    rivals = rivals.select(F.struct(*key).alias("_key"), F.struct(*newest_by).alias("_age"))
+    is_outdone = (F.struct(*key) == F.col("_key")) & (F.struct(*newest_by) <= F.col("_age"))
+    return updates.join(rivals, is_outdone, "left_anti")
 
-    With ``newest_by``, a stored row that is later in that order wins over the update instead.
-    """
-    winners = updates
-    if newest_by:
-        rivals = stored.join(updates, list(key), "left_semi")
-        winners = latest_per_key(rivals.unionByName(updates), key, newest_by)
-    return stored.join(updates, list(key), "left_anti").unionByName(winners)
+
+def merged(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows after the updates have replaced all rows of their keys."""
+    return stored.join(updates, list(key), "left_anti").unionByName(updates)

@@ -35,6 +35,32 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
+    def names(self) -> list[str]:
+        """The entries of a folder, but for the hidden ones that Spark's readers skip too."""
+        file_system, path = self._resolve()
+        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")) or "=" in name)
+
+    def files(self) -> set[str]:
+        """The paths of all files here and below."""
+        file_system, path = self._resolve()
+        found, entries = set(), list(file_system.listStatus(path))
+        for entry in entries:
+            if entry.isDirectory():
+                entries.extend(file_system.listStatus(entry.getPath()))
+            else:
+                found.add(entry.getPath().toString())
+        return found
+
+    def move_to(self, target: Location) -> None:
+        """Rename a file or folder to a path that is free."""
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        if not file_system.exists(new_path.getParent()):
+            file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def make_folder(self) -> None:
         """Create the folder and its parents if they are missing."""
         file_system, path = self._resolve()
@@ -77,5 +103,5 @@ class Location:
         return folder
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

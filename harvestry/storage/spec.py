@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -40,6 +41,8 @@ class TableSpec:
     reject_schema: StructType | None = None
 
     def __post_init__(self):
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name):
+            raise ValueError(f"{self.name!r} can't name both a folder and a table in SQL")
         partition = self.partition_by
         if partition and not isinstance(self.schema[partition].dataType, IntegralType):
             raise TypeError(f"{self.name} can't be partitioned by {partition}, which is no integer")
@@ -48,3 +51,24 @@ class TableSpec:
     def supplied_fields(self) -> list[StructField]:
         """The columns that a load can supply: all but the identity."""
         return [column for column in self.schema if column.name != self.identity]
+
+    def as_json(self) -> dict:
+        """The declaration as plain values that JSON can hold."""
+        return vars(self) | {
+            "schema": self.schema.jsonValue(),
+            "reject_schema": self.reject_schema and self.reject_schema.jsonValue(),
+            "references": {column: spec.as_json() for column, spec in self.references.items()},
+        }
+
+    @classmethod
+    def from_json(cls, plain: dict) -> TableSpec:
+        """The declaration that ``as_json`` describes."""
+        rejects, references = plain["reject_schema"], plain["references"]
+        converted = {
+            "schema": StructType.fromJson(plain["schema"]),
+            "reject_schema": rejects and StructType.fromJson(rejects),
+            "references": {column: cls.from_json(spec) for column, spec in references.items()},
+            "required": tuple(plain["required"]),
+            "order_by": tuple(plain["order_by"]),
+        }
+        return cls(**plain | converted)

@@ -1,15 +1,18 @@
 """Parquet tables that are created, replaced, appended to and merged into as they are declared."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
+from harvestry.operators.checks import DataQualityError
 from harvestry.operators.ids import with_dense_ids
-from harvestry.operators.latest import merged
+from harvestry.operators.latest import merged, newer_than_stored
 from harvestry.schemas import STRING, schema
+from harvestry.storage.journal import Journal
 from harvestry.storage.location import Location
 from harvestry.storage.spec import TableSpec
 
@@ -35,21 +38,30 @@ def conform(
 
 
 class Table:
-    """A declared table in the folder ``<root>/<name>``. It takes one writer at a time."""
+    """A declared table in the folder ``<root>/<name>``. It takes one writer at a time.
+
+    Rows that replace stored ones are written once, beside the table, and then moved into place. So
+    a load that fails leaves the table as it was, and new rows may be derived from the stored ones.
+    """
 
     def __init__(self, root: Location, spec: TableSpec):
         self.spark = root.spark
         self.spec = spec
         self.location = root / spec.name
-        self._journal = root / "_journal" / spec.name
-        self._pending = self._journal / "pending"
+        self._landing = root / "_journal" / spec.name
+        self._journal = Journal(root, spec.name)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self.location.exists()
 
+    def recover(self) -> None:
+        """Complete a change that was stopped while moving files. Writes do this by themselves."""
+        self._journal.finish()
+
     def create(self) -> None:
         """Create the table, empty, if it is missing. Loads do this by themselves."""
+        self.recover()
         self.location.make_folder()
 
     def read(self) -> DataFrame:
@@ -58,6 +70,7 @@ class Table:
 
     def next_number(self, column: str, first: int) -> int:
         """The number after the highest one stored in a column, or ``first`` if there is none."""
+        self.recover()
         highest = self.read().agg(F.max(column)).first()[0] if self.exists() else None
         return first if highest is None else highest + 1
 
@@ -66,81 +79,111 @@ class Table:
 
         Appended rows get the ids after the highest stored one.
         """
-        self._finish_rewrite()
         rows = self._conform(rows)
-        if self.spec.identity:
-            first_id = 0 if truncate else self.next_number(self.spec.identity, first=0)
-            order = list(dict.fromkeys([*self.spec.order_by, *rows.columns]))
-            numbered = with_dense_ids(rows, self.spec.identity, order, start=first_id)
-            rows = numbered.select(*self.spec.schema.names)
+        rows = self._with_ids(rows, restart=truncate) if self.spec.identity else self._lay_out(rows)
+        if truncate:
+            with self._journal.change() as new:
+                self._write(rows, new / self.spec.name)
         else:
-            rows = self._lay_out(rows)
-        self._write(rows, "overwrite" if truncate else "append")
+            self.recover()
+            self._write(rows, self.location)
         return self.read()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return the table."""
         return self.load(rows, truncate=True)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows by those that ``change`` derives from them."""
+        self.recover()
+        self.replace(change(self.read()))
+
     def upsert(
         self, updates: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()
     ) -> list[int]:
-        """Merge updates, one per non-null key, into a partitioned table.
+        """Let updates replace all stored rows of their non-null keys, or add the keys.
 
-        An update replaces all stored rows of its key, or adds the key. With ``newest_by``, a stored
-        row that is later in that order wins instead. The key includes the partition column, and
-        only partitions with an update are listed, read and rewritten; their values are returned.
+        With ``newest_by``, an update only counts if it is later in that order than what is stored.
+        The key includes the column by which the table is partitioned, or else first sorted, and its
+        values in the updates are returned. Only the partitions, or else the files, with a value for
+        which a row changes are rewritten. Updates get new ids, and other rows keep theirs.
         """
-        partition = self.spec.partition_by
-        if partition not in key:
-            raise ValueError(f"an upsert into {self.spec.name} needs a partition column in its key")
+        leading = self.spec.partition_by or next(iter(self.spec.order_by), None)
+        if leading not in key:
+            raise ValueError(
+                f"an upsert into {self.spec.name} needs its partition column or first sort column"
+            )
 
         self.create()
-        self._finish_rewrite()
-        with self._journal.working_folder() as landed:
-            # The merge reads the updates several times, and broadcasts them if they prove small.
-            self._conform(updates).write.parquet(landed.path)
-            updates = self._read(landed)
-            touched = sorted(row[0] for row in updates.select(partition).distinct().collect())
-            folders = (self.location / f"{partition}={value}" for value in touched)
-            if filled := [folder for folder in folders if folder.exists()]:
-                self._swap_in(merged(self._read(self.location, filled), updates, key, newest_by))
-            elif touched:
-                self._write(self._lay_out(updates), "overwrite", partitions="dynamic")
-        return touched
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Store rows that ``change`` derives from the stored ones.
-
-        A partitioned table keeps every partition that gets no row.
+        with self._landing.working_folder() as landed:
+            updates = self._conform(updates)
+            if self.spec.identity:
+                updates = self._with_ids(updates, restart=False)
+            updates, values = self._land(updates, landed / "all", leading)
+            parts, changed = self._parts_holding(leading, values), values
+            if parts and newest_by:
+                newer = newer_than_stored(updates, self._read(self.location, parts), key, newest_by)
+                updates, changed = self._land(newer, landed / "newer", leading)
+                parts = self._parts_holding(leading, changed)
+            if changed:
+                rows = merged(self._read(self.location, parts), updates, key) if parts else updates
+                with self._journal.change(self.spec.name, outgoing=parts) as new:
+                    self._write(self._lay_out(rows.select(*self.spec.schema.names)), new)
+        return values
+
+    def compact(self, file_bytes: int = 128 << 20, order_by: Sequence[str] = ()) -> DataFrame:
+        """Store the same rows, ids included, in sorted files of about ``file_bytes`` at most.
+
+        Unless an order is given, it is the declared one, or else by ``year`` if there is one. The
+        old files stay in place unless the new ones hold as many rows.
         """
-        self._finish_rewrite()
-        self._swap_in(change(self.read()))
-
-    def _swap_in(self, rows: DataFrame) -> None:
-        """Replace stored rows by rows that were derived from them.
-
-        Swapping files isn't atomic, so the new rows go to a journal first; if the swap is cut
-        short, the next write completes it.
-        """
-        with self._journal.working_folder() as entry:
-            rows.write.parquet(entry.path)
-            self._pending.write_text(entry.name)
-            self._finish_rewrite()
-
-    def _finish_rewrite(self) -> None:
-        if entry := self._pending.read_text():
-            rows = self._read(self._journal / entry)
-            self._write(self._lay_out(rows), "overwrite", partitions="dynamic")
-            self._pending.write_text("")
+        self.create()
+        if (self.location / "_spark_metadata").exists():
+            raise ValueError(f"{self.spec.name} belongs to a stream, whose log names its files")
+        stored = self._read(self.location)
+        n_files = max(1, math.ceil(self.location.size() / file_bytes))
+        order_by = order_by or self.spec.order_by or {"year"}.intersection(stored.columns)
+        # The old place of a row breaks ties, so that even equal rows can be split between files.
+        order = [*self._folder_columns(), *order_by, "_place"]
+        placed = stored.withColumn("_place", F.monotonically_increasing_id())
+        ordered = placed.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+        with self._journal.change() as new:
+            self._write(ordered.drop("_place"), new / self.spec.name)
+            if self._read(new / self.spec.name).count() != self._read(self.location).count():
+                raise DataQualityError(f"the rows of {self.spec.name} changed during compaction")
+        return self.read()
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.spec.supplied_fields, self.spec.required)
 
-    def _read(self, folder: Location, partitions: Sequence[Location] = ()) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", folder.path)
-        stored = reader.parquet(*(part.path for part in partitions or [folder]))
-        return stored.select(*self.spec.schema.names)
+    def _with_ids(self, rows: DataFrame, *, restart: bool) -> DataFrame:
+        first_id = 0 if restart else self.next_number(self.spec.identity, first=0)
+        order = list(dict.fromkeys([*self.spec.order_by, *rows.columns]))
+        numbered = with_dense_ids(rows, self.spec.identity, order, start=first_id)
+        return numbered.select(*self.spec.schema.names)
+
+    def _land(self, rows: DataFrame, folder: Location, column: str) -> tuple[DataFrame, list]:
+        """Store updates, which a merge reads several times and broadcasts if they prove small."""
+        rows.write.parquet(folder.path)
+        landed = self._read(folder)
+        return landed, sorted(row[0] for row in landed.select(column).distinct().collect())
+
+    def _parts_holding(self, column: str, values: list) -> list[str]:
+        """The names of the partitions, or else of the files, with one of the values in a column."""
+        if self.spec.partition_by:
+            folders = (f"{column}={value}" for value in values)
+            return [name for name in folders if (self.location / name).exists()]
+        files = self.read().where(F.col(column).isin(values)).select("_metadata.file_name")
+        return [name for (name,) in files.distinct().collect()]
+
+    def _stored_schema(self) -> StructType:
+        return self.spec.schema
+
+    def _read(self, folder: Location, parts: Sequence[str] = ()) -> DataFrame:
+        columns = self._stored_schema()
+        paths = [(folder / part).path for part in parts] or [folder.path]
+        reader = self.spark.read.schema(columns).option("basePath", folder.path)
+        return reader.parquet(*paths).select(*columns.names)
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         partition, order = self.spec.partition_by, self.spec.order_by
@@ -154,9 +197,8 @@ class Table:
     def _folder_columns(self) -> list[str]:
         return [self.spec.partition_by] if self.spec.partition_by else []
 
-    def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", partitions)
-        writer.parquet(self.location.path, partitionBy=self._folder_columns() or None)
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        rows.write.parquet(folder.path, "append", self._folder_columns() or None)
 
 
 class ScreenedTable(Table):
@@ -186,8 +228,10 @@ class ScreenedTable(Table):
         return writer.option("path", self.location.path)
 
     def _with_outcome(self, outcome: str) -> DataFrame:
-        reader = self.spark.read.schema(schema(self._fields, outcome=STRING))
-        return reader.parquet(self.location.path).where(F.col("outcome") == outcome)
+        return self._read(self.location).where(F.col("outcome") == outcome)
+
+    def _stored_schema(self) -> StructType:
+        return schema(self._fields, outcome=STRING)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         rejected = F.col("reason").isNotNull()

@@ -1,16 +1,19 @@
 """Declared tables: loading, ids, layout, merging, and recovery from an interrupted merge."""
 
-import shutil
+import itertools
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from harvestry import TableSpec
+from harvestry.operators.checks import DataQualityError
 from harvestry.schemas import BIGINT, DOUBLE, INT, STRING, schema
 from harvestry.storage import scratch
+from harvestry.storage.location import Location
 from harvestry.storage.table import Table
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -20,6 +23,7 @@ NUMBERED = TableSpec(
     "numbered", schema(id=BIGINT, year=INT), identity="id", required=("year",), order_by=("year",)
 )
 BY_YEAR = TableSpec("by_year", schema(year=INT, key=STRING, issue=INT), partition_by="year")
+SORTED = replace(BY_YEAR, partition_by=None, order_by=("year", "key"))
 KEY = ["year", "key"]
 
 
@@ -112,22 +116,88 @@ def test_an_upsert_needs_the_partition_column_in_its_key(spark, warehouse):
         replace(BY_YEAR, partition_by="key")
 
 
-@pytest.mark.parametrize("partition_by", ["year", None])
-def test_a_rewrite_that_dies_while_swapping_files_is_completed_later(
-    spark, warehouse, monkeypatch, partition_by
+@pytest.mark.parametrize("spec", [PLAIN, BY_YEAR], ids=lambda spec: spec.name)
+def test_a_replacement_that_fails_keeps_the_old_rows(spark, warehouse, spec):
+    warehouse[spec].replace(years(spark, 2000))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse[spec].replace(spark.range(9).selectExpr("1 / (id - 8) AS year"))
+    assert_rows(warehouse[spec].read().select("year"), [(2000,)])
+
+
+@pytest.mark.parametrize(
+    ("change", "fatal_move"),
+    [("rewrite", 1), ("compact", 1), ("file upsert", 1), *(("upsert", at) for at in range(4))],
+)
+def test_a_change_that_dies_while_moving_files_is_completed_by_the_next_run(
+    spark, warehouse, monkeypatch, change, fatal_move
 ):
-    table = warehouse[replace(BY_YEAR, partition_by=partition_by)]
-    table.replace(frame(spark, [(1, "a", 1), (1, "b", 1)], BY_YEAR.schema))
-
-    def die_halfway(*_arguments, **_options):
-        shutil.rmtree(data_files(table)[0].parent)
-        raise OSError("lost the machine")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "_write", die_halfway)
-        table.rewrite(lambda stored: stored.replace("a", "c"))
-    table.rewrite(lambda stored: stored.replace("b", "d"))
-    assert_rows(table.read(), [(1, "c", 1), (1, "d", 1)])
+    spec = BY_YEAR if change == "upsert" else SORTED
+    before, after = [(1, "a", 1), (1, "b", 1), (2, "a", 1)], [(1, "a", 5), (1, "b", 1), (2, "a", 5)]
+    warehouse[spec].replace(frame(spark, after if change == "compact" else before, spec.schema))
+    table, moves, move_to = warehouse[spec], itertools.count(), Location.move_to
+
+    def die_halfway(source, target):
+        if next(moves) == fatal_move:
+            raise OSError("lost the machine")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the machine"):
+        patch.setattr(Location, "move_to", die_halfway)
+        if change == "rewrite":
+            table.rewrite(lambda stored: stored.withColumn("issue", F.expr("if(key = 'a', 5, 1)")))
+        elif change == "compact":
+            table.compact()
+        else:
+            table.upsert(frame(spark, after[::2], spec.schema), KEY)
+    assert_rows(warehouse[spec].load(years(spark, 3)), [*after, (3, None, None)])
+
+
+@pytest.mark.parametrize("spec", [BY_YEAR, SORTED], ids=["partitioned", "sorted"])
+def test_a_merge_writes_once_and_only_where_an_update_wins(spark, warehouse, monkeypatch, spec):
+    table, write, written = warehouse[spec], Table._write, []
+    for year in (1, 2, 3):
+        table.load(frame(spark, [(year, "a", 5), (year, "b", 5)], spec.schema))
+    before = data_files(table)
+
+    def recorded(self, rows, folder):
+        written.extend(rows.collect())
+        write(self, rows, folder)
+
+    monkeypatch.setattr(Table, "_write", recorded)
+    updates = frame(spark, [(1, "a", 4), (2, "a", 6)], spec.schema)
+    assert [table.upsert(updates, KEY, ["issue"]) for _ in range(2)] == [[1, 2]] * 2
+    assert_rows(written, [(2, "a", 6), (2, "b", 5)])
+    assert sum(file.exists() for file in before) == 2 and table.read().count() == 6
+
+
+def test_a_writer_removes_only_the_files_that_it_wrote_itself(spark, warehouse):
+    warehouse[PLAIN].replace(years(spark, 1))
+    later_writer = warehouse[PLAIN]
+    for year in (2, 3, 4):
+        later_writer.replace(years(spark, year))
+    files = Path(warehouse.root.path).rglob("*.parquet")
+    assert sorted(year for file in files for year in pq.read_table(file)[0].to_pylist()) == [1, 4]
+
+
+def test_compaction_keeps_rows_and_ids_and_restores_the_order(spark, warehouse):
+    table = warehouse[NUMBERED]
+    for _ in range(4):
+        table.load(years(spark, *range(2000, 2040), *[2020] * 200))
+    rows = table.read().collect()
+    assert_rows(table.compact(table.location.size() // 3 + 1), rows)
+    files = [pq.read_table(file)["year"].to_pylist() for file in data_files(table)]
+    assert len(files) == 3 and sum(files, []) == sorted(row.year for row in rows)
+    assert_rows(table.compact(), rows)
+    assert len(data_files(table)) == 1
+
+
+def test_compaction_stops_if_a_row_went_missing(spark, warehouse, monkeypatch):
+    table, write = warehouse[PLAIN], Table._write
+    table.load(years(spark, 1, 1, None))
+    monkeypatch.setattr(Table, "_write", lambda self, rows, to: write(self, rows.distinct(), to))
+    with pytest.raises(DataQualityError, match="changed during compaction"):
+        table.compact()
+    assert table.load(years(spark)).count() == 3
 
 
 def test_the_run_log_runs_a_step_until_it_has_finished_once(warehouse):
