@@ -14,7 +14,7 @@ from harvestry.plans.dimensions import measured_years
 from harvestry.plans.facts import country_of
 from harvestry.storage.scratch import materialized
 
-# Words of official titles that don't tell one state from another.
+# Words of official titles, and other words that don't tell one state from another.
 TITLE_WORDS = (
     "and",
     "bolivarian",
@@ -24,6 +24,7 @@ TITLE_WORDS = (
     "federation",
     "islamic",
     "kingdom",
+    "mainland",
     "of",
     "plurinational",
     "principality",
@@ -35,8 +36,11 @@ TITLE_WORDS = (
 
 # Short names that are one letter apart, or that only begin alike, are usually different places.
 _SHORTEST_RESPELLED_NAME = 7
-_SHORTEST_STEM = 4
-_LOWEST_SIMILARITY = 0.4
+_SHORTEST_STEM = 5
+_LONGEST_ENDING = 4
+
+# A part listed under its state, as in "China, Hong Kong SAR".
+_PART_OF_A_STATE = r",(.*)\b(?:province|region|sar|territory)(?: of)?\s*$"
 
 _KEY = ["strength", "match_kind", "key"]
 
@@ -75,14 +79,17 @@ def link_countries(crops: DataFrame, readings: DataFrame) -> DataFrame:
 
     * ``exact``: the names are equal;
     * ``form``: they differ only in case, accents, spaces or punctuation;
-    * ``title``: they differ only in official titles, qualifiers or word order;
-    * ``renamed``: the area's code is also reported under a name that has one of these links;
+    * ``title``: their words, qualifiers included, differ only in official titles or order;
+    * ``part``: the area is listed as a province or the like of a state, and the country is it;
+    * ``renamed``: the area's code is also reported under a name that has a sure link;
+    * ``qualifier``: one name is the other with something added after a comma or in brackets;
     * ``spelling``: the names are equal once a letter is left out of either or both;
-    * ``stem``: the names begin alike, as no other unlinked area or country does;
+    * ``stem``: titles aside, one name is the other with a short ending;
     * ``none``: there is no link, or the evidence fits several countries.
 
-    Links by spelling or stem are guesses. They only use countries that no surer link has taken, and
-    are marked ``needs_review``. ``similarity`` compares the whole names, from 0 to 1.
+    Links by qualifier, spelling or stem are guesses, which only use countries that no surer link
+    has taken. They are marked ``needs_review``, as is a link by title or part to a country whose
+    very name another area code bears. ``similarity`` compares the whole names, from 0 to 1.
     """
     coded = crops.where(all_present("area")).select("area", "area_code").distinct()
     coded = materialized(coded.withColumn("area_form", _form(country_of(F.col("area")))), "areas")
@@ -90,7 +97,7 @@ def link_countries(crops: DataFrame, readings: DataFrame) -> DataFrame:
     countries = readings.where(all_present("country")).groupBy("country").count()
     countries = materialized(countries.withColumn("country_form", _form(F.col("country"))), "names")
 
-    by_name = materialized(_links_by_name(areas, countries), "links")
+    by_name = materialized(_with_doubts(_links_by_name(areas, countries), coded), "links")
     sure = by_name.unionByName(_links_by_code(coded, by_name))
     open_areas = areas.join(sure, "area", "left_anti")
     taken = by_name.select(_form(F.col("country")).alias("country_form"))
@@ -107,7 +114,7 @@ def link_countries(crops: DataFrame, readings: DataFrame) -> DataFrame:
             "country",
             kind.alias("match_kind"),
             similarity.alias("similarity"),
-            kind.isin("spelling", "stem").alias("needs_review"),
+            F.coalesce("needs_review", all_present("guess")).alias("needs_review"),
         )
     )
 
@@ -121,17 +128,35 @@ def area_temperatures(links: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _links_by_name(areas: DataFrame, countries: DataFrame) -> DataFrame:
-    """The ``exact``, ``form`` and ``title`` links, at most one for each area."""
-    sought = areas.select("area", F.inline(_name_keys(country_of(F.col("area")))))
-    offered = _country_per_key(countries.select("*", F.inline(_name_keys(F.col("country")))))
+    """The ``exact``, ``form``, ``title`` and ``part`` links, at most one for each area."""
+    area, country = country_of(F.col("area")), F.col("country")
+    part = F.regexp_extract(without_accents(area), _PART_OF_A_STATE, 1)
+    sought = areas.select("area", F.inline(_name_keys(area, part)))
+    offered = _country_per_key(countries.select("*", F.inline(_name_keys(country, country))))
     found = sought.join(offered, _KEY).drop("key", "country_form")
-    return latest_per_key(found, ["area"], ["strength"]).drop("strength")
+    return materialized(latest_per_key(found, ["area"], ["strength"]).drop("strength"), "links")
+
+
+def _with_doubts(links: DataFrame, coded: DataFrame) -> DataFrame:
+    """Add ``needs_review``: some codes bear the country's own name, but none of the area's."""
+    is_own_name = F.col("match_kind").isin("exact", "form")
+    claims = links.join(coded.select("area", "area_code"), "area")
+    bearers = claims.where(is_own_name & all_present("area_code")).select("country", "area_code")
+    bearers = bearers.distinct().withColumn("is_bearer", F.lit(True))
+    borne = bearers.select("country", F.lit(True).alias("is_borne")).distinct()
+    is_rival = (F.count("is_borne") > 0) & (F.count("is_bearer") == 0) & ~is_own_name
+    return (
+        claims.join(bearers, ["country", "area_code"], "left")
+        .join(borne, "country", "left")
+        .groupBy(*links.columns)
+        .agg(is_rival.alias("needs_review"))
+    )
 
 
 def _links_by_code(coded: DataFrame, by_name: DataFrame) -> DataFrame:
     """Links for unlinked names whose area codes lead, under other names, to a single country."""
     span = (F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
-    linked = coded.join(by_name, "area").withColumns(
+    linked = coded.join(by_name.where(~F.col("needs_review")), "area").withColumns(
         {"lowest": F.col("country"), "highest": F.col("country")}
     )
     return (
@@ -141,20 +166,20 @@ def _links_by_code(coded: DataFrame, by_name: DataFrame) -> DataFrame:
         .agg(*span)
         .where(F.col("lowest") == F.col("highest"))
         .select("area", F.col("lowest").alias("country"), F.lit("renamed").alias("match_kind"))
+        .withColumn("needs_review", F.lit(False))
     )
 
 
 def _guessed_links(areas: DataFrame, countries: DataFrame) -> DataFrame:
     """One-to-one links through keys that just one unlinked area and one free country have."""
-    offered = materialized(_country_per_key(_with_guess_keys(countries, "country_form")), "keys")
+    offered = materialized(_country_per_key(_with_guess_keys(countries, "country")), "keys")
     found = (
-        _with_guess_keys(areas, "area_form")
+        _with_guess_keys(areas, "area")
         .join(offered, _KEY)
         .groupBy(*offered.columns)
         .agg(F.min("area_form").alias("area_form"), F.max("area_form").alias("rival"))
         .where(F.col("area_form") == F.col("rival"))
         .withColumn("similarity", _similarity(F.col("area_form"), F.col("country_form")))
-        .where(F.col("similarity") >= _LOWEST_SIMILARITY)
     )
     for side in ("area_form", "country_form"):
         found = latest_per_key(found, [side], ["strength", "similarity"])
@@ -178,24 +203,53 @@ def _country_per_key(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _name_keys(name: Column) -> Column:
-    words = F.split(without_accents(without_qualifier(name)), "[^a-z0-9]+")
-    telling_words = F.sort_array(F.array_except(words, F.lit(["", *TITLE_WORDS])))
-    untitled = F.concat_ws(" ", telling_words)
+def _telling_words(name: Column) -> Column:
+    """The words of a whole name in their order, without its titles."""
+    untitled = F.regexp_replace(without_accents(name), r"\bunited\s+republic\b", "")
+    words = F.array_except(F.split(untitled, r"[^\p{L}\p{N}]+"), F.lit(["", *TITLE_WORDS]))
     # Without their titles, all that is left of several states is the word "united".
-    untitled = F.when(~untitled.isin("", "united"), untitled)
-    return F.array(_key(5, "exact", name), _key(4, "form", _form(name)), _key(3, "title", untitled))
+    return F.when(~F.array_join(words, "").isin("", "united"), words)
+
+
+def _word_set(name: Column) -> Column:
+    return F.array_join(F.sort_array(_telling_words(name)), " ")
 
 
-def _with_guess_keys(names: DataFrame, form: str) -> DataFrame:
-    """Two rows for each position in a name: the name without that letter, and the name up to it."""
-    length, at = F.length(form), F.col("position")
-    respelling = F.when(length >= _SHORTEST_RESPELLED_NAME, F.overlay(form, F.lit(""), at, 1))
-    stem = F.when(at.between(_SHORTEST_STEM, length), F.left(form, at))
-    keys = F.array(_key(2, "spelling", respelling), _key(1, "stem", stem))
+def _name_keys(name: Column, part: Column) -> Column:
+    return F.array(
+        _key(7, "exact", name),
+        _key(6, "form", _form(name)),
+        _key(5, "title", _word_set(name)),
+        _key(4, "part", _word_set(part)),
+    )
+
+
+def _with_guess_keys(names: DataFrame, side: str) -> DataFrame:
+    """A row for each name, whole or cut short, and for each letter that can be left out of it.
+
+    A name that is cut short only meets whole names of the other side.
+    """
+    whole, cut = map(F.lit, "<>" if side == "area" else "><")
+    name, form, letters = F.col(side), F.col(f"{side}_form"), F.col("letters")
+
+    def stem(mark: Column, ending: int) -> Column:
+        length = F.length(letters) - ending
+        return F.when(length >= _SHORTEST_STEM, F.concat(mark, F.left(letters, length)))
+
+    def respelled(at: Column) -> Column:
+        shorter = F.overlay(form, F.lit(""), at, 1)
+        return _key(2, "spelling", F.when(F.length(form) >= _SHORTEST_RESPELLED_NAME, shorter))
+
+    keys = F.array(
+        _key(3, "qualifier", F.concat(whole, _word_set(name))),
+        _key(3, "qualifier", F.concat(cut, _word_set(without_qualifier(name)))),
+        _key(1, "stem", stem(whole, 0)),
+        *(_key(1, "stem", stem(cut, ending)) for ending in range(1, _LONGEST_ENDING + 1)),
+    )
     # Leaving out the position after the end gives the form itself.
-    positions = names.withColumn("position", F.explode(F.sequence(F.lit(1), length + 1)))
-    return positions.select(*names.columns, F.inline(keys))
+    respellings = F.transform(F.sequence(F.lit(1), F.length(form) + 1), respelled)
+    lettered = names.withColumn("letters", F.array_join(_telling_words(name), ""))
+    return lettered.select(*names.columns, F.inline(F.concat(keys, respellings)))
 
 
 def _key(strength: int, kind: str, key: Column) -> Column:

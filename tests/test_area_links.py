@@ -32,8 +32,19 @@ LABELLED = [
     (17, "", None, "none"),
     (7, "Shared name", None, "none"),
     (11, "Shared name", None, "none"),
+    (20, "China, mainland", "China", "title"),
+    (21, "China, Taiwan Province of", "Taiwan", "part"),
+    (22, "China, Hong Kong SAR", "Hong Kong", "part"),
+    (23, "China, Macao SAR", None, "none"),
+    (24, "Congo", "Congo", "exact"),
+    (25, "Congo, Democratic Republic of the", "Democratic Republic of the Congo", "title"),
+    (26, "Virgin Islands (British)", None, "none"),
+    (27, "United Republic of Tanzania", "Tanzania", "title"),
+    (28, "Falkland Islands (Malvinas)", "Falkland Islands", "qualifier"),
+    (29, "Surotevir", None, "none"),
 ]
 DECOYS = ["Iran", "Korea, North", "Korea, South", "西島", " bolivia", None]
+DECOYS += ["Virgin Islands (U.S.)", "Surosuzisk"]
 
 
 def test_links_on_labelled_names(spark):
@@ -45,10 +56,20 @@ def test_links_on_labelled_names(spark):
     ).collect()
     assert_rows([link[:3] for link in links], {label[1:] for label in LABELLED})
     for link in links:
-        assert link.needs_review == (link.match_kind in ("spelling", "stem"))
+        assert link.needs_review == (link.match_kind in ("qualifier", "spelling", "stem"))
         assert link.similarity is None if link.country is None else 0 <= link.similarity <= 1
 
 
+def test_a_title_link_needs_review_if_another_code_bears_the_name(spark):
+    names = [(1, "China"), (2, "Republic of China"), (2, "Formosa"), (3, "Mali"), (3, "Mali State")]
+    links = link_countries(
+        frame(spark, names, schemas.CROP_RECORD),
+        frame(spark, [{"country": "China"}, {"country": "Mali"}], schemas.TEMPERATURE_READING),
+    )
+    sure = links.where("country IS NOT NULL AND NOT needs_review").select("area", "country")
+    assert_rows(sure, [("China", "China"), ("Mali", "Mali"), ("Mali State", "Mali")])
+
+
 def test_linking_keeps_every_exact_match_and_finds_more(spark, medium_data):
     matches = {row.area: row for row in climate.match_area_countries(spark, medium_data).collect()}
     links = climate.link_renamed_areas(spark, medium_data).collect()
@@ -72,7 +93,7 @@ def test_areas_get_the_temperatures_of_their_sure_links_only(spark, tmp_path):
     expected = [
         (area, 2000, country, kind, len(country) + 1.5)
         for _, area, country, kind in LABELLED
-        if kind in ("exact", "form", "title", "renamed")
+        if kind in ("exact", "form", "title", "part", "renamed")
     ]
     assert_rows(loading.load_area_temperatures(spark, data), expected)
 
