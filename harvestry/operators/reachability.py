@@ -1,34 +1,135 @@
 """What lies below each node of a hierarchy, at any depth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestry.storage.scratch import checkpointed
+from harvestry.operators.forests import Forest, loop_breakers
+from harvestry.operators.lookup import join_lookup
+from harvestry.storage.scratch import materialized
 
 
 def descendants(edges: DataFrame) -> DataFrame:
     """From (``parent``, ``child``) edges to (``ancestor``, ``descendant``, shortest ``distance``).
 
-    Nodes may have several parents and form loops; a node is not its own descendant. Each pass
-    extends the paths of the greatest length known so far by every known path, which doubles that
-    length. A hierarchy of depth d takes about log2(d) passes, and in a tree no path is built twice.
+    An edge is one step long unless it has a ``distance``. Nodes may have several parents and form
+    loops; a node is not its own descendant. Each pass extends the paths with the most edges so far
+    by every known path, so a hierarchy of depth d takes about log2(d) passes. The result lists
+    all pairs; where totals will do, ``hierarchy_rollup`` is far cheaper.
     """
-    paths = checkpointed(
-        edges.where(F.col("parent") != F.col("child"))
-        .select(F.col("parent").alias("ancestor"), F.col("child").alias("descendant"))
-        .distinct()
-        .withColumn("distance", F.lit(1))
-    )
-    reach = 1
-    while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
-        heads = longest.toDF("ancestor", "middle", "head")
-        tails = paths.toDF("middle", "descendant", "tail")
-        extended = (
-            heads.join(tails, "middle")
-            .where(F.col("ancestor") != F.col("descendant"))
-            .select("ancestor", "descendant", (F.col("head") + F.col("tail")).alias("distance"))
+    length = F.col("distance") if "distance" in edges.columns else F.lit(1)
+    steps = edges.select("parent", "child", length, F.lit(1))
+    paths, reach = _shortest(steps.toDF("ancestor", "descendant", "distance", "edges")), 1
+    while not (longest := paths.where(F.col("edges") == reach)).isEmpty():
+        heads = longest.toDF("ancestor", "middle", "head", "head_edges")
+        extended = heads.join(paths.withColumnRenamed("ancestor", "middle"), "middle").select(
+            "ancestor", "descendant", F.col("head") + F.col("distance"), F.col("edges") + reach
         )
-        known = paths.unionByName(extended).groupBy("ancestor", "descendant")
-        paths = checkpointed(known.agg(F.min("distance").alias("distance")))
-        reach *= 2
-    return paths
+        paths, reach = _shortest(paths.union(extended)), 2 * reach
+    return paths.drop("edges")
+
+
+def hierarchy_rollup(parents: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per ``node``: ``num_below``, ``num_items`` (different, at or below it), ``levels_below``.
+
+    ``parents`` holds each ``node`` with each ``parent``, which only counts if it is a node too, and
+    ``listings`` each ``node`` with each ``item``. ``levels_below`` is the greatest of the shortest
+    distances to the nodes below.
+
+    The hierarchy is cut into trees: above every node with several parents, and once in every other
+    loop. A tree can only be entered at its head, so a node reaches its own subtree and some whole
+    trees, and all of these fold into totals. Pairs are only made of a node and the heads and
+    shared items below it.
+    """
+    nodes = parents.select("node").distinct()
+    edges = parents.where("node != parent").join(nodes.toDF("parent"), "parent", "left_semi")
+    edges = materialized(edges.select("node", "parent").distinct(), "edges")
+    only_parents = edges.groupBy("node").agg(F.min("parent").alias("up"), F.count("*").alias("n"))
+    only_parents = only_parents.where("n = 1").drop("n")
+    branches = only_parents.join(loop_breakers(only_parents), "node", "left_anti")
+    own_counts, shared = _own_and_shared_items(listings)
+    forest = Forest(nodes.join(branches, "node", "left").join(own_counts, "node", "left"))
+
+    subtrees = forest.subtrees
+    trees = subtrees.where("node = head").select("head", "size", "weight", "height")
+    cut_edges = edges.toDF("head", "node").join(trees, "head", "left_semi")
+    marks = cut_edges.unionByName(shared, allowMissingColumns=True)
+    marks = materialized(forest.carried_up(marks.withColumn("distance", F.lit(1))), "marks")
+    reached = _reached_trees(marks.where("head IS NOT NULL").drop("item"))
+
+    # A node on a loop comes back to its own tree, in which its subtree is counted already.
+    is_return, size, weight = F.col("head") == F.col("own_head"), F.col("size"), F.col("weight")
+    visits = reached.join(trees, "head").join(_heights_outside(subtrees, reached), "node", "left")
+    height = F.when(is_return, F.col("height_outside")).otherwise(F.col("height"))
+    totals = (
+        visits.withColumn("height", F.col("distance") + height)
+        .unionByName(subtrees.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            (_counted_once(size) - 1).alias("num_below"),
+            _counted_once(weight).alias("num_own"),
+            F.max("height").alias("levels_below"),
+        )
+    )
+
+    items = marks.where("item IS NOT NULL").select("node", "item")
+    items = items.union(reached.join(items.toDF("head", "item"), "head").select("node", "item"))
+    shared_counts = items.groupBy("node").agg(F.count_distinct("item").alias("num_shared"))
+    num_items = (F.col("num_own") + F.zeroifnull("num_shared")).alias("num_items")
+    rolled_up = totals.join(shared_counts, "node", "left")
+    return rolled_up.select("node", "num_below", num_items, "levels_below")
+
+
+def _counted_once(amount: Column) -> Column:
+    twice = F.when(F.count("own_head") > 0, F.sum(F.when(F.col("is_own"), amount)))
+    return F.sum(amount) - F.zeroifnull(twice)
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    pairs = paths.where("ancestor != descendant").groupBy("ancestor", "descendant")
+    best = pairs.agg(F.min(F.struct("distance", "edges")).alias("best"))
+    return materialized(best.select("ancestor", "descendant", "best.*"), "paths")
+
+
+def _own_and_shared_items(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per node, as ``weight``, the items that it alone lists; and the listings of all other items.
+
+    An item with a single node can't be counted twice, so it needn't travel to each ancestor.
+    """
+    listings = listings.dropna()
+    homes = listings.groupBy("item").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    own_counts = homes.where("node = last").groupBy("node").agg(F.count("*").alias("weight"))
+    shared = homes.where("node != last").select("item")
+    return own_counts, join_lookup(listings, shared, ["item"], "left_semi")
+
+
+def _reached_trees(exits: DataFrame) -> DataFrame:
+    """From the heads right below each node's subtree to all that it reaches, with ``distance``."""
+    entered = exits.select(F.col("head").alias("node"))
+    between = exits.join(entered, "node", "left_semi").select("node", "head", "distance")
+    onward = descendants(between.toDF("parent", "child", "distance")).toDF("head", "next", "more")
+    further = exits.join(onward, "head").select("node", "next", F.col("distance") + F.col("more"))
+    ways = exits.select("node", "head", "distance").union(further).where("node != head")
+    shortest = ways.groupBy("node", "head").agg(F.min("distance").alias("distance"))
+    return materialized(shortest, "reached")
+
+
+def _heights_outside(subtrees: DataFrame, reached: DataFrame) -> DataFrame:
+    """For nodes that reach their ``own_head``: how deep its tree goes outside their subtree.
+
+    That is the tree's height, unless the node lies on the spine down to the deepest leaf. Then it
+    is how deep the spine above the node goes, or a branch that has left the spine by then.
+    """
+    returning = reached.join(subtrees, ["node", "head"], "left_semi").select("node", "head")
+    spines = subtrees.where("node = head").join(returning, "head", "left_semi")
+    spines = spines.select("head", F.col("leaf").alias("deepest"), F.col("height").alias("full"))
+    members = subtrees.join(spines, "head")
+    on_spine, depth = F.col("leaf") == F.col("deepest"), F.col("depth")
+    bottom = F.when(on_spine, depth - 1).otherwise(depth + F.col("height"))
+    levels = members.groupBy("head", "depth").agg(F.max(bottom).alias("bottom"))
+    so_far = F.max("bottom").over(Window.partitionBy("head").orderBy("depth"))
+    outside = F.when(on_spine, F.col("bottom")).otherwise(F.col("full"))
+    return (
+        members.join(returning, ["node", "head"])
+        .join(levels.withColumn("bottom", so_far), ["head", "depth"])
+        .select("node", F.col("head").alias("own_head"), outside.alias("height_outside"))
+    )

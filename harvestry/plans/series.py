@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from harvestry.functions.columns import all_present
 from harvestry.operators.latest import latest_per_key
-from harvestry.operators.lookup import join_lookup
-from harvestry.operators.reachability import descendants
+from harvestry.operators.reachability import hierarchy_rollup
 from harvestry.plans.facts import join_yearly
 from harvestry.plans.figures import national_production
 from harvestry.plans.influences import correlations
-from harvestry.storage.scratch import checkpointed
+from harvestry.storage.scratch import materialized
 
 _PERIOD_KEY = ("series_id", "year", "quarter", "month")
 
@@ -47,50 +46,10 @@ def production_screen(points: DataFrame, crops: DataFrame) -> DataFrame:
 
 def category_rollup(records: DataFrame) -> DataFrame:
     """For every category, the subcategories and different series below it, and how deep they go."""
-    records = checkpointed(records)
-    category = F.col("category_id")
-    edges = records.select(F.col("parent_category_id").alias("parent"), category.alias("child"))
-    itself = records.select(
-        category.alias("ancestor"), category.alias("descendant"), F.lit(0).alias("distance")
-    ).distinct()
-    reached = descendants(edges).unionByName(itself)
-    own_counts, shared = _own_and_shared_series(records)
-    shape = (
-        reached.join(own_counts, "descendant", "left")
-        .groupBy("ancestor")
-        .agg(
-            (F.count("*") - 1).alias("num_subcategories"),
-            F.sum("num_own").alias("num_own"),
-            F.max("distance").alias("levels_below"),
-            (F.min("distance") == 0).alias("has_record"),
-        )
-        .where("has_record")
+    records = materialized(records, "categories")
+    category = F.col("category_id").alias("node")
+    rolled_up = hierarchy_rollup(
+        records.select(category, F.col("parent_category_id").alias("parent")),
+        records.select(category, F.explode("childseries").alias("item")),
     )
-    shared_counts = (
-        reached.join(shared, "descendant")
-        .groupBy("ancestor")
-        .agg(F.count_distinct("series").alias("num_shared"))
-    )
-    return shape.join(shared_counts, "ancestor", "left").select(
-        F.col("ancestor").alias("category_id"),
-        "num_subcategories",
-        (F.zeroifnull("num_own") + F.zeroifnull("num_shared")).alias("num_series"),
-        "levels_below",
-    )
-
-
-def _own_and_shared_series(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per category, the number of series that it alone lists; and the listings of all other series.
-
-    A series with a single category can't be counted twice, so it needn't travel to each ancestor.
-    """
-    listings = records.select(
-        F.col("category_id").alias("descendant"), F.explode("childseries").alias("series")
-    ).where(all_present("series"))
-    homes = listings.groupBy("series").agg(
-        F.min("descendant").alias("descendant"), F.max("descendant").alias("last_home")
-    )
-    has_one_home = F.col("descendant") == F.col("last_home")
-    own_counts = homes.where(has_one_home).groupBy("descendant").agg(F.count("*").alias("num_own"))
-    shared = homes.where(~has_one_home).select("series")
-    return own_counts, join_lookup(listings, shared, ["series"], "left_semi").distinct()
+    return rolled_up.toDF("category_id", "num_subcategories", "num_series", "levels_below")
