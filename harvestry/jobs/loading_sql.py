@@ -88,12 +88,17 @@ FACTS_OF_THE_NINETIES = f"SELECT * FROM {shared.FACTS} WHERE year BETWEEN 1990 A
 CURRENT_ITEMS = """
 WITH uses AS (
     SELECT item_code, item, year, count(*) AS reports FROM crop_records
-    WHERE item_code IS NOT NULL AND item IS NOT NULL AND year IS NOT NULL GROUP BY ALL)
-SELECT item_code, item AS item_name, min(year) OVER (PARTITION BY item_code, item) AS named_since,
+    WHERE item_code IS NOT NULL GROUP BY ALL),
+names AS (
+    SELECT *, sum(reports) OVER named AS total,
+           min(year) FILTER (item IS NOT NULL) OVER named AS named_since
+    FROM uses WINDOW named AS (PARTITION BY item_code, item))
+SELECT item_code, item AS item_name, named_since,
        count(DISTINCT item) OVER (PARTITION BY item_code) AS num_names
-FROM uses
+FROM names
 QUALIFY row_number() OVER (
-    PARTITION BY item_code ORDER BY year DESC, reports DESC, item DESC) = 1"""
+    PARTITION BY item_code
+    ORDER BY item IS NULL, year DESC NULLS LAST, reports DESC, total DESC, item DESC) = 1"""
 
 ELEMENT_UNITS = """
 WITH usual AS (

@@ -128,14 +128,19 @@ WHERE key_value IS NOT NULL
 GROUP BY ALL HAVING 100 * count(*) >= (SELECT count(*) FROM crop_records)"""
 
 TYPING_SLIPS = f"""
-WITH compared AS (
-    SELECT *, median(abs(value)) OVER nearby AS usual_value,
-           abs(value) >= 100 * usual_value OR usual_value >= 100 * abs(value) AS is_far_off
-    FROM {shared.largest_figures("crop_records")} WHERE value <> 0
+WITH reports AS (
+    SELECT DISTINCT {shared.FIGURE_KEY}, value FROM crop_records
+    WHERE {shared.HAS_FIGURE_KEY} AND value <> 0),
+levels AS (
+    SELECT {shared.FIGURE_KEY},
+           CASE WHEN count(*) OVER nearby >= 3 THEN median(size) OVER nearby END AS usual_value
+    FROM (SELECT {shared.FIGURE_KEY}, max(abs(value)) AS size FROM reports GROUP BY ALL)
     WINDOW nearby AS (
         PARTITION BY area_code, item_code, element_code ORDER BY year
-        ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
-    QUALIFY count(*) OVER nearby >= 3)
+        ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)),
+compared AS (
+    SELECT *, abs(value) >= 100 * usual_value OR usual_value >= 100 * abs(value) AS is_far_off
+    FROM reports JOIN levels USING ({shared.FIGURE_KEY}))
 SELECT * EXCLUDE (is_far_off),
        abs(value) / if(is_far_off, 10 ** round(log10(abs(value) / usual_value)), 1)
            AS suggested_value

@@ -8,9 +8,10 @@ from harvestry.domain import MONTHS
 from harvestry.functions.columns import all_present, ratio_to_positive
 from harvestry.functions.statistics import median_of_sorted
 from harvestry.operators.checks import key_violations, orphans, union_all
+from harvestry.operators.lookup import join_lookup
 from harvestry.plans import dimensions
 from harvestry.plans.facts import distinct_facts, fact_candidates, join_yearly
-from harvestry.plans.figures import largest_figures, side_by_side, through_years
+from harvestry.plans.figures import side_by_side, through_years
 
 # Reported yields are rounded, so they may miss the implied yield by this much plus this share.
 _YIELD_SLACK = 1.0
@@ -160,29 +161,37 @@ def yield_consistency(crops: DataFrame) -> DataFrame:
 
 
 def typing_slips(crops: DataFrame, factor: float = 100.0) -> DataFrame:
-    """Figures that are negative, or ``factor`` times too large or small for their series.
+    """Every different reported value that is negative, or ``factor`` times too large or small.
 
-    ``usual_value`` is the median size of the figure and its neighbours, zeros aside.
-    ``suggested_value`` drops the sign and, for a figure that far off, moves the decimal point to
-    where it comes nearest the usual value. A series needs three figures to be judged.
+    ``usual_value`` is the median size of the year and its neighbours in the series, zeros aside;
+    a year goes by its greatest size, and a series of under three years has no usual value.
+    ``suggested_value`` drops the sign and, for a value that far off, moves the decimal point to
+    where it comes nearest the usual one.
     """
     value, size, usual = F.col("value"), F.abs("value"), F.col("usual_value")
+    reports = crops.where(all_present(*domain.FIGURE_KEY) & (value != 0))
+    years = reports.groupBy(*domain.FIGURE_KEY).agg(
+        F.max(size).alias("size"), F.min(value).alias("lowest")
+    )
     series = through_years("area_code", "item_code", "element_code")
-    nearby = F.array(*(F.lag(size, by).over(series) for by in range(-_NEIGHBOURS, _NEIGHBOURS + 1)))
-    # Hardly any figure passes this cheap test, so hardly any needs its median.
-    is_doubtful = (value < 0) | (F.array_max("nearby") >= factor * F.array_min("nearby"))
+    nearby = (F.lag("size", by).over(series) for by in range(-_NEIGHBOURS, _NEIGHBOURS + 1))
+    # Hardly any year passes this cheap test, so hardly any needs its median or its other reports.
+    is_doubtful = F.array_max("nearby") >= factor * F.least("lowest", F.array_min("nearby"))
+    median = F.when(F.size("nearby") > _NEIGHBOURS, median_of_sorted(F.col("nearby")))
+    doubtful = (
+        years.withColumn("nearby", F.array(*nearby))
+        .where(is_doubtful)
+        .withColumn("nearby", F.sort_array(F.array_compact("nearby")))
+        .select(*domain.FIGURE_KEY, median.alias("usual_value"))
+    )
     is_far_off = (size >= factor * usual) | (usual >= factor * size)
     places = F.when(is_far_off, F.round(F.log10(size) - F.log10(usual))).otherwise(0)
-    suggestion = size / F.pow(10, places)
+    suggestion = (size / F.pow(10, places)).alias("suggested_value")
     return (
-        largest_figures(crops)
-        .where(value != 0)
-        .withColumn("nearby", nearby)
-        .where(is_doubtful)
-        .withColumn("nearby", F.sort_array(F.array_compact("nearby")))
-        .withColumn("usual_value", median_of_sorted(F.col("nearby")))
-        .where((F.size("nearby") > _NEIGHBOURS) & ((value < 0) | is_far_off))
-        .select(*domain.FIGURE_KEY, value, usual, suggestion.alias("suggested_value"))
+        join_lookup(reports, doubtful, domain.FIGURE_KEY, "inner")
+        .where((value < 0) | is_far_off)
+        .select(*domain.FIGURE_KEY, value, usual, suggestion)
+        .distinct()
     )
 
 

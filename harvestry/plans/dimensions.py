@@ -41,21 +41,26 @@ def one_name_per_code(dimension: DataFrame) -> DataFrame:
 def current_items(crops: DataFrame) -> DataFrame:
     """One row per crop code with the name in current use, the year it came up, and ``num_names``.
 
-    The current name is the one that most reports of the code's latest year carry.
+    The current name is the one that most reports of the code's latest named year carry, and on a
+    tie the one used most in all years. A code that never has a name stays, without one.
     """
-    latest_use = F.struct("year", "count")
     names = (
-        crops.where(all_present("item_code", "item", "year"))
+        crops.where(all_present("item_code"))
         .groupBy("item_code", "item", "year")
         .count()
         .groupBy("item_code", "item")
-        .agg(F.min("year").alias("named_since"), F.max(latest_use).alias("latest_use"))
+        .agg(
+            F.min("year").alias("named_since"),
+            F.max(F.struct("year", "count")).alias("latest_use"),
+            F.sum("count").alias("uses"),
+        )
     )
-    current = F.max(F.struct("latest_use", "item", "named_since"))
+    claim = F.struct("latest_use", "uses", "item", "named_since")
+    current = F.max(F.when(all_present("item"), claim))
     return names.groupBy("item_code").agg(
         current["item"].alias("item_name"),
         current["named_since"].alias("named_since"),
-        F.count("*").alias("num_names"),
+        F.count("item").alias("num_names"),
     )
 
 

@@ -23,6 +23,13 @@ def test_a_new_name_replaces_a_long_used_one_but_a_stray_spelling_does_not(spark
     assert_rows(dimensions.current_items(rows), [(1, "Rye, all kinds", 2000, 3)])
 
 
+def test_every_code_stays_and_long_use_breaks_a_tie_between_names(spark):
+    rye = [*(crop(1, year, item="Rye") for year in range(1960, 2002)), crop(1, 2001, item="Rye ")]
+    rows = crops(spark, *rye, crop(2, item=None), crop(3, None, item="Oats"))
+    expected = [(1, "Rye", 1960, 2), (2, None, None, 0), (3, "Oats", None, 1)]
+    assert_rows(dimensions.current_items(rows), expected)
+
+
 def test_a_measure_gets_its_usual_unit_or_none(spark):
     units = ["tonnes", "tonnes", "t", None, None, None]
     rows = crops(spark, *(crop(unit=unit) for unit in units), crop(element="Yield", unit=None))
@@ -45,6 +52,14 @@ def test_slips_are_found_without_blaming_their_neighbours_or_a_lasting_jump(spar
     assert_rows(slips, [(1, 2000, 52.0), (1, 2004, 49.0), (1, 2006, 48.0)])
 
 
+def test_slips_in_second_reports_and_in_short_series_are_found(spark):
+    steady = [crop(1, year, 50.0) for year in range(2000, 2009)]
+    mistyped = [crop(1, 2001, -50.0), crop(1, 2007, 0.05), crop(2, 2000, -7.0)]
+    rows = crops(spark, *steady, *mistyped, *mistyped)
+    slips = audits.typing_slips(rows).select("value", "usual_value", "suggested_value")
+    assert_rows(slips, [(-50.0, 50.0, 50.0), (0.05, 50.0, 50.0), (-7.0, None, 7.0)])
+
+
 def test_a_missing_winter_and_a_doubled_summer_do_not_make_a_year_warm(spark):
     months = {year: list(MONTHS) for year in range(2000, 2009)} | {2009: [6, 7, 7, 8]}
     rows = [
