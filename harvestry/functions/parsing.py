@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ISO_DATE = "YYYY-MM-DD"
+ISO_TIME = "iso"
 AUTO = "auto"
 
 _INTEGER = r"-?[0-9]+"
 _DECIMAL = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
+_FRACTION = r"(?<=:[0-9]{2}:[0-9]{2})\.([0-9]+)"
 
 # The parts of an SQL date or time format, each with its Spark pattern and the text it stands for.
 _FORMAT_PARTS = {
@@ -64,13 +66,20 @@ def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
     return parse_time(text, date_format).cast("date")
 
 
-def parse_time(text: Column, time_format: str = AUTO) -> Column:
+def parse_time(text: Column, time_format: str = ISO_TIME) -> Column:
     """A time written in an SQL format, as a zoneless UTC timestamp.
 
-    ``auto`` reads an ISO date, ``T`` or a space, the time to the second and an optional offset.
+    ``iso`` reads an ISO date, ``T`` or a space, the time to the second and an optional offset.
+    ``auto`` also reads a bare date, and a fraction of a second down to microseconds.
     A time without an offset is UTC already. The session's time zone plays no part.
     """
     if time_format == AUTO:
+        is_bare = F.length(text) == len(ISO_DATE)
+        whole = F.regexp_replace(text, _FRACTION, "")
+        whole = F.concat(whole, F.when(is_bare, " 00:00:00").otherwise(""))
+        micros = F.rpad(F.regexp_extract(text, _FRACTION, 1), 6, "0").cast("int")
+        return F.timestamp_add("MICROSECOND", micros, parse_time(whole))
+    if time_format == ISO_TIME:
         offset = F.when(F.length(text) == _LENGTH_WITHOUT_OFFSET, "Z").otherwise("")
         text = F.concat(F.translate(text, "T", " "), offset)
         time_format = "YYYY-MM-DD HH24:MI:SSOF"
@@ -102,7 +111,7 @@ def parse_field(
     match kind:
         case T.StringType():
             return text
-        case T.IntegerType() | T.LongType():
+        case T.IntegralType():
             return parse_integer(text, kind)
         case T.DoubleType():
             return parse_decimal(text)

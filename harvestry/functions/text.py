@@ -25,6 +25,17 @@ def decode_line(raw: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
+def decode_latin_1_as_utf8(text: Column) -> Column:
+    """The same for bytes that were read as Latin-1 text, which may hold line feeds."""
+    parts = F.split(text, REPLACEMENT_CHARACTER.encode().decode("latin-1"))
+
+    def repaired(part: Column) -> Column:
+        decoded = F.make_valid_utf8(F.encode(part, "iso-8859-1").cast("string"))
+        return F.translate(decoded, REPLACEMENT_CHARACTER, "?")
+
+    return F.array_join(F.transform(parts, repaired), REPLACEMENT_CHARACTER)
+
+
 @cache
 def _base_letters() -> dict[str, str]:
     """Map each capital or accented letter to the lower-case ASCII letter in its NFD form."""

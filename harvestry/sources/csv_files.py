@@ -2,13 +2,21 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from harvestry.functions.parsing import parse_field
+from harvestry.functions.text import decode_latin_1_as_utf8
+from harvestry.operators.checks import DataQualityError
 from harvestry.schemas import STRING, as_text
-from harvestry.sources.delimited import QUOTING, STANDARD_CSV, Layout, spark_separator
+from harvestry.sources.delimited import (
+    QUOTING,
+    STANDARD_CSV,
+    Layout,
+    ends_in_quotes,
+    spark_separator,
+)
 
 
 def write_csv(rows: DataFrame, folder: str, *, replace: bool = False) -> None:
@@ -24,18 +32,26 @@ def read_csv(
     layout: Layout = STANDARD_CSV,
     *,
     lenient: Collection[str] = (),
+    trusted: bool = False,
 ) -> DataFrame:
     """Read CSV files whose quoted fields may hold line breaks, binding fields by position.
 
     A malformed record fails the read, except that text which doesn't convert reads as null in the
-    ``lenient`` columns. Each file is read by one task, so large sources should come in many files
-    or, if no record spans lines, go through ``parse_lines``.
+    ``lenient`` columns. Each invalid UTF-8 sequence reads as ``?``. Quotes and bytes are tested in
+    a pass of their own, which ``trusted`` saves for files that ``write_csv`` wrote.
+
+    Each file is read by one task, so large sources should come in many files or, if no record
+    spans lines, go through ``parse_lines``.
     """
     if layout.header_lines > 1:
         raise ValueError("files whose records may span lines can have one header line at most")
+    is_utf8 = trusted or _inspect(spark, path, layout.delimiter)
+    # Latin-1 hands every byte through, so that invalid ones can be told from a real U+FFFD.
+    encoding = "utf-8" if is_utf8 else "iso-8859-1"
     reader = spark.read.schema(as_text(columns.names)).options(
-        sep=spark_separator(layout.delimiter),
+        sep=spark_separator(layout.delimiter).encode().decode(encoding),
         header=layout.header_lines == 1,
+        encoding=encoding,
         multiLine=True,
         mode="FAILFAST",
         **QUOTING,
@@ -43,6 +59,8 @@ def read_csv(
 
     def typed(field: StructField) -> Column:
         text = F.coalesce(F.col(field.name), F.lit(""))
+        if not is_utf8:
+            text = decode_latin_1_as_utf8(text)
         value = parse_field(text, field.dataType, layout.date_format, layout.time_format)
         if field.name in lenient or field.dataType == STRING:
             return value
@@ -50,3 +68,37 @@ def read_csv(
         return F.coalesce(value, F.when(text != "", failure))
 
     return reader.csv(path).select(*(typed(field).alias(field.name) for field in columns))
+
+
+def _inspect(spark: SparkSession, path: str, delimiter: str) -> bool:
+    """Fail unless every quoted field closes where it should; return whether all bytes are UTF-8.
+
+    A line starts outside or inside quotes, and is judged both ways. It keeps that state, flips it
+    or sets it, so the state after it follows from the last line that set one and the flips since.
+    """
+    line, outside, inside = F.col("value"), F.col("outside"), F.col("inside")
+    notable = spark.read.text(path).where(line.contains('"') | ~F.is_valid_utf8(line))
+    judged = notable.select(
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.is_valid_utf8(line).alias("is_utf8"),
+        ends_in_quotes(line, delimiter).alias("outside"),
+        ends_in_quotes(F.concat(F.lit('"'), line), delimiter).alias("inside"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("place")
+    sets = F.when(F.coalesce(outside == inside, F.lit(True)), F.coalesce(outside, inside))
+    flipped = F.count_if(outside & ~inside).over(in_file) % 2 == 1
+    last_set = F.last(sets != F.col("flipped"), ignorenulls=True).over(in_file)
+    was_open = F.lag("is_open", default=False).over(in_file)
+    is_misplaced = F.when(was_open, inside).otherwise(outside).isNull()
+    never_closes = F.col("is_open") & F.lead("place").over(in_file).isNull()
+    bad_file, is_utf8 = (
+        judged.withColumn("flipped", flipped)
+        .withColumn("is_open", F.coalesce(last_set, F.lit(False)) != F.col("flipped"))
+        .withColumn("bad_file", F.when(is_misplaced | never_closes, F.col("file_path")))
+        .agg(F.min("bad_file"), F.every("is_utf8"))
+        .first()
+    )
+    if bad_file:
+        raise DataQualityError(f"a quoted field doesn't close at its end in {bad_file}")
+    return is_utf8 is not False

@@ -38,7 +38,8 @@ class Layout:
         delimiter: The character between fields.
         header_lines: How many lines to skip at the top of each file.
         date_format: The SQL format of dates, such as ``DD/MM/YYYY``.
-        time_format: The SQL format of times, or ``auto`` for ISO times with an optional offset.
+        time_format: The SQL format of times, or ``auto`` for ISO dates and times, with or without a
+            fraction of a second and an offset.
     """
 
     delimiter: str = ","
@@ -55,6 +56,9 @@ class Layout:
 
 STANDARD_CSV = Layout()
 
+# The inside of a quoted field. Possessive repeats never backtrack, so the time is linear.
+_QUOTED = '[^"]*+(?:""[^"]*+)*+'
+
 
 def parse_lines(lines: DataFrame, columns: StructType, layout: Layout = STANDARD_CSV) -> DataFrame:
     """One row per data line: the line itself, its fields by position, and what is wrong with it.
@@ -107,6 +111,14 @@ def malformed_lines(
     return parsed.where(F.col("reason").isNotNull()).drop(*columns.names)
 
 
+def ends_in_quotes(line: Column, delimiter: str) -> Column:
+    """Whether a line leaves a quoted field open; null if a quote closes before its field ends."""
+    field = f"(?:{_any_field(delimiter)})"
+    leading = f"(?:{field}\\{delimiter})*+"
+    is_open = fully_matches(line, f'{leading}"{_QUOTED}')
+    return F.when(fully_matches(line, leading + field), False).when(is_open, True)
+
+
 def _has_fields(text: Column, fields: Sequence[str], delimiter: str) -> Column:
     """True if the line consists of one field for each of these regular expressions."""
     return fully_matches(text, f"\\{delimiter}".join(f"(?:{field})" for field in fields))
@@ -114,8 +126,7 @@ def _has_fields(text: Column, fields: Sequence[str], delimiter: str) -> Column:
 
 def _any_field(delimiter: str) -> str:
     """A regular expression for a bare field or a quoted one that closes."""
-    # Possessive repeats never backtrack, so the time is linear in the length of the line.
-    return f'"[^"]*+(?:""[^"]*+)*+"|(?!")[^\\{delimiter}]*+'
+    return f'"{_QUOTED}"|(?!")[^\\{delimiter}]*+'
 
 
 def _sure_field(field: StructField, layout: Layout) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from harvestry.domain import CHEM_INDEX_SERIES
+from harvestry.functions.parsing import ISO_TIME
 from harvestry.operators.checks import require_no_rejects, union_all
 from harvestry.plans.audits import file_quality
 from harvestry.schemas import SERIES_EXTRACT
@@ -20,9 +21,10 @@ from harvestry.warehouse import tables
 from harvestry.warehouse.catalog import Warehouse
 
 EXTRACT_FOLDER = "chem_index_extract"
+_EXTRACT = Layout(time_format=ISO_TIME)
 
 # These only describe a series. If one can't be read, the points are still worth loading.
-_OPTIONAL_INDEX_COLUMNS = ("start_year", "end_year", "last_historical_period", "last_updated")
+_OPTIONAL_COLUMNS = ("start_year", "end_year", "last_historical_period", "last_updated")
 
 
 def stage_delimited(
@@ -59,9 +61,9 @@ def stage_multiline(
     """Stage files whose quoted fields may hold line breaks, and return the table.
 
     After a malformed record there is no telling where the next one starts, so nothing can be set
-    aside: such a record fails the load before the table is touched.
+    aside: such a record fails the load, and the table stays as it was.
     """
-    records = materialized(read_csv(warehouse.spark, path, spec.schema, layout), spec.name)
+    records = read_csv(warehouse.spark, path, StructType(spec.supplied_fields), layout)
     return warehouse[spec].load(records, truncate=truncate)
 
 
@@ -114,14 +116,16 @@ def extract_index(
     warehouse[tables.EXTRACT_REJECTS].replace(rejects)
     folder = (warehouse.root / EXTRACT_FOLDER).path
     write_csv(points.where(is_usable).select(*SERIES_EXTRACT.names), folder, replace=True)
-    return read_csv(warehouse.spark, folder, SERIES_EXTRACT)
+    return read_csv(warehouse.spark, folder, SERIES_EXTRACT, trusted=True)
 
 
 def stage_index_extract(warehouse: Warehouse) -> DataFrame:
     """Replace the staged index points with those of the CSV extract, and return the table."""
     spec = tables.STAGE_AGRI_CHEMICAL
     folder = (warehouse.root / EXTRACT_FOLDER).path
-    points = read_csv(warehouse.spark, folder, spec.schema, lenient=_OPTIONAL_INDEX_COLUMNS)
+    points = read_csv(
+        warehouse.spark, folder, spec.schema, _EXTRACT, lenient=_OPTIONAL_COLUMNS, trusted=True
+    )
     return warehouse[spec].replace(points)
 
 

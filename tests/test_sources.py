@@ -10,11 +10,14 @@ import pytest
 
 from harvestry import Layout, schemas
 from harvestry.domain import CHEM_INDEX_SERIES
+from harvestry.operators.checks import DataQualityError
 from harvestry.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, schema
 from harvestry.sources import bulk_file
 from harvestry.sources.csv_files import read_csv, write_csv
 from harvestry.sources.delimited import malformed_lines, parse_lines
 from harvestry.sources.lines import delimited_lines
+from harvestry.warehouse import tables
+from harvestry.warehouse.staging import stage_multiline
 from tests.building import frame, numbered
 from tests.comparing import assert_rows
 
@@ -152,6 +155,31 @@ def test_a_malformed_record_fails_the_csv_read(spark, tmp_path, record, message)
         read_csv(spark, str(tmp_path), schema(number=INT, word=STRING)).collect()
 
 
+@pytest.mark.parametrize(
+    "records",
+    [
+        'X,"open\nY,second\nZ,third',
+        'X,"open\nY,"second"',
+        'X,"closed"early',
+        'W,5" nail\nX,"two\nlines"\nY,"open""',
+    ],
+)
+def test_a_quote_out_of_place_fails_before_the_table_is_touched(warehouse, tmp_path, records):
+    (tmp_path / "in.csv").write_text(f"code,text\n{records}\n")
+    with pytest.raises(DataQualityError, match="in.csv"):
+        stage_multiline(warehouse, tables.STAGE_FLAG, str(tmp_path / "in.csv"), truncate=True)
+    assert not warehouse.root.exists()
+
+
+def test_records_that_span_lines_get_the_same_repairs_as_lines(warehouse, tmp_path):
+    records = b'A,C\xf4te\nB,"\xef\xbf\xbd\xe2\x82\n""\xc3\xa9"""\nC,5" nail\n"D\n","\n"\n'
+    (tmp_path / "in.csv").write_bytes(b"code,text\n" + records)
+    assert_rows(
+        stage_multiline(warehouse, tables.STAGE_FLAG, str(tmp_path / "in.csv")),
+        [("A", "C?te"), ("B", '\ufffd?\n"é"'), ("C", '5" nail'), ("D\n", "\n")],
+    )
+
+
 def test_the_named_series_keeps_what_it_cannot_use_with_a_reason(spark):
     pairs = [["1963", 103.5], [1962, None], ["2020Q1", 1], ["2020.0", 1], ["1960"], ["1959", "NA"]]
     lines = [
