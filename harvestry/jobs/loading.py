@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestry.domain import FACT_COLUMNS
+from harvestry.operators.lookup import join_where_keyed
 from harvestry.plans import areas, dimensions, facts
 from harvestry.sources.dataset import Dataset
 from harvestry.warehouse import loading, tables
@@ -105,7 +106,8 @@ def load_fact_all_areas(spark: SparkSession, data_dir: str, target: str | None =
     fact = loading.load_world_fact(warehouse, crops, readings)
     loading.require_rows(warehouse, tables.WORLD_CROP_PRODUCTION)
     temperature = warehouse[tables.COUNTRY_TEMPERATURE].read()
-    return facts.with_temperature(fact, temperature, "average_temperature")
+    means = temperature.select("temperature_id", "average_temperature")
+    return join_where_keyed(fact, means, "temperature_id")
 
 
 def star_join_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

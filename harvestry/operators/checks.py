@@ -44,7 +44,8 @@ def check_row_counts(tables: Mapping[str, DataFrame], *, gate: bool = True) -> D
         log.info("table %s holds %d rows", count.table_name, count.num_records)
     if gate and (empty := [count.table_name for count in counts if not count.passed]):
         raise EmptyTableError(empty)
-    return report
+    counted = F.array(*(F.struct(*map(F.lit, count)).cast(report.schema) for count in counts))
+    return report.sparkSession.range(1, numPartitions=1).select(F.inline(counted))
 
 
 def require_no_rejects(screened: DataFrame, details: Sequence[str]) -> None:

@@ -15,3 +15,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     follows straight on an aggregation by the same key.
     """
     return rows.join(materialized(lookup, "lookup"), list(key), how)
+
+
+def join_where_keyed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join of stored rows whose key is often null; those rows bypass the shuffle."""
+    joined = rows.where(rows[key].isNotNull()).join(lookup, key, "left")
+    return rows.where(rows[key].isNull()).unionByName(joined, allowMissingColumns=True)
