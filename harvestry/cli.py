@@ -2,11 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from harvestry.domain import CHEM_INDEX_SERIES
 from harvestry.jobs import (
@@ -22,18 +23,23 @@ from harvestry.jobs import (
     streams,
 )
 from harvestry.operators.checks import DataQualityError, check_row_counts
+from harvestry.schemas import CROP_REVISION
 from harvestry.session import build_session
 from harvestry.sources.csv_files import write_csv
 from harvestry.sources.delimited import Layout
+from harvestry.storage.spec import TableSpec
 from harvestry.warehouse import tables
-from harvestry.warehouse.catalog import Warehouse
+from harvestry.warehouse.catalog import UnknownTableError, Warehouse
+from harvestry.warehouse.daily import apply_delivery
 from harvestry.warehouse.loading import require_rows
-from harvestry.warehouse.refresh import Refresh, RetryPolicy, Sources, Subject
+from harvestry.warehouse.refresh import Delimited, Refresh, RetryPolicy, Sources, Subject
 from harvestry.warehouse.staging import extract_index, stage_delimited, stage_multiline
+from harvestry.warehouse.user_tables import StagedTable
 
 log = logging.getLogger("harvestry")
 
 _SOURCE_HELP = "text files or a table of lines"
+_LAYOUT_HELP = 'as JSON, such as {"delimiter": "|", "header_lines": 0}'
 _TRUNCATE_HELP = "replace the rows instead of appending"
 
 _JOB_MODULES = (
@@ -57,13 +63,13 @@ JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data failed a gate."""
+    """Run one command. The exit status is 1 if the data failed a gate or a table is unknown."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         options.command(options)
-    except DataQualityError as error:
+    except (DataQualityError, UnknownTableError) as error:
         log.error("stopped: %s", error)
         return 1
     return 0
@@ -72,10 +78,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(options: argparse.Namespace) -> None:
     run = Refresh(
         Warehouse(build_session(), options.target),
-        Sources(options.crops, options.temperatures, options.flags, options.series),
+        Sources(
+            Delimited(options.crops, options.crops_layout),
+            Delimited(options.temperatures, options.temperatures_layout),
+            Delimited(options.flags, options.flags_layout),
+            options.series,
+        ),
         options.run_id,
         RetryPolicy(options.retries, options.retry_delay),
         Subject(options.area, options.country, options.index_name),
+        strict=options.strict,
     )
     run.run()
     run.report().show(truncate=False)
@@ -87,27 +99,51 @@ def _extract(options: argparse.Namespace) -> None:
     check_row_counts({"extract": points})
 
 
+def _declare(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.target)
+    columns, required = StructType.fromDDL(options.columns), tuple(options.required)
+    order = tuple(options.order_by)
+    warehouse.declare(TableSpec(options.table, columns, options.identity, required, order_by=order))
+
+
 def _stage(options: argparse.Namespace) -> None:
-    warehouse, spec = Warehouse(build_session(), options.target), tables.BY_NAME[options.table]
+    warehouse = Warehouse(build_session(), options.target)
+    spec = warehouse.spec(options.table)
     layout = Layout(
         options.delimiter, options.header_lines, options.date_format, options.time_format
     )
-    stage_lines = partial(stage_delimited, strict=options.strict)
-    stage = stage_multiline if options.multiline else stage_lines
-    stage(warehouse, spec, options.source, layout, truncate=options.truncate)
+    source, truncate, strict = options.source, options.truncate, options.strict
+    if options.multiline:
+        stage_multiline(warehouse, spec, source, layout, truncate=truncate)
+    elif spec in tables.STAGING or spec.reject_schema:
+        stage_delimited(warehouse, spec, source, layout, truncate=truncate, strict=strict)
+    else:
+        StagedTable(spec, source, layout).load(warehouse, truncate=truncate, strict=strict)
     require_rows(warehouse, spec)
 
 
 def _insert(options: argparse.Namespace) -> None:
-    warehouse, spec = Warehouse(build_session(), options.target), tables.BY_NAME[options.table]
+    warehouse = Warehouse(build_session(), options.target)
+    spec = warehouse.spec(options.table)
     warehouse.insert_select(
         spec, options.query, truncate=options.truncate, by_position=options.by_position
     )
 
 
 def _check(options: argparse.Namespace) -> None:
-    specs = (tables.BY_NAME[name] for name in options.tables)
-    require_rows(Warehouse(build_session(), options.target), *specs)
+    warehouse = Warehouse(build_session(), options.target)
+    require_rows(warehouse, *map(warehouse.spec, options.tables))
+
+
+def _update(options: argparse.Namespace) -> None:
+    spark = build_session()
+    delivery = spark.read.schema(CROP_REVISION).parquet(options.delivery)
+    apply_delivery(Warehouse(spark, options.target), delivery, options.area)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.target)
+    warehouse[warehouse.spec(options.table)].compact(options.file_mib << 20, options.order_by)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -128,6 +164,10 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.write.parquet(options.output)
 
 
+def _layout(text: str) -> Layout:
+    return Layout(**json.loads(text))
+
+
 def _settings(job: Callable) -> list[inspect.Parameter]:
     """A job's optional parameters, each of which is offered as an option."""
     parameters = inspect.signature(job).parameters.values()
@@ -151,16 +191,32 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--index-name", default=CHEM_INDEX_SERIES)
     extract.add_argument("--strict", action="store_true", help="fail on a broken line or pair")
 
+    declare = warehouse_command("declare", _declare, "declare a table of your own")
+    declare.add_argument("table")
+    declare.add_argument("columns", help="such as 'year INT, rainfall DOUBLE'")
+    declare.add_argument("--identity", help="a BIGINT column that loads fill with ids")
+    declare.add_argument("--required", nargs="+", default=(), help="columns that refuse nulls")
+    declare.add_argument("--order-by", nargs="+", default=())
+
     _add_stage_options(warehouse_command("stage", _stage, "load delimited files"))
 
     insert = warehouse_command("insert", _insert, "load the result of a query into a table")
-    insert.add_argument("table", choices=tables.BY_NAME, metavar="TABLE")
+    insert.add_argument("table")
     insert.add_argument("query")
     insert.add_argument("--by-position", action="store_true", help="ignore the columns' names")
     insert.add_argument("--truncate", action="store_true", help=_TRUNCATE_HELP)
 
     check = warehouse_command("check", _check, "count the rows of tables and fail on an empty one")
-    check.add_argument("tables", nargs="+", choices=tables.BY_NAME, metavar="TABLE")
+    check.add_argument("tables", nargs="+", metavar="TABLE")
+
+    update = warehouse_command("update", _update, "take revisions into the stored star schema")
+    update.add_argument("delivery", help="a Parquet table of crop revisions")
+    update.add_argument("--area", default=Subject.area, help="whose crop figures are the facts")
+
+    compact = warehouse_command("compact", _compact, "merge a table's small files and sort it")
+    compact.add_argument("table")
+    compact.add_argument("--file-mib", type=int, default=128, help="the size of file to aim for")
+    compact.add_argument("--order-by", nargs="+", default=(), help="else the declared order")
 
     sql = warehouse_command("sql", _query, "query the stored tables")
     sql.add_argument("query")
@@ -173,6 +229,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_refresh_options(command: argparse.ArgumentParser) -> None:
     for source in ("crops", "temperatures", "flags", "series"):
         command.add_argument(f"--{source}", required=True, help=_SOURCE_HELP)
+    for source in ("crops", "temperatures", "flags"):
+        command.add_argument(f"--{source}-layout", type=_layout, default="{}", help=_LAYOUT_HELP)
+    command.add_argument("--strict", action="store_true", help="fail on a malformed line or pair")
     command.add_argument("--area", default=Subject.area, help="whose crop figures become facts")
     command.add_argument("--country", default=Subject.country, help="whose temperatures to load")
     command.add_argument("--index-name", default=Subject.index_name, help="which series to load")
@@ -182,7 +241,7 @@ def _add_refresh_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_stage_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("table", choices=[spec.name for spec in tables.STAGING])
+    command.add_argument("table")
     command.add_argument("source", help=_SOURCE_HELP)
     command.add_argument("--delimiter", default=Layout.delimiter)
     command.add_argument("--header-lines", type=int, default=Layout.header_lines)

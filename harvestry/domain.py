@@ -24,4 +24,5 @@ REQUIRED_FACT_COLUMNS = ("item_code", "element_code", "year", "flag_code")
 
 # What identifies a reported figure, and what orders its revisions from oldest to newest.
 FIGURE_KEY = ("area_code", "item_code", "element_code", "year")
+FACT_KEY = ("item_code", "element_code", "year")
 REVISION_ORDER = ("released_at", "revision_id")

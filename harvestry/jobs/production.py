@@ -19,6 +19,13 @@ def production_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.growth_rates(Dataset(spark, data_dir).read("crop_records"))
 
 
+def production_trend_breaks(
+    spark: SparkSession, data_dir: str, *, min_years: int = 10
+) -> DataFrame:
+    """Find the year in which each series' trend broke, and its growth before and after."""
+    return trends.trend_breaks(Dataset(spark, data_dir).read("crop_records"), min_years)
+
+
 def production_moving_average(spark: SparkSession, data_dir: str, *, years: int = 5) -> DataFrame:
     """Smooth every area's production over five years, to show trends without harvest noise."""
     return trends.moving_average(Dataset(spark, data_dir).read("crop_records"), years)

@@ -99,3 +99,26 @@ SELECT *, sum(production) OVER (PARTITION BY item_code, year) AS world_productio
        CASE WHEN world_production > 0 THEN production / world_production END AS share,
        (rank() OVER (PARTITION BY item_code, year ORDER BY production DESC))::INT AS area_rank
 FROM {shared.AREA_PRODUCTION}"""
+
+TREND_BREAKS = f"""
+WITH figures AS (
+    SELECT area_code, item_code, year, ln(production) AS y
+    FROM {shared.AREA_PRODUCTION} WHERE production > 0),
+parts AS (
+    SELECT area_code, item_code, cut.year AS break_year, f.year < cut.year AS is_before,
+           count(*) AS years, regr_slope(f.y, f.year) AS slope,
+           regr_syy(f.y, f.year) - slope * regr_sxy(f.y, f.year) AS squares
+    FROM figures cut JOIN figures f USING (area_code, item_code) GROUP BY 1, 2, 3, 4),
+whole AS (
+    SELECT area_code, item_code, max(years) AS num_years, max_by(squares, years) AS single_error
+    FROM parts GROUP BY ALL),
+splits AS (
+    SELECT area_code, item_code, break_year, a.slope AS growth_before, b.slope AS growth_after,
+           a.squares + b.squares AS split_error
+    FROM parts a JOIN parts b USING (area_code, item_code, break_year)
+    WHERE a.is_before AND NOT b.is_before AND a.years >= 10 AND b.years >= 10
+    QUALIFY split_error <= min(split_error) OVER (PARTITION BY area_code, item_code) + 1e-6)
+SELECT area_code, item_code, num_years, break_year, growth_before, growth_after, split_error,
+       single_error
+FROM splits JOIN whole USING (area_code, item_code)
+QUALIFY break_year = min(break_year) OVER (PARTITION BY area_code, item_code)"""

@@ -1,15 +1,21 @@
 """Jobs that rebuild the whole warehouse from the source files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestry.domain import PRODUCTION
+from harvestry.schemas import TEMPERATURE_READING
 from harvestry.sources.dataset import Dataset
+from harvestry.sources.delimited import Layout
+from harvestry.storage.spec import TableSpec
 from harvestry.warehouse import tables
 from harvestry.warehouse.catalog import Warehouse
 from harvestry.warehouse.constraints import constraint_violations
 from harvestry.warehouse.loading import resolved_fact
-from harvestry.warehouse.refresh import Refresh, Sources, refresh_warehouse
-from harvestry.warehouse.reports import load_decade_report
+from harvestry.warehouse.refresh import Delimited, Refresh, Sources, refresh_warehouse
+from harvestry.warehouse.reports import CROP_CLIMATE, load_decade_report
+from harvestry.warehouse.user_tables import StagedTable
 
 
 def warehouse_full_refresh(
@@ -32,15 +38,34 @@ def warehouse_refresh_restart(
     return restarted.report().select("table_name", "num_records")
 
 
+def warehouse_user_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Refresh from the temperature archive, with two own tables that compare a second source."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
+    archive = Delimited(data.path("temperature_alt_lines"), Layout("|", 0, "DD/MM/YYYY"))
+    second = TableSpec("stage_second_temperature", TEMPERATURE_READING)
+    own = [StagedTable(second, data.path("temperature_lines")), CROP_CLIMATE]
+    sources = replace(Sources.of(data), temperatures=archive)
+    Refresh(warehouse, sources, user_tables=own, strict=strict).run()
+    return warehouse[CROP_CLIMATE.spec].read()
+
+
 def warehouse_key_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Refresh the warehouse, then test the stored star schema against all the keys it declares."""
-    warehouse = refresh_warehouse(spark, Sources.of(Dataset(spark, data_dir)), target)
+    """Test the star schema, refreshed first if it is missing, against all the keys it declares."""
+    warehouse = _filled_warehouse(spark, data_dir, target)
     return constraint_violations(warehouse, [*tables.DIMENSIONS, tables.CROP_PRODUCTION])
 
 
 def warehouse_decade_report(
     spark: SparkSession, data_dir: str, target: str | None = None, *, measure: str = PRODUCTION
 ) -> DataFrame:
-    """Refresh the warehouse, then set each crop's decades beside temperature and index, in SQL."""
-    warehouse = refresh_warehouse(spark, Sources.of(Dataset(spark, data_dir)), target)
-    return load_decade_report(warehouse, measure)
+    """Set each crop's decades beside temperature and index, refreshing a missing star schema."""
+    return load_decade_report(_filled_warehouse(spark, data_dir, target), measure)
+
+
+def _filled_warehouse(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, target)
+    if not all(warehouse[spec].exists() for spec in (*tables.DIMENSIONS, tables.CROP_PRODUCTION)):
+        Refresh(warehouse, Sources.of(Dataset(spark, data_dir))).run()
+    return warehouse

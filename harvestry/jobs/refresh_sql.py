@@ -60,3 +60,12 @@ SELECT item_code, item_name, {shared.DECADE} AS decade, count(*) AS num_years,
 FROM totals LEFT JOIN temperature USING (year) LEFT JOIN {shared.CURRENT_INDEX} USING (year)
 LEFT JOIN (SELECT item_code, min(item_name) AS item_name FROM item GROUP BY ALL) USING (item_code)
 GROUP BY ALL"""
+
+CROP_CLIMATE = f"""{_WAREHOUSE}
+SELECT item_code, element_code, year, max(f.value) AS max_value, max(i.value) AS chem_index,
+       a.average_temperature, b.average_temperature AS second_temperature
+FROM {shared.facts("stage_crop_production")} f
+LEFT JOIN stage_agri_chemical i USING (year)
+LEFT JOIN {shared.temperature_years(f"({staging_sql.STAGED_ARCHIVE})")} a USING (year)
+LEFT JOIN temperature b USING (year)
+GROUP BY ALL"""

@@ -1,12 +1,16 @@
 """Jobs that apply, record and weigh revisions of the crop figures."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestry.domain import FACT_COLUMNS
 from harvestry.plans import revisions
+from harvestry.session import run_together
 from harvestry.sources.dataset import Dataset
-from harvestry.warehouse import revising, tables
+from harvestry.storage.scratch import materialized
+from harvestry.warehouse import daily, loading, revising, tables
 from harvestry.warehouse.catalog import Warehouse
 
 
@@ -36,6 +40,56 @@ def refresh_fact_changed_years(
     return stored.select(*FACT_COLUMNS, F.col("year").isin(years).alias("year_rewritten"))
 
 
+def warehouse_daily_update(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Take the revisions into the star schema, which the first run on a target loads."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
+
+    def first_load() -> None:
+        crops = data.read("crop_records")
+        run_together(
+            spark,
+            partial(loading.load_temperature, warehouse, data.read("temperature_readings")),
+            partial(loading.load_index, warehouse, data.read("chem_index_points")),
+            partial(loading.load_items, warehouse, crops),
+            partial(loading.load_elements, warehouse, crops),
+            partial(loading.load_flags, warehouse, data.read("flag_definitions")),
+        )
+        loading.require_rows(warehouse, *tables.DIMENSIONS)
+        loading.load_fact(warehouse, crops)
+        loading.require_rows(warehouse, tables.CROP_PRODUCTION)
+
+    warehouse.start_once(tables.CROP_PRODUCTION, first_load)
+    daily.apply_delivery(warehouse, data.read("crop_revisions"))
+    return daily.current_facts(warehouse)
+
+
+def compact_appended_table(
+    spark: SparkSession, data_dir: str, target: str | None = None, *, file_mib: int = 128
+) -> DataFrame:
+    """Append each month's revisions to the crop rows, compact, and count each year's files."""
+    data, table = Dataset(spark, data_dir), Warehouse(spark, target)[tables.CROP_ARCHIVE]
+    table.replace(data.read("crop_records"))
+    delivered, month = data.read("crop_revisions"), F.month("received_at")
+    for (number,) in delivered.select(month).distinct().orderBy(1).collect():
+        table.load(delivered.where(month.eqNullSafe(number)).select(*table.spec.schema.names))
+
+    def year_files(is_compact: bool) -> DataFrame:
+        files = table.read().groupBy("year", "_metadata.file_name").count()
+        return files.withColumn("is_compact", F.lit(is_compact))
+
+    before = materialized(year_files(is_compact=False), "files")
+    table.compact(file_mib << 20)
+    is_compact = F.col("is_compact")
+    years = before.union(year_files(is_compact=True)).groupBy("year")
+    return years.agg(
+        F.sum(F.when(is_compact, F.col("count"))).alias("num_rows"),
+        F.count_if(~is_compact).alias("files_before"),
+        F.count_if(is_compact).alias("files_after"),
+    )
+
+
 def revision_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every published version of each figure, with the time in which it was valid."""
     history = revisions.history(Dataset(spark, data_dir).read("crop_revisions"))
@@ -45,7 +99,7 @@ def revision_history(spark: SparkSession, data_dir: str, target: str | None = No
 def figures_as_of(
     spark: SparkSession, data_dir: str, *, moment: str = "2024-04-01 00:00:00"
 ) -> DataFrame:
-    """Reproduce all crop figures as they stood at a past moment, given in UTC."""
+    """Reproduce all crop figures as they were known at a past moment, given in UTC."""
     data = Dataset(spark, data_dir)
     return revisions.as_of(data.read("crop_records"), data.read("crop_revisions"), moment)
 

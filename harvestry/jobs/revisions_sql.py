@@ -1,5 +1,6 @@
 """What the revision jobs return, in DuckDB's SQL."""
 
+from harvestry.jobs.loading_sql import CROP_FACT, resolved_fact
 from harvestry.jobs.shared_sql import FACTS, FIGURE_KEY, HAS_FIGURE_KEY
 
 
@@ -26,19 +27,44 @@ WINNING_REVISIONS = _winners("true")
 
 MERGED_FIGURES = _figures_after(WINNING_REVISIONS)
 
-FIGURES_BY_APRIL = _figures_after(_winners("released_at <= TIMESTAMP '2024-04-01 00:00:00'"))
+FIGURES_BY_APRIL = _figures_after(
+    _winners("greatest(released_at, received_at) <= TIMESTAMP '2024-04-01 00:00:00'")
+)
 
-REVISED_FACTS = f"""
+_NATIONAL_WINNERS = """
 WITH winners AS (
     SELECT item_code, element_code, year, value, flag_code FROM crop_revisions
     WHERE area = 'United States of America' AND item_code IS NOT NULL
       AND element_code IS NOT NULL AND year IS NOT NULL AND flag_code IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY item_code, element_code, year ORDER BY released_at DESC, revision_id DESC) = 1)
+"""
+
+REVISED_FACTS = f"""{_NATIONAL_WINNERS}
 SELECT *, year IN (SELECT year FROM winners) AS year_rewritten FROM (
     SELECT * FROM {FACTS} ANTI JOIN winners USING (item_code, element_code, year)
     UNION ALL SELECT * FROM winners)"""
 
+UPDATED_FACTS = f"""{_NATIONAL_WINNERS},
+first_load AS ({CROP_FACT}),
+updated AS (
+    SELECT *, false AS is_revised
+    FROM first_load ANTI JOIN winners USING (item_code, element_code, year)
+    UNION ALL BY NAME
+    SELECT * REPLACE (crop_production_id + (SELECT count(*) FROM first_load) AS crop_production_id),
+           true AS is_revised
+    FROM {resolved_fact(
+        "(SELECT *, 'United States of America' AS area FROM winners)",
+        "chem_index_points",
+        "temperature_readings",
+    )}),
+names AS (
+    SELECT item_code, min(item) AS item_name
+    FROM (FROM crop_records UNION ALL BY NAME FROM crop_revisions) GROUP BY ALL)
+SELECT crop_production_id, item_code, element_code, year, value, flag_code, is_revised, item_name,
+       chem_value, average_temperature
+FROM updated LEFT JOIN names USING (item_code)"""
+
 FIGURE_HISTORY = f"""
 WITH releases AS (
     SELECT * FROM crop_revisions WHERE {HAS_FIGURE_KEY}

@@ -35,8 +35,12 @@ def history(revisions: DataFrame) -> DataFrame:
 
 
 def as_of(crops: DataFrame, revisions: DataFrame, moment: str) -> DataFrame:
-    """One row per key, as published up to a UTC time such as ``2024-03-31 12:00:00``."""
-    released = revisions.where(F.col("released_at") <= F.lit(moment).cast("timestamp_ntz"))
+    """One row per key, as known at a UTC time such as ``2024-03-31 12:00:00``.
+
+    A revision counts once it is both released and received, so a late one changes no past report.
+    """
+    time = F.lit(moment).cast("timestamp_ntz")
+    released = revisions.where((F.col("released_at") <= time) & (F.col("received_at") <= time))
     # A first report has no release time, so it loses to every revision.
     published = crops.unionByName(released, allowMissingColumns=True)
     return winning_revisions(published).select(*FIGURE_KEY, *_FIGURE, "revision_id", "released_at")

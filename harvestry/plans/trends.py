@@ -1,6 +1,6 @@
 """How crop production has changed over the years."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from harvestry.domain import AREA_HARVESTED, PRODUCTION
@@ -128,3 +128,47 @@ def national_overview(crops: DataFrame, readings: DataFrame, points: DataFrame)
     )
     with_temperature = join_yearly(years, figures.national_temperature(readings))
     return join_yearly(with_temperature, figures.current_index(points))
+
+
+def trend_breaks(crops: DataFrame, min_years: int = 10, tolerance: float = 1e-6) -> DataFrame:
+    """Per series, the split into two straight lines of log production that fits best.
+
+    Each line needs ``min_years`` positive figures. Of the splits whose squared error is within
+    ``tolerance`` of the least, the earliest wins. Running moments from either end give the lines of
+    all splits at once, so the work is linear in the length of a series.
+    """
+    if min_years < 2:
+        raise ValueError("a line needs at least two years")
+    year, log = F.col("year").cast("double"), F.col("log")
+
+    def line(years: WindowSpec) -> Column:
+        count, covariance = F.count("*").over(years), F.covar_pop(year, log).over(years)
+        slope = F.try_divide(covariance, F.var_pop(year).over(years))
+        error = F.greatest(count * (F.var_pop(log).over(years) - slope * covariance), F.lit(0.0))
+        return F.struct(count.alias("years"), slope.alias("slope"), error.alias("error"))
+
+    series = Window.partitionBy(*SERIES)
+    earlier = series.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    later = series.orderBy(F.desc("year")).rowsBetween(Window.unboundedPreceding, 0)
+    error = F.col("before.error") + F.col("after.error")
+    positive = crops.where(F.col("value") > 0)
+    return (
+        figures.area_production(positive)
+        .withColumn("log", F.log("production"))
+        .withColumn("after", line(later))
+        .withColumns({"before": line(earlier), "whole": F.first("after").over(earlier)})
+        .where(F.least("before.years", "after.years") >= min_years)
+        .withColumn("is_best", error <= F.min(error).over(series) + tolerance)
+        .where("is_best")
+        .withColumn("break_year", F.min("year").over(series))
+        .where(F.col("year") == F.col("break_year"))
+        .select(
+            *SERIES,
+            F.col("whole.years").alias("num_years"),
+            "break_year",
+            F.col("before.slope").alias("growth_before"),
+            F.col("after.slope").alias("growth_after"),
+            error.alias("split_error"),
+            F.col("whole.error").alias("single_error"),
+        )
+    )

@@ -1,16 +1,26 @@
 """A warehouse: a folder of declared tables, open to DataFrame code and to SQL."""
 
+import json
+import threading
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestry.storage.location import Location
 from harvestry.storage.run_log import RunLog
-from harvestry.storage.scratch import materialized, scratch_path
+from harvestry.storage.scratch import scratch_path
 from harvestry.storage.spec import TableSpec
 from harvestry.storage.table import ScreenedTable, Table
 from harvestry.warehouse import tables
 
+# Temporary views belong to the whole session, so only one query at a time may have them bound.
+_BINDING = threading.Lock()
+
+
+class UnknownTableError(LookupError):
+    """A name that no table of the warehouse has."""
+
 
 class Warehouse:
     """The tables under one root. Without a root, a new folder in the shared folder is used."""
@@ -18,9 +28,28 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, str(root or scratch_path(spark, "warehouse")))
+        self._declarations = self.root / "_tables"
 
     def __getitem__(self, spec: TableSpec) -> Table | ScreenedTable:
-        return (ScreenedTable if spec.reject_schema else Table)(self.root, spec)
+        if spec.name not in tables.BY_NAME:
+            self.declare(spec)
+        return self._table(spec)
+
+    def declare(self, spec: TableSpec) -> None:
+        """Record a table of the user's own, so that SQL and later sessions know it by name."""
+        if spec.name.lower() in tables.BY_NAME:
+            raise ValueError(f"{spec.name} is the name of a built-in table")
+        declaration, place = json.dumps(spec.as_json()), self._declarations / spec.name
+        if place.read_text() != declaration:
+            place.write_text(declaration)
+
+    def spec(self, name: str) -> TableSpec:
+        """The declaration of a built-in table, or of one that the user has declared here."""
+        if name in tables.BY_NAME:
+            return tables.BY_NAME[name]
+        if name not in self._declarations.names():
+            raise UnknownTableError(f"no table {name} is declared in {self.root.path}")
+        return TableSpec.from_json(json.loads((self._declarations / name).read_text()))
 
     def read_all(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
         """The stored rows of several tables, by name."""
@@ -35,14 +64,18 @@ class Warehouse:
         self.run_log(spec.name).run_once("first_load", first_load)
 
     def sql(self, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run SQL in which the stored tables go by their names.
+        """Run SQL in which the tables of this warehouse, and of no other, go by their names.
 
         ``parameters`` fill ``:name`` markers, which can name tables too: ``IDENTIFIER(:name)``.
         """
-        for name, spec in tables.BY_NAME.items():
-            if self[spec].exists():
-                self[spec].read().createOrReplaceTempView(name)
-        return self.spark.sql(query, args=dict(parameters or {}))
+        catalog, declared = self.spark.catalog, {*tables.BY_NAME, *self._declarations.names()}
+        with _BINDING, ExitStack() as afterwards:
+            for name in declared.intersection(self.root.names()):
+                if catalog.tableExists(name) and catalog.getTable(name).isTemporary:
+                    afterwards.callback(self.spark.table(name).createOrReplaceTempView, name)
+                afterwards.callback(catalog.dropTempView, name)
+                self._table(self.spec(name)).read().createOrReplaceTempView(name)
+            return self.spark.sql(query, args=dict(parameters or {}))
 
     def insert_select(
         self,
@@ -56,13 +89,15 @@ class Warehouse:
         """Load the result of a query into a table, matching columns by name.
 
         With ``by_position`` they fill the declared columns from the left instead, as in SQL, and
-        the id column is skipped. The table is only emptied once the query has run, so the query
+        the id column is skipped. Stored rows are only replaced once the query has run, so the query
         may read the table itself.
         """
+        self[spec].recover()
         result = self.sql(query, parameters)
         if by_position:
             names = [field.name for field in spec.supplied_fields]
             result = result.toDF(*names[: len(result.columns)])
-        if truncate:
-            return self[spec].replace(materialized(result, spec.name))
-        return self[spec].load(result)
+        return self[spec].load(result, truncate=truncate)
+
+    def _table(self, spec: TableSpec) -> Table | ScreenedTable:
+        return (ScreenedTable if spec.reject_schema else Table)(self.root, spec)

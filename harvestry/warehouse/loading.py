@@ -52,7 +52,14 @@ def load_yearly_dimensions(warehouse: Warehouse, points: DataFrame, readings: Da
 
 
 def load_fact(warehouse: Warehouse, crops: DataFrame, area: str = HOME_AREA) -> DataFrame:
-    """Replace the crop fact, linked by id to the yearly dimensions as they are stored."""
+    """Replace the crop fact, linked by id to the yearly dimensions as they are stored.
+
+    Revisions that daily updates applied to the old fact are forgotten, so they can be sent again.
+    """
+    applied = warehouse[tables.APPLIED_REVISIONS]
+    applied.recover()
+    if applied.exists():
+        applied.rewrite(lambda stored: stored.limit(0))
     rejects = _incomplete_rows(crops.where(F.col("area") == area), tables.CROP_PRODUCTION)
     run_together(
         warehouse.spark,
@@ -87,10 +94,15 @@ def load_world_fact(warehouse: Warehouse, crops: DataFrame, readings: DataFrame)
     return warehouse[spec].replace(facts.link_to_country_years(distinct, temperature.read()))
 
 
-def require_rows(warehouse: Warehouse, *specs: TableSpec) -> None:
-    """Log the row counts of stored tables, and fail if one of them is missing or empty."""
+def require_tables(warehouse: Warehouse, *specs: TableSpec) -> None:
+    """Fail if one of the tables is missing."""
     if missing := [spec.name for spec in specs if not warehouse[spec].exists()]:
         raise EmptyTableError(missing)
+
+
+def require_rows(warehouse: Warehouse, *specs: TableSpec) -> None:
+    """Log the row counts of stored tables, and fail if one of them is missing or empty."""
+    require_tables(warehouse, *specs)
     check_row_counts(warehouse.read_all(specs))
 
 
@@ -105,9 +117,14 @@ def resolved_fact(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _linked_facts(warehouse: Warehouse, crops: DataFrame, area: str) -> DataFrame:
+def with_yearly_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Give facts the ids of their year's stored index and temperature rows."""
     index, temperature = warehouse[tables.CHEM_INDEX], warehouse[tables.TEMPERATURE]
-    return facts.link_to_years(facts.distinct_facts(crops, area), index.read(), temperature.read())
+    return facts.link_to_years(rows, index.read(), temperature.read())
+
+
+def _linked_facts(warehouse: Warehouse, crops: DataFrame, area: str) -> DataFrame:
+    return with_yearly_ids(warehouse, facts.distinct_facts(crops, area))
 
 
 def _incomplete_rows(crops: DataFrame, fact: TableSpec) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,10 +14,12 @@ from harvestry.domain import CHEM_INDEX_SERIES, HOME_AREA, HOME_COUNTRY
 from harvestry.operators.checks import DataQualityError, EmptyTableError, row_counts, union_all
 from harvestry.session import run_together
 from harvestry.sources.dataset import Dataset
+from harvestry.sources.delimited import STANDARD_CSV, Layout
 from harvestry.sources.lines import LineSource
 from harvestry.storage.spec import TableSpec
 from harvestry.warehouse import loading, staging, tables
 from harvestry.warehouse.catalog import Warehouse
+from harvestry.warehouse.user_tables import QueryTable, StagedTable
 
 log = logging.getLogger(__name__)
 
@@ -27,14 +29,32 @@ LAYERS = {
     "fact": (tables.CROP_PRODUCTION,),
 }
 
+# The staging table from which each table of the star schema gets its rows.
+_FED_BY = {
+    tables.TEMPERATURE: tables.STAGE_TEMPERATURE,
+    tables.CHEM_INDEX: tables.STAGE_AGRI_CHEMICAL,
+    tables.ITEM: tables.STAGE_CROP_PRODUCTION,
+    tables.ELEMENT: tables.STAGE_CROP_PRODUCTION,
+    tables.FLAG: tables.STAGE_FLAG,
+    tables.CROP_PRODUCTION: tables.STAGE_CROP_PRODUCTION,
+}
+
+
+@dataclass(frozen=True)
+class Delimited:
+    """A delimited source together with the way it is written."""
+
+    source: LineSource
+    layout: Layout = STANDARD_CSV
+
 
 @dataclass(frozen=True)
 class Sources:
-    """The three CSV sources and the JSON-lines bulk file that a refresh starts from."""
+    """Three delimited sources, standard CSV unless they say otherwise, and the bulk file."""
 
-    crops: LineSource
-    temperatures: LineSource
-    flags: LineSource
+    crops: LineSource | Delimited
+    temperatures: LineSource | Delimited
+    flags: LineSource | Delimited
     series: LineSource
 
     @classmethod
@@ -82,6 +102,9 @@ class Refresh:
 
     Each step replaces one table, so repeating a step never doubles rows. The steps of a layer run
     side by side, and a restart skips those that have finished.
+
+    Of the ``user_tables``, staged ones join the staging layer, and those loaded by SQL follow the
+    fact in the order given. With ``strict``, a malformed line or pair fails its step.
     """
 
     def __init__(
@@ -91,6 +114,9 @@ class Refresh:
         run_id: str | None = None,
         retry: RetryPolicy | None = None,
         subject: Subject | None = None,
+        *,
+        user_tables: Sequence[StagedTable | QueryTable] = (),
+        strict: bool = False,
     ):
         self.warehouse = warehouse
         self.sources = sources
@@ -98,27 +124,35 @@ class Refresh:
         self.run_id = run_id or uuid.uuid4().hex
         self._retry = retry or RetryPolicy()
         self._run_log = warehouse.run_log(self.run_id)
-
-    def run(self, stop_after: str = "fact") -> None:
+        self._strict = strict
+        self._user_tables = {table.spec: table for table in user_tables}
+        self._layers = dict(LAYERS)
+        for table in user_tables:
+            warehouse.declare(table.spec)
+            layer = "staging" if isinstance(table, StagedTable) else f"table {table.spec.name}"
+            self._layers[layer] = (*self._layers.get(layer, ()), table.spec)
+        self._specs = [spec for specs in self._layers.values() for spec in specs]
+
+    def run(self, stop_after: str | None = None) -> None:
         """Load and check the layers in turn, up to ``stop_after``.
 
         Raises ``EmptyTableError`` if a table is empty. Later layers are then left as they were,
-        and a restart loads the empty table again.
+        and a restart reads that table's source again and rebuilds what rests on it.
         """
-        if stop_after not in LAYERS:
-            raise ValueError(f"the layers are {list(LAYERS)}, not {stop_after!r}")
+        if stop_after not in (None, *self._layers):
+            raise ValueError(f"the layers are {list(self._layers)}, not {stop_after!r}")
         log.info("refreshing %s as run %s", self.warehouse.root.path, self.run_id)
-        for layer, specs in LAYERS.items():
+        for layer, specs in self._layers.items():
             steps = (partial(self._step, spec.name, partial(self._load, spec)) for spec in specs)
             run_together(self.warehouse.spark, *steps)
-            self._step(f"check_{layer}", partial(self._check, specs))
+            self._step(_gate(layer), partial(self._check, specs))
             if layer == stop_after:
                 break
 
     def report(self) -> DataFrame:
         """Each table's ``status`` in this run (loaded, empty or skipped) and ``num_records``."""
-        finished = [spec for spec in tables.REFRESHED if self._run_log.has_run(spec.name)]
-        skipped = [spec.name for spec in tables.REFRESHED if spec not in finished]
+        finished = [spec for spec in self._specs if self._run_log.has_run(spec.name)]
+        skipped = [spec.name for spec in self._specs if spec not in finished]
         parts = [
             self.warehouse.spark.range(1).select(
                 F.explode(F.lit(skipped).cast("array<string>")).alias("table_name"),
@@ -137,7 +171,7 @@ class Refresh:
 
     def _load(self, spec: TableSpec) -> None:
         warehouse, sources, subject = self.warehouse, self.sources, self.subject
-        stage = partial(staging.stage_delimited, warehouse, spec, truncate=True)
+        stage = partial(self._stage, spec)
         crops = warehouse[tables.STAGE_CROP_PRODUCTION]
         match spec:
             case tables.STAGE_CROP_PRODUCTION:
@@ -147,7 +181,8 @@ class Refresh:
             case tables.STAGE_FLAG:
                 stage(sources.flags)
             case tables.STAGE_AGRI_CHEMICAL:
-                staging.extract_index(warehouse, sources.series, subject.index_name)
+                name = subject.index_name
+                staging.extract_index(warehouse, sources.series, name, strict=self._strict)
                 staging.stage_index_extract(warehouse)
             case tables.TEMPERATURE:
                 readings = warehouse[tables.STAGE_TEMPERATURE].read()
@@ -162,15 +197,42 @@ class Refresh:
                 loading.load_flags(warehouse, warehouse[tables.STAGE_FLAG].read())
             case tables.CROP_PRODUCTION:
                 loading.load_fact(warehouse, crops.read(), subject.area)
+            case _ if spec in self._layers["staging"]:
+                self._user_tables[spec].load(warehouse, strict=self._strict)
+            case _:
+                self._user_tables[spec].load(warehouse)
+
+    def _stage(self, spec: TableSpec, given: LineSource | Delimited) -> None:
+        files = given if isinstance(given, Delimited) else Delimited(given)
+        staging.stage_delimited(
+            self.warehouse, spec, files.source, files.layout, truncate=True, strict=self._strict
+        )
 
     def _check(self, specs: tuple[TableSpec, ...]) -> None:
         try:
             loading.require_rows(self.warehouse, *specs)
         except EmptyTableError as error:
-            for table in error.tables:
-                self._run_log.reopen(table)
+            self._reopen([spec for spec in specs if spec.name in error.tables])
             raise
 
+    def _reopen(self, empty: list[TableSpec]) -> None:
+        """Reopen the staging steps that feed the empty tables, and all that is built from those."""
+        staged, stale = self._layers["staging"], set()
+        for spec in empty:
+            feeder = _FED_BY.get(spec, spec)
+            # A user's query may read any table.
+            stale.update([feeder] if feeder in staged else staged)
+        # Later steps go first, so that a stop in between can't leave them built on older rows.
+        for layer, specs in reversed(self._layers.items()):
+            if layer in ("staging", "dimensions"):
+                specs = [spec for spec in specs if _FED_BY.get(spec, spec) in stale]
+            for step in filter(self._run_log.has_run, [_gate(layer), *(s.name for s in specs)]):
+                self._run_log.reopen(step)
+
+
+def _gate(layer: str) -> str:
+    return f"check {layer}"
+
 
 def refresh_warehouse(
     spark: SparkSession, sources: Sources, target: str | None, run_id: str | None = None

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from harvestry.domain import PRODUCTION
+from harvestry.domain import FIRST_TEMPERATURE_YEAR, HOME_COUNTRY, PRODUCTION
+from harvestry.schemas import BIGINT, DOUBLE, INT, schema
+from harvestry.storage.spec import TableSpec
 from harvestry.warehouse import tables
 from harvestry.warehouse.catalog import Warehouse
+from harvestry.warehouse.user_tables import QueryTable
 
 # The fact holds a figure once for each issue of its year's index, and a dimension holds a code once
 # for each of its names. Both are reduced before anything is summed.
@@ -35,6 +38,33 @@ WITH figures AS (
 SELECT * FROM decades LEFT JOIN names USING (item_code)
 """
 
+# Each crop's largest figure of a year, beside the temperatures that two sources give for it.
+CROP_CLIMATE = QueryTable(
+    TableSpec(
+        "crop_climate",
+        schema(
+            schema(item_code=BIGINT, element_code=BIGINT, year=INT, max_value=DOUBLE),
+            schema(chem_index=DOUBLE, average_temperature=DOUBLE, second_temperature=DOUBLE),
+        ),
+    ),
+    """
+    WITH figures AS (
+        SELECT f.item_code, f.element_code, f.year, max(f.value) AS max_value,
+               max(i.value) AS chem_index, max(t.average_temperature) AS average_temperature
+        FROM crop_production f
+        LEFT JOIN agri_chem_prod_index i ON i.production_id = f.chem_production_id
+        LEFT JOIN temperature t ON t.temperature_id = f.temperature_id
+        GROUP BY ALL
+    ), second_source AS (
+        SELECT year(dt) AS year, avg(average_temperature) AS second_temperature
+        FROM stage_second_temperature
+        WHERE country = :country AND dt >= make_date(:first_year, 1, 1) GROUP BY ALL
+    )
+    SELECT * FROM figures LEFT JOIN second_source USING (year)
+    """,
+    {"country": HOME_COUNTRY, "first_year": FIRST_TEMPERATURE_YEAR},
+)
+
 
 def load_decade_report(warehouse: Warehouse, measure: str = PRODUCTION) -> DataFrame:
     """Replace the report of each crop's mean yearly figure, temperature and index per decade."""

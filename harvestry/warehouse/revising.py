@@ -4,26 +4,26 @@ Stored rows remember the revision that wrote them, and only a later one replaces
 therefore be repeated, cut into batches or fed out of order without changing the outcome.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestry.domain import FIGURE_KEY, HOME_AREA, REVISION_ORDER
+from harvestry.domain import FACT_KEY, FIGURE_KEY, HOME_AREA, REVISION_ORDER
 from harvestry.functions.columns import all_present, first_missing
 from harvestry.plans.facts import distinct_facts
 from harvestry.plans.revisions import starting_figures, winning_revisions
 from harvestry.session import run_together
 from harvestry.storage.spec import TableSpec
+from harvestry.storage.table import Table
 from harvestry.warehouse import tables
 from harvestry.warehouse.catalog import Warehouse
 
-_FACT_KEY = ("item_code", "element_code", "year")
-
 
 def store_starting_figures(warehouse: Warehouse, crops: DataFrame) -> None:
     """Start the table of figures afresh, with one row per key. Incomplete keys are set aside."""
-    rejects = _incomplete_keys(crops, tables.STARTING_FIGURE_REJECTS)
+    rejects = _incomplete(crops, FIGURE_KEY, tables.STARTING_FIGURE_REJECTS)
     run_together(
         warehouse.spark,
         partial(warehouse[tables.CROP_FIGURES].replace, starting_figures(crops)),
@@ -37,7 +37,7 @@ def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
     run_together(
         warehouse.spark,
         partial(figures.upsert, winning_revisions(revisions), FIGURE_KEY, REVISION_ORDER),
-        partial(_set_aside_revisions, warehouse, revisions),
+        partial(set_aside_revisions, warehouse[tables.REVISION_REJECTS], revisions, FIGURE_KEY),
     )
     return figures.read()
 
@@ -48,23 +48,22 @@ def store_revisable_facts(warehouse: Warehouse, crops: DataFrame, area: str = HO
 
 
 def revise_facts(warehouse: Warehouse, revisions: DataFrame, area: str = HOME_AREA) -> list[int]:
-    """Apply revisions to the stored facts, and return the years that were rewritten.
+    """Apply revisions to the stored facts, and return the years that they concern.
 
     A revision replaces all facts of its crop, measure and year with a single one.
     """
     usable = revisions.where((F.col("area") == area) & all_present("flag_code"))
-    winners = winning_revisions(usable, _FACT_KEY)
-    return warehouse[tables.REVISED_FACTS].upsert(winners, _FACT_KEY, REVISION_ORDER)
+    winners = winning_revisions(usable, FACT_KEY)
+    return warehouse[tables.REVISED_FACTS].upsert(winners, FACT_KEY, REVISION_ORDER)
 
 
-def _set_aside_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
-    """Add the unusable revisions that an earlier merge hasn't recorded already."""
-    rejects = warehouse[tables.REVISION_REJECTS]
+def set_aside_revisions(rejects: Table, revisions: DataFrame, required: Sequence[str]) -> None:
+    """Add the revisions that lack a required value, unless an earlier run has recorded them."""
     rejects.create()
-    unusable = _incomplete_keys(revisions, rejects.spec).distinct()
+    unusable = _incomplete(revisions, required, rejects.spec).distinct()
     rejects.load(unusable.join(rejects.read(), "revision_id", "left_anti"))
 
 
-def _incomplete_keys(rows: DataFrame, rejects: TableSpec) -> DataFrame:
-    incomplete = rows.where(~all_present(*FIGURE_KEY))
-    return incomplete.withColumn("reason", first_missing(*FIGURE_KEY)).select(*rejects.schema.names)
+def _incomplete(rows: DataFrame, required: Sequence[str], rejects: TableSpec) -> DataFrame:
+    incomplete = rows.where(~all_present(*required))
+    return incomplete.withColumn("reason", first_missing(*required)).select(*rejects.schema.names)

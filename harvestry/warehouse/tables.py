@@ -104,6 +104,7 @@ STARTING_FIGURE_REJECTS = _set_aside(
     "crop_figures_rejects", schema(_FIGURE_KEY, _FIGURE, reason=STRING)
 )
 REVISION_REJECTS = _set_aside("revision_rejects", schema(schemas.CROP_REVISION, reason=STRING))
+DELIVERY_REJECTS = replace(REVISION_REJECTS, name="delivery_rejects")
 
 # Other forms of the fact and its dimensions.
 
@@ -125,6 +126,7 @@ WORLD_CROP_PRODUCTION = replace(
     required=("area", *REQUIRED_FACT_COLUMNS),
     references={"temperature_id": COUNTRY_TEMPERATURE},
 )
+CROP_ARCHIVE = TableSpec("crop_archive", schemas.CROP_RECORD)
 PLAIN_FACTS = TableSpec("crop_facts", _FACT, order_by=_FACT_ORDER)
 WIDE_FACTS = TableSpec(
     "crop_production_wide",
@@ -197,6 +199,11 @@ CROP_FIGURES = TableSpec(
 REVISED_FACTS = TableSpec(
     "revised_facts", schema(_FACT, _REVISION), partition_by="year", order_by=_FACT_ORDER
 )
+APPLIED_REVISIONS = TableSpec(
+    "applied_revisions",
+    schema(schema(item_code=BIGINT, element_code=BIGINT, year=INT), _REVISION),
+    order_by=("year", "item_code", "element_code"),
+)
 FIGURE_HISTORY = TableSpec(
     "figure_history",
     schema(_FIGURE_KEY, schema(version_no=INT), _FIGURE, valid_from=TIMESTAMP, valid_to=TIMESTAMP),

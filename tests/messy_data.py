@@ -192,6 +192,7 @@ def _temperature_lines() -> list[tuple]:
 
 def _archive_lines() -> list[tuple]:
     lines = ["01/02/1961|1|2|Upper, Lower", '"13/01/1961"|""||"a|b"', "01/13/1961|1|2|X", "|||"]
+    lines += [f"01/03/{year}|{year % 4 or ''}||{HOME_COUNTRY}" for year in (*_YEARS[1:6], 1961)]
     return numbered({"old.txt": [*lines, "1961-01-01|1|2|X", "01/02/1961,1,2,X", ""]})
 
 

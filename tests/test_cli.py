@@ -1,12 +1,15 @@
 """The command line."""
 
 from dataclasses import asdict
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from harvestry.cli import JOBS, main
 from harvestry.warehouse import tables
 from harvestry.warehouse.staging import EXTRACT_FOLDER
+from tests.building import deliver, revision
 from tests.comparing import assert_rows
 from tests.source_files import write_sources
 
@@ -68,6 +71,35 @@ def test_stage_with_layout_options(tmp_path):
     assert main([*command, *layout, "--date-format", "DD/MM/YYYY"]) == 0
 
 
+def test_a_declared_table_is_staged_loaded_from_checked_and_compacted(warehouse, tmp_path):
+    source, target = tmp_path / "rain.csv", ["--target", warehouse.root.path]
+    source.write_text("year,mm\n2001,7.5\n2000,1\n")
+    assert main(["check", *target, "rain"]) == 1
+    for command in (
+        ["declare", "rain", "year INT, mm DOUBLE"],
+        ["declare", "wet", "id BIGINT, year INT", "--identity", "id"],
+        ["stage", "rain", str(source)],
+        ["insert", "wet", "SELECT year FROM rain WHERE mm > 5"],
+        ["compact", "rain"],
+        ["check", "rain", "wet"],
+    ):
+        assert main([*command, *target]) == 0
+    assert_rows(warehouse.sql("SELECT * FROM wet JOIN rain USING (year)"), [(2001, 0, 7.5)])
+
+
+def test_a_refresh_with_a_layout_and_then_a_delivery(warehouse, tmp_path):
+    paths, target = write_sources(tmp_path), ["--target", warehouse.root.path]
+    Path(paths.flags).write_text("F;Estimate\n")
+    sources = [f"--{name}={path}" for name, path in asdict(paths).items()]
+    refresh = ["refresh", *target, *sources, '--flags-layout={"delimiter": ";", "header_lines": 0}']
+    assert main([*refresh, "--strict"]) == 1
+    assert main(refresh) == 0
+    deliver(tmp_path, "crop_revisions", [revision(1, datetime(2024, 1, 1), flag_code="F")])
+    assert main(["update", *target, str(tmp_path / "crop_revisions.parquet")]) == 0
+    estimated = warehouse.sql("SELECT year FROM crop_production JOIN flag USING (flag_code)")
+    assert_rows(estimated, [(1962,), (1963,), (2000,)])
+
+
 def test_a_job_offers_its_parameters_as_options(spark, small_data, tmp_path):
     output = str(tmp_path / "result")
     options = ["--data", small_data, "--first-year", "1970", "--last-year", "1971"]

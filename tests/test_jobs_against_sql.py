@@ -28,6 +28,8 @@ from tests.comparing import assert_matches_sql
 SQL = {
     refresh.warehouse_full_refresh: refresh_sql.REFRESHED_FACT,
     refresh.warehouse_refresh_restart: refresh_sql.TABLE_COUNTS,
+    refresh.warehouse_user_tables: refresh_sql.CROP_CLIMATE,
+    revisions.warehouse_daily_update: revisions_sql.UPDATED_FACTS,
     refresh.warehouse_key_audit: refresh_sql.KEY_VIOLATIONS,
     refresh.warehouse_decade_report: refresh_sql.DECADE_REPORT,
     staging.extract_chem_index: staging_sql.INDEX_EXTRACT,
@@ -67,6 +69,7 @@ SQL = {
     quality.approx_skewed_keys: quality_sql.FREQUENT_KEYS,
     production.production_yearly_change: production_sql.YEARLY_CHANGE,
     production.production_growth_rates: production_sql.GROWTH_RATES,
+    production.production_trend_breaks: production_sql.TREND_BREAKS,
     production.production_moving_average: production_sql.MOVING_AVERAGE,
     production.production_growth_sources: production_sql.GROWTH_SOURCES,
     production.production_rollup: production_sql.PRODUCTION_CUBE,
@@ -106,6 +109,8 @@ SQL = {
 GATED = {
     refresh.warehouse_full_refresh,
     refresh.warehouse_refresh_restart,
+    refresh.warehouse_user_tables,
+    revisions.warehouse_daily_update,
     refresh.warehouse_key_audit,
     refresh.warehouse_decade_report,
     loading.load_crop_fact,

@@ -10,9 +10,7 @@ from harvestry import Dataset
 from harvestry.domain import HOME_COUNTRY
 from harvestry.jobs import climate, loading, models, production, quality, revisions, series
 from harvestry.plans import dimensions, facts, figures, yields
-from harvestry.storage.location import Location
 from tests.building import crop, write_dataset
-from tests.comparing import assert_rows
 
 # Jobs that do their main work in the DataFrame that they return.
 ANALYSES = [
@@ -30,6 +28,7 @@ ANALYSES = [
     production.production_growth_rates,
     production.production_growth_sources,
     production.production_moving_average,
+    production.production_trend_breaks,
     production.production_yearly_change,
     production.top_crop_streaks,
     production.top_crops_per_year,
@@ -105,14 +104,9 @@ def test_a_filter_on_parsed_fields_does_not_split_each_line_again(data, plan_of)
     assert plan.count("from_csv") == 1
 
 
-@pytest.mark.parametrize(("size", "shuffles"), [(2**10, 0), (2**20, 1), (2**30, 0)])
-def test_only_a_middling_table_of_lines_is_spread_out(data, plan_of, monkeypatch, size, shuffles):
-    expected = data.read("crop_lines").collect()
-    cores = data.spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(Location, "size", lambda _: size * cores)
-    lines = data.read("crop_lines")
-    assert plan_of(lines).count("Exchange") == shuffles
-    assert_rows(lines, expected)
+def test_a_table_of_lines_is_read_without_a_shuffle_at_any_size(spark, samples, plan_of):
+    for scale in ("sf0.001", "sf0.1"):
+        assert "Exchange" not in plan_of(Dataset(spark, str(samples / scale)).read("crop_lines"))
 
 
 def test_the_top_ten_are_cut_before_a_year_is_gathered(data, plan_of):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from harvestry import Refresh, RetryPolicy, TableSpec, refresh_warehouse
+from harvestry.jobs.refresh import warehouse_decade_report
 from harvestry.operators.checks import DataQualityError, EmptyTableError
 from harvestry.plans import influences, leaders, trends
 from harvestry.schemas import DOUBLE, INT, schema
@@ -14,7 +15,7 @@ from harvestry.storage.table import Table
 from harvestry.warehouse import staging, tables
 from harvestry.warehouse.constraints import constraint_violations
 from tests.comparing import assert_rows
-from tests.source_files import CROPS, FLAGS, write_sources
+from tests.source_files import CROPS, FLAGS, TEMPERATURES, write_sources
 
 NO_WAITING = RetryPolicy(delay_seconds=0)
 UPDATED = datetime(2020, 4, 7, 16, 44, 58)
@@ -114,6 +115,23 @@ def test_declared_keys_are_checked_on_the_stored_tables(refreshed):
     assert_rows(violations, [("crop_production", "foreign_key", "flag_code", "M", 1)])
 
 
+def test_the_decade_report_reads_a_filled_warehouse_as_it_is(spark, refreshed, empty_data):
+    assert_rows(
+        warehouse_decade_report(spark, empty_data, refreshed.root.path),
+        [
+            (15, "Wheat", 1960, 4, 18.75, 5.25, 101.875),
+            (56, "Maize, green", 1960, 1, 20.0, 3.0, 100.25),
+        ],
+    )
+
+
+def test_compacting_a_staging_table_keeps_its_rejects(refreshed):
+    staged = refreshed[tables.STAGE_CROP_PRODUCTION]
+    rows, rejects = staged.read().collect(), staged.rejects().collect()
+    assert_rows(staged.compact(), rows)
+    assert_rows(staged.rejects(), rejects)
+
+
 def test_stored_tables_can_be_queried_and_loaded_with_sql(refreshed):
     query = """
         SELECT sum(value) AS total, year FROM IDENTIFIER(:fact) JOIN item USING (item_code)
@@ -173,12 +191,20 @@ def test_a_step_is_retried_three_times_and_a_restart_runs_only_the_rest(warehous
     assert_star_schema(warehouse)
 
 
-def test_an_empty_dimension_keeps_the_fact_from_loading(warehouse, sources):
+def test_an_empty_dimension_holds_the_fact_back_until_its_source_is_mended(
+    warehouse, sources, loads
+):
     Path(sources.temperatures).write_text("header\n1961-01-01,1,1,Canada\n")
     with pytest.raises(EmptyTableError, match="no rows in temperature$"):
-        Refresh(warehouse, sources).run()
+        Refresh(warehouse, sources, "yearly").run()
     assert not warehouse[tables.CROP_PRODUCTION].exists()
 
+    Path(sources.temperatures).write_text(TEMPERATURES)
+    Refresh(warehouse, sources, "yearly").run()
+    repeated = [spec for spec in tables.REFRESHED if loads[spec] != 1]
+    assert repeated == [tables.STAGE_TEMPERATURE, tables.TEMPERATURE]
+    assert_star_schema(warehouse)
+
 
 def test_a_run_that_never_started_reports_everything_as_skipped(warehouse, sources):
     refresh = Refresh(warehouse, sources)

@@ -80,3 +80,20 @@ def test_figures_as_of_a_moment_ignore_later_releases(spark, tmp_path):
     data = write_dataset(tmp_path, crop_records=[crop(value=7.0)], crop_revisions=delivery)
     for moment, value in {"2024-01-31": 7.0, "2024-02-01": 2.0, "2025-01-01": None}.items():
         assert_rows(revisions.figures_as_of(spark, data, moment=moment).select("value"), [(value,)])
+
+
+def test_a_late_arrival_changes_no_past_report(spark, tmp_path):
+    late = [revision(1, JANUARY, value=2.0, received_at=MARCH)]
+    data = write_dataset(tmp_path, crop_records=[crop(value=7.0)], crop_revisions=late)
+    for moment, value in {"2024-02-01": 7.0, "2024-03-01": 2.0}.items():
+        assert_rows(revisions.figures_as_of(spark, data, moment=moment).select("value"), [(value,)])
+
+
+def test_monthly_appends_are_compacted_without_changing_a_row(spark, warehouse, tmp_path):
+    crops = [crop(year=1999, note=None), crop(year=None)]
+    delivery = [revision(at, day) for at, day in enumerate((JANUARY, FEBRUARY, MARCH))]
+    data = write_dataset(tmp_path / "data", crop_records=crops, crop_revisions=delivery)
+    report = revisions.compact_appended_table(spark, data, warehouse.root.path)
+    assert_rows(report, [(None, 1, 1, 1), (1999, 1, 1, 1), (2000, 3, 3, 1)])
+    expected = [tuple(row.values()) for row in crops + [crop()] * 3]
+    assert_rows(warehouse[tables.CROP_ARCHIVE].read(), expected)
