@@ -6,8 +6,9 @@ orders put rare shingles first and differ in how they shuffle those of like freq
 
 A document's set is its different shingles of ``shingle_words`` words, with A to Z in lower case and
 told apart by 64-bit fingerprints. A shorter text is one shingle. A null or blank text has none and
-links with nothing. Rows without an id are left out, and of rows that share one, the greatest text
-stands. Other columns are ignored, and an empty table gives an empty result.
+links with nothing; a long one counts whole. A pair exactly at the threshold links. Rows without an
+id are left out, and of rows that share one, the greatest text stands. Other columns are ignored,
+and an empty table gives an empty result.
 """
 
 from dataclasses import dataclass

@@ -51,9 +51,9 @@ def cross_entropy_difference(
 
     Returns ``doc_id``, ``n_tokens``, ``n_unknown``, ``target_loss`` and ``background_loss`` in bits
     per token, and ``score``, their difference: the lower, the more like the target. A null or blank
-    text has no tokens and null losses. Without target words every score is 0. Rows without an id
-    are left out, and of rows that share one, the greatest text stands. Other columns are ignored,
-    and an empty table gives an empty result.
+    text has no tokens and null losses, a long one counts whole, and each copy of a text counts.
+    Without target words every score is 0. Rows without an id are left out, and of rows that share
+    one, the greatest text stands. Other columns are ignored, and an empty table gives no rows.
     """
     if order < 1 or min_count < 1 or prior <= 0:
         raise ValueError("order, min_count and prior must be positive")

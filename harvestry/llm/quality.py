@@ -59,11 +59,12 @@ def importance_resample(
     number of documents above the weight that best parts the labelled good from the labelled bad.
 
     Returns ``doc_id``, ``n_words``, ``log_weight``, ``draw_rank`` (from 1) and ``keep``. A null or
-    blank text has no weight or rank and is never kept. Null labels are ignored; without good ones
-    all weights are equal, and without bad ones the default sample is all that have words. The
-    noise comes from the id and the seed, so reruns agree and copies draw separately. Rows without
-    an id are left out, and of rows that share one, the greatest text or label stands. Other columns
-    are ignored, and an empty table gives an empty result.
+    blank text has no weight or rank and is never kept; a long one counts whole. Null labels are
+    ignored; without good ones all weights are equal, and without bad ones the default sample is all
+    that have words. The noise comes from the id and the seed, so reruns agree and copies draw
+    separately; ties go to the smaller id. Rows without an id are left out, and of rows that share
+    one, the greatest text or label stands. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     texts = identified_texts(docs, id_col, text_col)
     is_good = (F.col(label_col).cast("int") == 1).alias("is_good")
