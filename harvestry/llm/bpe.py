@@ -46,17 +46,8 @@ def encode(
 
     @F.arrow_udf("binary" if packed else "array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        specials = {text: at.to_bytes(4, "little") for text, at in vocabulary.specials.items()}
-        known = dict(specials)
-        for texts in batches:
-            for some in text_slices(texts, _SLICE_BYTES):
-                if len(known) > _REMEMBERED_WORDS:
-                    known = dict(specials)
-                split = [splitter.words(text or "") for text in texts[some].to_pylist()]
-                new = list(set(chain.from_iterable(split)).difference(known))
-                known.update(zip(new, vocabulary.encode_words([word.encode() for word in new])))
-                encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-                yield pa.array(encoded, pa.binary()) if packed else _unpacked(encoded)
+        for encoded in _encode_batches(batches, vocabulary, splitter):
+            yield pa.array(encoded, pa.binary()) if packed else _unpacked(encoded)
 
     return docs.withColumn(output_col, token_ids(F.make_valid_utf8(text_col)))
 
@@ -89,6 +80,27 @@ def decode(
     return docs.withColumn(output_col, spelled(ids_col))
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False, text_col: str = "text"
+) -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, as ``encode`` and then ``decode`` would.
+
+    Both steps share one Python worker, which saves the memory of a second.
+    """
+    splitter = _Splitter(vocabulary.specials, _letters_too_new())
+
+    @F.arrow_udf(f"token_ids {'binary' if packed else 'array<int>'}, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = pa.array(vocabulary.tokens, pa.binary())
+        for encoded in _encode_batches(batches, vocabulary, splitter):
+            ids = _unpacked(encoded)
+            both = [pa.array(encoded, pa.binary()) if packed else ids, _spell(ids, tokens)]
+            yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
+
+    result = there_and_back(F.make_valid_utf8(text_col))
+    return docs.withColumns({"token_ids": result["token_ids"], "decoded": result["decoded"]})
+
+
 class _Splitter:
     """Cuts a text into special tokens and words."""
 
@@ -127,6 +139,22 @@ def _letters_too_new() -> frozenset[str]:
     )
 
 
+def _encode_batches(
+    batches: Iterable[pa.Array], vocabulary: Vocabulary, splitter: _Splitter
+) -> Iterator[list[bytes]]:
+    """The packed ids of each text, for a slice of a batch at a time."""
+    specials = {text: at.to_bytes(4, "little") for text, at in vocabulary.specials.items()}
+    known = dict(specials)
+    for texts in batches:
+        for some in text_slices(texts, _SLICE_BYTES):
+            if len(known) > _REMEMBERED_WORDS:
+                known = dict(specials)
+            split = [splitter.words(text or "") for text in texts[some].to_pylist()]
+            new = list(set(chain.from_iterable(split)).difference(known))
+            known.update(zip(new, vocabulary.encode_words([word.encode() for word in new])))
+            yield [b"".join(map(known.__getitem__, words)) for words in split]
+
+
 def _unpacked(packed: list[bytes]) -> pa.ListArray:
     sizes = np.array([len(ids) // 4 for ids in packed], np.int64)
     whole = b"".join(ids[: 4 * size] for ids, size in zip(packed, sizes))

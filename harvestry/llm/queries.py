@@ -68,8 +68,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
-    return bpe.decode(encoded, vocabulary).select(
+    encoded = bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
+    return encoded.select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

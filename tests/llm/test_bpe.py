@@ -42,12 +42,18 @@ def test_ids_match_the_tokenizers_library_and_decode_again(spark, vocabulary, li
     docs = documents(spark, TEXTS, repeated=True)
     rows = bpe.decode(bpe.encode(docs, vocabulary, packed=packed), vocabulary).collect()
     assert len(rows) == docs.count()
+    assert bpe.round_trip(docs, vocabulary, packed=packed).collect() == rows
     for row in rows:
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.token_ids == (struct.pack(f"<{len(ids)}I", *ids) if packed else ids)
         assert (row.decoded, row["a.b"]) == (row.text or "", "extra")
 
 
+def test_a_round_trip_encodes_each_text_once(spark, vocabulary, capsys):
+    bpe.round_trip(documents(spark, ["a"]), vocabulary).explain()
+    assert capsys.readouterr().out.count("there_and_back") == 1
+
+
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     chance = np.random.default_rng(0)
     lists = [chance.integers(0, top, 40).tolist() for top in (256, 256, 50_257, 60_000)]
