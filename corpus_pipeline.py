@@ -57,9 +57,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text; a null text has none."""
-    vocabulary = standard_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.round_trip(docs, standard_vocabulary()).select(
         "doc_id",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
