@@ -60,7 +60,9 @@ def _parents(links: DataFrame) -> DataFrame:
             yield from contracted(left.to_numpy(), right.to_numpy()).to_batches()
 
     parents = F.sort_array(F.collect_set("parent"))
-    forest = links.toDF("left", "right").mapInArrow(contract, LINKS).groupBy("node")
+    # Sorted, a task that is run again contracts the same links together.
+    links = links.toDF("left", "right").sortWithinPartitions("right", "left")
+    forest = links.mapInArrow(contract, LINKS).groupBy("node")
     others = F.slice(parents, 2, F.size(parents))
     return stored(forest.agg(parents[0].alias("parent"), others.alias("others")), "forest")
 
