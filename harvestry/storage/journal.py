@@ -20,7 +20,7 @@ class Journal:
         self._folder = root / "_journal" / table
         self._replaced = root / "_replaced" / table
         self._pending = self._folder / "pending"
-        self._written: dict[str, set[str]] = {}
+        self._written: dict[str, tuple] = {}
 
     @contextmanager
     def change(self, inside: str = ".", outgoing: Sequence[str] = ()) -> Iterator[Location]:
@@ -39,7 +39,7 @@ class Journal:
             (entry / "plan").write_text(json.dumps(plan))
             self._pending.write_text(entry.name)
             self.finish()
-        self._written |= {(target / name).path: (target / name).files() for name in incoming}
+        self._written |= {(target / name).path: (target / name).stamp() for name in incoming}
 
     def finish(self) -> None:
         """Complete the pending change, if there is one. This may itself be stopped and repeated."""
@@ -57,4 +57,4 @@ class Journal:
         self._pending.write_text("")
 
     def _wrote(self, place: Location) -> bool:
-        return place.path in self._written and self._written[place.path] == place.files()
+        return place.path in self._written and self._written[place.path] == place.stamp()

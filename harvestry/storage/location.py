@@ -42,16 +42,11 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")) or "=" in name)
 
-    def files(self) -> set[str]:
-        """The paths of all files here and below."""
+    def stamp(self) -> tuple[int, int, int]:
+        """The time of the last change here, and the number of files and bytes here and below."""
         file_system, path = self._resolve()
-        found, entries = set(), list(file_system.listStatus(path))
-        for entry in entries:
-            if entry.isDirectory():
-                entries.extend(file_system.listStatus(entry.getPath()))
-            else:
-                found.add(entry.getPath().toString())
-        return found
+        status, content = file_system.getFileStatus(path), file_system.getContentSummary(path)
+        return status.getModificationTime(), content.getFileCount(), content.getLength()
 
     def move_to(self, target: Location) -> None:
         """Rename a file or folder to a path that is free."""
