@@ -22,8 +22,7 @@ from harvestry.llm.tables import identified_texts, stored
 from harvestry.llm.words import BATCH_BYTES, combined, ngrams, split_words
 
 _PARCELS = "bucket long, kmers array<long>, doc_ids array<long>, starts array<int>"
-_COLOURS = """source_id long, colour long, edges array<int>,
-    repeats array<struct<doc_id: long, shift: int>>"""
+_EDGES = "node int, colour long, source_id long, repeats array<struct<doc_id: long, shift: int>>"
 _CLEANED = """doc_id long, n_words long, n_removed long, text string,
     removed array<struct<start: int, end: int>>"""
 
@@ -44,14 +43,16 @@ def remove_repeated_passages(
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``text`` (the kept words, joined by one space)
     and ``removed`` (ranges of word positions, end exclusive). A null or blank text has no words and
-    becomes the empty text. Rows without an id are left out, and of rows that share one, the
-    greatest text stands. Other columns are ignored, and an empty table gives an empty result.
+    becomes the empty text, one shorter than a window stays, and a long one is searched whole. Rows
+    without an id are left out, and of rows that share one, the greatest text stands. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     if window < 1 or not 1 <= fingerprint_bits <= 64:
         raise ValueError("the window must be positive, and a fingerprint has 1 to 64 bits")
     texts = identified_texts(docs, id_col, text_col)
-    graph = stored(repeated_edges(texts, window, fingerprint_bits), "repeated-edges")
-    walks = stored(_spelled(_walks(compacted_paths(graph), graph, window), texts), "walks")
+    edges = stored(repeated_edges(texts, window, fingerprint_bits), "repeated-edges")
+    paths = stored(compacted_paths(edges), "paths")
+    walks = stored(_spelled(_walks(paths, window), texts), "walks")
 
     # A path holds if it spells the same words at all its coordinates.
     spellings = walks.select("path", "words").distinct().groupBy("path").count()
@@ -66,31 +67,28 @@ def remove_repeated_passages(
 
 
 def repeated_edges(texts: DataFrame, window: int, fingerprint_bits: int = 64) -> DataFrame:
-    """The graph: per source document and colour, some of its ``edges`` and all its ``repeats``."""
+    """Each repeated edge: the ``node`` of its source that it leaves, its colour and repeats."""
     send = partial(_send_kmers, window=window, bits=fingerprint_bits, n_buckets=batch_count(texts))
     # Sorted, a task that is run again cuts the same batches.
     parcels = texts.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS)
-    return parcels.groupBy("bucket").applyInArrow(_colour_edges, _COLOURS)
+    return parcels.groupBy("bucket").applyInArrow(_colour_edges, _EDGES)
 
 
-def compacted_paths(graph: DataFrame) -> DataFrame:
+def compacted_paths(edges: DataFrame) -> DataFrame:
     """The longest nonbranching paths, each from ``first_node`` to ``last_node`` of its source."""
-    edges = graph.select(F.explode("edges").alias("node"), "colour", "source_id")
-    leaving = edges.withColumn("is_left", F.lit(True))
-    entering = edges.withColumns({"node": F.col("node") + 1, "is_entered": F.lit(True)})
+    node = ["node", "colour", "source_id"]
+    entered = edges.select(*node).withColumns({"node": F.col("node") + 1, "entered": F.lit(True)})
     # A node that one colour both enters and leaves lies inside a path; the others are its ends.
-    nodes = leaving.join(entering, ["node", "colour", "source_id"], "full")
-    ends = nodes.where("is_left IS NULL OR is_entered IS NULL")
+    ends = edges.join(entered, node, "full").where("repeats IS NULL OR entered IS NULL")
     next_end = F.lead("node").over(Window.partitionBy("colour", "source_id").orderBy("node"))
-    paths = ends.withColumn("last_node", next_end).where("is_left")
-    return paths.select("source_id", "colour", F.col("node").alias("first_node"), "last_node")
+    paths = ends.withColumn("last_node", next_end).where("entered IS NULL")
+    return paths.withColumnRenamed("node", "first_node").drop("entered")
 
 
-def _walks(paths: DataFrame, graph: DataFrame, window: int) -> DataFrame:
+def _walks(paths: DataFrame, window: int) -> DataFrame:
     """The span of words at every coordinate of every path, its source included."""
     source = F.struct(F.col("source_id").alias("doc_id"), F.lit(0).alias("shift"))
-    coordinates = graph.select("colour", "source_id", F.inline(F.array_append("repeats", source)))
-    walks = stored(paths, "paths").join(coordinates.distinct(), ["colour", "source_id"])
+    walks = paths.select("*", F.inline(F.array_append("repeats", source)))
     return walks.select(
         "doc_id",
         (F.col("first_node") + F.col("shift")).alias("start"),
@@ -184,19 +182,13 @@ def _colour_edges(parcels: pa.Table) -> pa.Table:
 
     shift = start - start[source][edge]
     coordinates = combined(combined(doc_id.view(np.uint64), 0), shift.astype(np.uint64))
-    colour = np.add.reduceat(coordinates, source).view(np.int64)
-    by_colour = np.lexsort((colour, doc_id[source]))
-    firsts, n_edges = runs(colour[by_colour], doc_id[source][by_colour])
-    example = by_colour[firsts]
-    n_repeats = sizes[example] - 1
-    repeat = np.repeat(source[example] + 1, n_repeats) + places(n_repeats)
-    repeats = pa.StructArray.from_arrays([doc_id[repeat], shift[repeat]], ["doc_id", "shift"])
+    repeats = {"doc_id": np.delete(doc_id, source), "shift": np.delete(shift, source)}
     return pa.table(
         {
-            "source_id": doc_id[source[example]],
-            "colour": colour[example],
-            "edges": as_lists(start[source[by_colour]], n_edges),
-            "repeats": as_lists(repeats, n_repeats),
+            "node": start[source],
+            "colour": np.add.reduceat(coordinates, source).view(np.int64),
+            "source_id": doc_id[source],
+            "repeats": as_lists(pa.record_batch(repeats).to_struct_array(), sizes - 1),
         }
     )
 
