@@ -2,7 +2,7 @@
 
 Only the short codes go through the tables. An entry that meets a candidate there fetches its
 original vector, and the exact cosine decides. No pair leaves a task: tasks return counts of links
-and a spanning forest.
+and a spanning forest. The links within a large crowd of near copies are counted, not searched for.
 """
 
 import math
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from harvestry.llm.arrays import as_lists, runs
 from harvestry.llm.binary_codes import CodeIndex, learn_index
 from harvestry.llm.components import connected_components, contracted
+from harvestry.llm.cones import Cones
 from harvestry.llm.tables import bounded_sample, dealt, in_slice_pairs, stored
 from harvestry.llm.vectors import as_matrix, identified_vectors, is_finite, unit_rows
 
 _TILE = ["table", "key", "low", "high"]
 _ENTRIES_PER_SHARD = 20_000
 _VECTORS_AT_ONCE = 2048
-_CODES = "node long, code binary, keys array<long>"
+_CODES = "node long, copies long, code binary, cone long, keys array<long>"
 _FINDINGS = "node long, parent long, n_links long"
 
 
@@ -68,8 +69,13 @@ def embedding_near_duplicates(
         vectors = stored(vectors, "distinct-vectors")
         width = vectors.agg(F.max(F.size("vector"))).first()[0]
         sample = bounded_sample(vectors, "node", sample_size).toArrow()["vector"]
-        index = learn_index(unit_rows(as_matrix(sample, width)), n_vectors, threshold, recall, seed)
-        findings = stored(_search(vectors, n_vectors, index, threshold, slice_size), "vector-links")
+        sample = unit_rows(as_matrix(sample, width))
+        index = learn_index(sample, n_vectors, threshold, recall, seed)
+        encode = partial(_encode, index=index, cones=Cones(sample, threshold))
+        codes = stored(vectors.mapInArrow(encode, _CODES), "binary-codes")
+        tiles = _tiles(codes, n_vectors * index.tables, slice_size)
+        findings = _search(tiles, vectors, index, threshold).union(_links_within_cones(codes))
+        findings = stored(findings, "vector-links")
 
     components = connected_components(findings.where("node != parent").select("node", "parent"))
     links = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -82,22 +88,38 @@ def embedding_near_duplicates(
     return linked.select("vec_id", n_links.alias("n_links"), component.alias("component_id"), kept)
 
 
-def _search(
-    vectors: DataFrame, n_vectors: int, index: CodeIndex, threshold: float, slice_size: int
-) -> DataFrame:
-    codes = vectors.mapInArrow(partial(_encode, index=index), _CODES)
-    codes = stored(codes, "binary-codes")
-    entries = codes.select("node", "code", F.posexplode("keys").alias("table", "key"))
-    slices = F.ceil(F.count("*") / slice_size).cast("int").alias("slices")
-    crowded = stored(entries.groupBy("table", "key").agg(slices).where("slices > 1"), "crowded")
-    entries = entries.join(crowded, ["table", "key"], "left").fillna(1, "slices")
+def _links_within_cones(codes: DataFrame) -> DataFrame:
+    members = codes.where("cone > 0")
+    cones = members.groupBy("cone").agg(F.min("node").alias("parent"), F.sum("copies").alias("all"))
+    members = members.join(stored(cones, "cones"), "cone")
+    return members.select("node", "parent", F.col("all") - F.col("copies"))
+
+
+def _tiles(codes: DataFrame, n_entries: int, slice_size: int) -> DataFrame:
+    """The entries of all tables by tile. The largest cone in a crowded bucket is its core."""
+    bucket, count = ["table", "key"], F.col("count")
+    entries = codes.select("node", "code", "cone", F.posexplode("keys").alias(*bucket))
+    core = F.max(F.when(F.col("cone") > 0, F.struct("count", "cone")))
+    n_core = F.zeroifnull(core["count"])
+    sizes = entries.groupBy(*bucket, "cone").count()
+    crowded = sizes.groupBy(*bucket).agg(
+        core["cone"].alias("core"),
+        F.ceil(n_core / slice_size).cast("int").alias("core_slices"),
+        F.ceil((F.sum(count) - n_core) / slice_size).cast("int").alias("slices"),
+        F.sum(count).alias("count"),
+    )
+    entries = entries.join(stored(crowded.where(count > slice_size), "crowded"), bucket, "left")
+    entries = entries.fillna({"slices": 1, "core_slices": 0, "core": -1})
+    tiles = in_slice_pairs(entries, "node", F.col("cone") == F.col("core"), F.col("core_slices"))
 
     # Most tiles are tiny and are taken by the shard; those of a crowded bucket go one by one.
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(n_vectors * index.tables / _ENTRIES_PER_SHARD), 4 * cores)
-    is_sliced = F.col("high") > 0
-    shard = F.when(is_sliced, F.xxhash64(*_TILE)).otherwise(dealt(shards, *_TILE))
-    tiles = in_slice_pairs(entries, "node").withColumn("shard", shard)
+    cores = codes.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(n_entries / _ENTRIES_PER_SHARD), 4 * cores)
+    shard = F.when(F.col("high") > 0, F.xxhash64(*_TILE)).otherwise(dealt(shards, *_TILE))
+    return tiles.select(shard.alias("shard"), *_TILE, "slice", "node", "code", "cone")
+
+
+def _search(tiles: DataFrame, vectors: DataFrame, index: CodeIndex, threshold: float) -> DataFrame:
     met = tiles.groupBy("shard").applyInArrow(
         lambda some: _with_candidates(some, index), tiles.schema
     )
@@ -105,25 +127,30 @@ def _search(
     return met.applyInArrow(lambda some: _rerank(some, index, threshold), _FINDINGS)
 
 
-def _encode(batches: Iterable[pa.RecordBatch], index: CodeIndex) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterable[pa.RecordBatch], index: CodeIndex, cones: Cones
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), _VECTORS_AT_ONCE):
             some = batch.slice(first, _VECTORS_AT_ONCE)
-            bits = index.bits(unit_rows(as_matrix(some["vector"], len(index.centre))))
+            units = unit_rows(as_matrix(some["vector"], len(index.centre)))
+            bits = index.bits(units)
             yield pa.record_batch(
                 {
                     "node": some["node"],
+                    "copies": some["copies"],
                     "code": pa.array(map(bytes, np.packbits(bits, axis=1)), pa.binary()),
+                    "cone": cones.of(units),
                     "keys": as_lists(index.keys(bits).ravel(), np.full(len(some), index.tables)),
                 }
             )
 
 
 def _candidates(entries: pa.Table, index: CodeIndex) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per tile, its rows and which pairs of them are close and haven't met in another tile."""
+    """Per tile, its rows and which pairs of them are close and not counted elsewhere."""
     tile = [entries[name].to_numpy() for name in _TILE]
     table, _, low, high = tile
-    side = entries["slice"].to_numpy()
+    side, cone = entries["slice"].to_numpy(), entries["cone"].to_numpy()
     codes = np.frombuffer(b"".join(entries["code"].to_pylist()), np.uint8).reshape(len(entries), -1)
     n_bits = index.projection.shape[1]
     order = np.lexsort(tile)
@@ -133,6 +160,7 @@ def _candidates(entries: pa.Table, index: CodeIndex) -> Iterator[tuple[np.ndarra
         signs = bits.astype(np.float32) * 2 - 1
         close = np.triu(signs @ signs.T >= n_bits - 2 * index.radius, 1)
         if close.any():
+            close &= (cone[rows, None] != cone[rows]) | (cone[rows] == 0)
             if low[rows[0]] != high[rows[0]]:
                 close &= side[rows, None] != side[rows]
             for earlier_keys in index.keys(bits).T[: table[rows[0]]]:

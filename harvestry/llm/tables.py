@@ -69,14 +69,19 @@ def each_of(parts: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts) - 1))
 
 
-def in_slice_pairs(members: DataFrame, key: str) -> DataFrame:
+def in_slice_pairs(
+    members: DataFrame, key: str, in_core: Column | bool = False, core_slices: Column | int = 0
+) -> DataFrame:
     """Deal the members of groups into their ``slices``, and copy each to all tiles of its slice.
 
     A tile is a pair of slices, ``low <= high``. Any two members of a group meet in the tile of
-    their two slices, so a task compares two slices however large the group is.
+    their two slices, so a task compares two slices however large the group is. Members of a group's
+    core needn't meet each other; they get further slices, which only pair with the first ones.
     """
-    sliced = members.withColumn("slice", dealt(F.col("slices"), key))
-    paired = sliced.withColumn("other", each_of(F.col("slices")))
+    slices, in_core = F.col("slices"), F.lit(in_core)
+    own = F.when(in_core, slices + dealt(core_slices, key)).otherwise(dealt(slices, key))
+    others = each_of(F.when(in_core, slices).otherwise(slices + core_slices))
+    paired = members.where(slices > 0).withColumn("slice", own).withColumn("other", others)
     tile = {"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}
     return paired.withColumns(tile).drop("other", "slices")
 

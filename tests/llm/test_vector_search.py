@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from harvestry.llm.binary_codes import learn_index, learn_rotation
+from harvestry.llm.cones import Cones
 from harvestry.llm.embedding_dedup import embedding_near_duplicates
 from harvestry.llm.top_k import SegmentSearch, exact_top_k, segment_statistics
 from harvestry.llm.vectors import unit_rows
@@ -42,16 +43,25 @@ def test_recall_near_the_threshold_against_all_pairs(spark, offset):
 def test_crowds_copies_and_unusable_vectors(spark):
     chance = np.random.default_rng(2)
     apart = chance.standard_normal((150, 24))
-    crowd = apart[0] + 0.03 * chance.standard_normal((70, 24))
+    # A crowd with a tight core, and a fringe that links to only a part of it.
+    crowd = apart[0] + np.repeat([[0.02], [0.17]], [70, 30], 0) * chance.standard_normal((100, 24))
     vectors = np.vstack([apart, crowd, [apart[1]] * 40, 3 * apart[1:3], np.eye(24)[:1]])
     links = true_links(np.vstack([vectors, np.eye(24)[:1]]))
     rows = [*vectors.tolist(), [1e300], [], [0.0] * 24, [0.0] * 24, *UNUSABLE, *UNUSABLE]
     degrees = Counter(node for link in links for node in link)
     labels = smallest_reachable(range(len(rows)), links)
-    found = by_id(embedding_near_duplicates(table(spark, rows), slice_size=16))
+    found = by_id(embedding_near_duplicates(table(spark, rows), recall=0.999999, slice_size=16))
     assert found == {at: (at, degrees[at], root, at == root) for at, root in labels.items()}
 
 
+def test_any_two_vectors_of_a_cone_are_linked():
+    chance = np.random.default_rng(6)
+    units = unit_rows(np.eye(3)[chance.integers(0, 2, 900)] + chance.normal(0, 0.1, (900, 3)))
+    cone = Cones(units[:200], 0.95).of(units)
+    assert 0.5 < (cone > 0).mean() < 1
+    assert (units @ units.T)[(cone[:, None] == cone) & (cone > 0)].min() >= 0.95
+
+
 def test_the_rotation_lowers_the_quantisation_error_and_bits_are_balanced():
     chance = np.random.default_rng(3)
     points = chance.standard_normal((2000, 16)) * 0.7 ** np.arange(16)
