@@ -21,6 +21,9 @@ from harvestry.llm.counting import batch_count
 from harvestry.llm.tables import identified_texts, stored
 from harvestry.llm.words import BATCH_BYTES, combined, ngrams, split_words
 
+# An edge with more repeats than this becomes several parallel edges, each with its own colour.
+_REPEATS_PER_EDGE = 256
+
 _PARCELS = "bucket long, kmers array<long>, doc_ids array<long>, starts array<int>"
 _EDGES = "node int, colour long, source_id long, repeats array<struct<doc_id: long, shift: int>>"
 _CLEANED = """doc_id long, n_words long, n_removed long, text string,
@@ -176,19 +179,21 @@ def _colour_edges(parcels: pa.Table) -> pa.Table:
     _, sizes = runs(kmers[order])
     order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
     doc_id, start = flat(parcels["doc_ids"])[order], flat(parcels["starts"])[order]
-    edge = owners(sizes)
-    order = np.lexsort((start, doc_id, edge))
-    doc_id, start, source = doc_id[order], start[order], np.cumsum(sizes) - sizes
-
-    shift = start - start[source][edge]
-    coordinates = combined(combined(doc_id.view(np.uint64), 0), shift.astype(np.uint64))
-    repeats = {"doc_id": np.delete(doc_id, source), "shift": np.delete(shift, source)}
+    order = np.lexsort((start, doc_id, owners(sizes)))
+    doc_id, start, place = doc_id[order], start[order], places(sizes)
+
+    repeat = np.flatnonzero(place > 0)
+    source = repeat - place[repeat]
+    repeats = {"doc_id": doc_id[repeat], "shift": start[repeat] - start[source]}
+    documents = combined(repeats["doc_id"].view(np.uint64), 0)
+    coordinates = combined(documents, repeats["shift"].astype(np.uint64))
+    edge, n_repeats = runs(source, (place[repeat] - 1) // _REPEATS_PER_EDGE)
     return pa.table(
         {
-            "node": start[source],
-            "colour": np.add.reduceat(coordinates, source).view(np.int64),
-            "source_id": doc_id[source],
-            "repeats": as_lists(pa.record_batch(repeats).to_struct_array(), sizes - 1),
+            "node": start[source[edge]],
+            "colour": np.add.reduceat(coordinates, edge).view(np.int64),
+            "source_id": doc_id[source[edge]],
+            "repeats": as_lists(pa.record_batch(repeats).to_struct_array(), n_repeats),
         }
     )
 

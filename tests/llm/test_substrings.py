@@ -18,7 +18,7 @@ def covered_words(texts: dict, window: int) -> dict[int, set[int]]:
 def corpus() -> dict:
     prose = Prose(5)
     passage, long = prose.text(55), prose.text(3000)
-    texts = [*ODD_TEXTS, long, long, prose.edited(long, 40), "la " * 90, "to and fro " * 30]
+    texts = [*ODD_TEXTS, long, long, prose.edited(long, 40), "la " * 700, "to and fro " * 30]
     texts += [passage.upper(), passage.replace(" ", "\n\t"), f"{passage} again {passage}"]
     texts += [" ".join(passage.split()[3:end]) for end in (22, 22, 23, 23, 24)]
     texts += [f"{prose.text(at)} {prose.edited(passage, at % 3)} end" for at in range(30)]
