@@ -9,10 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestry.llm.words import BATCH_BYTES
 from harvestry.storage.scratch import materialized
 
 _STORING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
