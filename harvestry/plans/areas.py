@@ -206,7 +206,8 @@ def _country_per_key(keyed: DataFrame) -> DataFrame:
 def _telling_words(name: Column) -> Column:
     """The words of a whole name in their order, without its titles."""
     untitled = F.regexp_replace(without_accents(name), r"\bunited\s+republic\b", "")
-    words = F.array_except(F.split(untitled, r"[^\p{L}\p{N}]+"), F.lit(["", *TITLE_WORDS]))
+    titles = F.split(F.lit(" ".join(["", *TITLE_WORDS])), " ")
+    words = F.array_except(F.split(untitled, r"[^\p{L}\p{N}]+"), titles)
     # Without their titles, all that is left of several states is the word "united".
     return F.when(~F.array_join(words, "").isin("", "united"), words)
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -27,30 +28,30 @@ class Location:
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         return file_system.exists(path)
 
     def size(self) -> int:
         """The number of bytes in a file or below a folder; 0 if there is neither."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
     def names(self) -> list[str]:
         """The entries of a folder, but for the hidden ones that Spark's readers skip too."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")) or "=" in name)
 
     def stamp(self) -> tuple[int, int, int]:
         """The time of the last change here, and the number of files and bytes here and below."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         status, content = file_system.getFileStatus(path), file_system.getContentSummary(path)
         return status.getModificationTime(), content.getFileCount(), content.getLength()
 
     def move_to(self, target: Location) -> None:
         """Rename a file or folder to a path that is free."""
-        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        (file_system, path), (_, new_path) = self._resolved, target._resolved
         if not file_system.exists(new_path.getParent()):
             file_system.mkdirs(new_path.getParent())
         if file_system.exists(new_path) or not file_system.rename(path, new_path):
@@ -58,12 +59,12 @@ class Location:
 
     def make_folder(self) -> None:
         """Create the folder and its parents if they are missing."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         file_system.mkdirs(path)
 
     def read_text(self) -> str:
         """The content of a small file, or the empty string if there is no such file."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         if not file_system.exists(path):
             return ""
         stream = file_system.open(path)
@@ -74,7 +75,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Make ``text`` the content of a small file."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         stream = file_system.create(path, True)
         try:
             stream.write(bytearray(text.encode()))
@@ -86,17 +87,18 @@ class Location:
         """Offer a new subfolder and remove it after the block; after a failure it is kept."""
         folder = self / uuid.uuid4().hex
         yield folder
-        file_system, path = folder._resolve()
+        file_system, path = folder._resolved
         file_system.delete(path, True)
 
     def temporary_folder(self, label: str) -> Location:
         """Make a new subfolder that is removed when the Spark application ends."""
         folder = self / f"{label}-{uuid.uuid4().hex}"
-        file_system, path = folder._resolve()
+        file_system, path = folder._resolved
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         return folder
 
-    def _resolve(self):
+    @cached_property
+    def _resolved(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
