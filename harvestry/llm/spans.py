@@ -1,5 +1,6 @@
 """Findings in a text, as a column of spans counted in code points from 0, end exclusive."""
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -28,16 +29,26 @@ def listed(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column, placeholder: str = "[REDACTED]") -> Column:
-    """The text with one placeholder for each run of overlapping spans, which come by start."""
-
-    def hide(done: Column, span: Column) -> Column:
-        gap = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        more = F.when(span["start"] >= done["end"], F.concat(gap, F.lit(placeholder))).otherwise("")
-        end = F.greatest(done["end"], span["end"])
-        return F.struct(F.concat(done["text"], more).alias("text"), end.alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, nothing, hide, finish)).otherwise(text)
+    """The text with one placeholder for each run of overlapping spans, which may be in any order.
+
+    With starts and ends sorted apart, the text is clear wherever an end comes before the next
+    start. Those stretches are cut from UTF-32, where a position is found without reading up to it,
+    so the time is linear however many spans there are. A text without spans stays as it is.
+    """
+
+    def joined(found: Column) -> Column:
+        def clear(start: Column, end: Column) -> Column:
+            piece = F.substr(found["text"], 4 * start + 1, 4 * (end - start))
+            # The decoder drops one leading byte order mark, which must not be the text's own.
+            return F.when(start <= end, F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32"))
+
+        return F.array_join(F.zip_with(found["starts"], found["ends"], clear), placeholder)
+
+    valid = F.make_valid_utf8(text)
+    stretches = F.struct(
+        F.encode(valid, "UTF-32").alias("text"),
+        F.array_prepend(F.sort_array(spans["end"]), 0).alias("starts"),
+        F.array_append(F.sort_array(spans["start"]), F.length(valid)).alias("ends"),
+    )
+    # As a lambda's argument, the text is encoded once and not for every stretch.
+    return F.when(F.size(spans) > 0, F.transform(F.array(stretches), joined)[0]).otherwise(text)
