@@ -10,15 +10,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestry.operators.slices import ROWS_PER_TASK, SLICE, with_slices
+from harvestry.storage.scratch import materialized
 
 
 def top_ranked(rows: DataFrame, group: Sequence[str], measure: str, k: int, name: str) -> DataFrame:
     """The rows of each group with a rank of ``k`` at most, ties included.
 
-    Spark applies the limit in every task before the shuffle, so a group arrives already cut down.
+    Only a group's different measures are ranked, so a tie of any size is one row. Every task keeps
+    its ``k`` greatest before the shuffle, up to Spark's ``windowGroupLimitThreshold`` of 1,000. The
+    rows are stored first, because a sum of doubles that is computed twice may not equal itself.
     """
-    rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(measure)))
-    return rows.withColumn(name, rank).where(F.col(name) <= k)
+    rows = materialized(rows, "rows")
+    from_top = Window.partitionBy(*group).orderBy(F.desc(measure))
+    ties = rows.groupBy(*group, measure).agg(F.count("*").alias("_tied"))
+    greatest = ties.withColumn("_place", F.row_number().over(from_top)).where(F.col("_place") <= k)
+    rank = F.sum("_tied").over(from_top) - F.col("_tied") + 1
+    ranks = greatest.select(*group, measure, rank.alias(name)).where(F.col(name) <= k)
+    return rows.join(ranks, [*group, measure]).select(*rows.columns, F.col(name).cast("int"))
 
 
 def with_rank_and_total(

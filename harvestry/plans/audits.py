@@ -10,7 +10,7 @@ from harvestry.functions.statistics import median_of_sorted
 from harvestry.operators.checks import key_violations, orphans, union_all
 from harvestry.operators.lookup import join_lookup
 from harvestry.plans import dimensions
-from harvestry.plans.facts import distinct_facts, fact_candidates, join_yearly
+from harvestry.plans.facts import distinct_facts, fact_candidates
 from harvestry.plans.figures import side_by_side, through_years
 
 # Reported yields are rounded, so they may miss the implied yield by this much plus this share.
@@ -89,7 +89,7 @@ def fact_reconciliation(crops: DataFrame, points: DataFrame, readings: DataFrame
     )
     issues = dimensions.index_rows(points).groupBy("year").agg(F.count("*").alias("issues"))
     measured = dimensions.temperature_years(readings).select("year", F.lit(True).alias("measured"))
-    return join_yearly(join_yearly(years, issues), measured).select(
+    return years.join(issues, "year", "left").join(measured, "year", "left").select(
         *years.columns,
         F.zeroifnull("issues").alias("index_rows"),
         (F.col("distinct_facts") * F.coalesce("issues", F.lit(1))).alias("fact_rows"),

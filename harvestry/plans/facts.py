@@ -1,7 +1,7 @@
 """From staged crop rows to facts, and from facts back to their dimensions.
 
-Joins to dimensions carry no broadcast hint unless the dimension has one row per year. Spark
-broadcasts the others while their size allows it, and otherwise shuffles and splits skewed keys.
+Joins to dimensions carry no broadcast hint. Spark broadcasts a dimension while its size allows it,
+and otherwise shuffles and splits skewed keys.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,8 @@ def country_of(area: Column) -> Column:
 
 
 def join_yearly(rows: DataFrame, yearly: DataFrame, how: str = "left") -> DataFrame:
-    """Join a table aggregated by year. The calendar bounds its size, so it is broadcast."""
-    return rows.join(F.broadcast(yearly), "year", how)
+    """Join a table aggregated by year. Unclean years have no bound, so its size is measured."""
+    return join_lookup(rows, yearly, ["year"], how)
 
 
 def fact_candidates(crops: DataFrame, area: str = HOME_AREA) -> DataFrame:
@@ -40,7 +40,7 @@ def link_to_years(facts: DataFrame, index: DataFrame, temperature: DataFrame) ->
     """
     index_ids = index.select("year", F.col("production_id").alias("chem_production_id"))
     linked = facts.join(index_ids, "year", "left")
-    return join_yearly(linked, temperature.select("year", "temperature_id"))
+    return linked.join(temperature.select("year", "temperature_id"), "year", "left")
 
 
 def link_to_country_years(facts: DataFrame, temperature: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from harvestry.domain import AREA_HARVESTED, PRODUCTION
 from harvestry.functions.columns import decade_of, ratio_to_positive, widened
 from harvestry.plans import figures
-from harvestry.plans.facts import join_yearly
 from harvestry.plans.figures import SERIES, through_years
 
 
@@ -126,8 +125,8 @@ def national_overview(crops: DataFrame, readings: DataFrame, points: DataFrame)
             ratio_to_positive(F.max("production"), total).alias("top_crop_share"),
         )
     )
-    with_temperature = join_yearly(years, figures.national_temperature(readings))
-    return join_yearly(with_temperature, figures.current_index(points))
+    with_temperature = years.join(figures.national_temperature(readings), "year", "left")
+    return with_temperature.join(figures.current_index(points), "year", "left")
 
 
 def trend_breaks(crops: DataFrame, min_years: int = 10, tolerance: float = 1e-6) -> DataFrame:

@@ -1,6 +1,7 @@
 """The physical plans stay fit for large inputs."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from harvestry import Dataset
 from harvestry.domain import HOME_COUNTRY
 from harvestry.jobs import climate, loading, models, production, quality, revisions, series
-from harvestry.plans import dimensions, facts, figures, yields
+from harvestry.plans import dimensions, facts, figures, leaders, yields
 from tests.building import crop, write_dataset
 
 # Jobs that do their main work in the DataFrame that they return.
@@ -72,12 +73,12 @@ def data(spark, small_data, configure):
 
 
 @pytest.mark.parametrize("job", ANALYSES, ids=lambda job: job.__name__)
-def test_nothing_meets_in_one_task_and_only_yearly_tables_must_be_broadcast(
+def test_nothing_meets_in_one_task_and_nothing_is_broadcast_whatever_its_size(
     spark, small_data, scattered, plan_of, job
 ):
     plan = plan_of(job(spark, small_data))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) <= {"year"}
+    assert "Broadcast" not in plan
 
 
 def test_facts_read_six_columns_of_one_area_and_shuffle_once(data, plan_of):
@@ -148,6 +149,13 @@ def test_a_large_area_is_split_when_temperatures_are_too_many_to_broadcast(skewe
     assert re.search(r"SortMergeJoin\(skew=true\) \[country", plan_of(effects))
 
 
+def test_a_large_tie_among_the_leaders_is_split(spark, skewed, plan_of):
+    crops = spark.range(6000).selectExpr("2000 AS year", "id", "greatest(3 - id, 0D) AS production")
+    top = leaders.yearly_leaders(crops)
+    assert Counter(row.crop_rank for row in top.collect()) == {1: 1, 2: 1, 3: 1, 4: 5997}
+    assert re.search(r"SortMergeJoin\(skew=true\) \[year", plan_of(top))
+
+
 def test_a_large_crop_is_split_when_names_are_too_many_to_broadcast(skewed, plan_of):
     inputs = ("crop_records", "flag_definitions", "chem_index_points", "temperature_readings")
     wide = facts.wide_facts(*map(skewed.read, inputs))
