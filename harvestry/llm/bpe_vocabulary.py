@@ -18,6 +18,8 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # A longer word is guessed at in stretches side by side; the seams are verified like any other.
 _STRETCH_BYTES = 256
+# Merging side by side reads a word again for each merge, so longer words are merged one by one.
+_SHORT_WORD_BYTES = 64
 
 
 class Vocabulary:
@@ -34,7 +36,7 @@ class Vocabulary:
         ranks = np.arange(len(merges))
         self._rank, self._left, self._right = np.full((3, len(tokens)), -1)
         self._rank[made], self._left[made], self._right[made] = ranks, left, right
-        self._pairs = pd.Index(left * len(tokens) + right)
+        self._pairs, self._made = pd.Index(left * len(tokens) + right), made
         in_order = np.maximum(self._rank[left], self._rank[right]) < ranks
         if not (in_order & (self._rank[made] == ranks)).all():
             raise ValueError("each token must come from one merge, of tokens made before it")
@@ -78,13 +80,14 @@ class Vocabulary:
         """The ids of each word, as little-endian 32-bit numbers."""
         tokens, word = self.longest_matches(words)
         inner = np.flatnonzero(word[1:] == word[:-1])
-        failed = word[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]
-        packed = tokens.astype("<u4").tobytes()
-        ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
-        encoded = [packed[start:end] for start, end in zip([0, *ends], ends)]
-        for at in np.unique(failed).tolist():
+        failed = np.unique(word[inner[~self.compatible(tokens[inner], tokens[inner + 1])]])
+        encoded = _packed(tokens, word, len(words))
+        is_short = np.array([len(words[at]) <= _SHORT_WORD_BYTES for at in failed.tolist()], bool)
+        short = [words[at] for at in failed[is_short].tolist()]
+        encoded[failed[is_short]] = _packed(*self.merge_side_by_side(short), len(short))
+        for at in failed[~is_short].tolist():
             encoded[at] = np.array(self.merge_exactly(words[at]), "<u4").tobytes()
-        return encoded
+        return encoded.tolist()
 
     def longest_matches(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Speculate: keep cutting the longest token off. Returns the tokens and their words."""
@@ -127,6 +130,31 @@ class Vocabulary:
             right = np.where(undo_left, right, self._left[right])
         return holds
 
+    def merge_side_by_side(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Repair many words at once. Returns the tokens and their words.
+
+        Words with equally many tokens are the rows of a matrix. Each row makes its earliest merge
+        and so joins the words that are one token shorter, or has none left and is done.
+        """
+        sizes = np.array([len(word) for word in words], np.int64)
+        singles = np.take(self._byte_ids, np.frombuffer(b"".join(words), np.uint8))
+        starts, token = np.cumsum(sizes) - sizes, np.full(len(singles), -1)
+        rows, start = np.zeros((0, sizes.max(initial=0)), np.int64), starts[:0]
+        for width in range(rows.shape[1], 0, -1):
+            columns, joining = np.arange(width), starts[sizes == width]
+            rows = np.vstack([rows, singles[joining[:, None] + columns]])
+            start = np.append(start, joining)
+            pairs, ranks = rows[:, :-1] * len(self.tokens) + rows[:, 1:], np.full(rows.shape, -1)
+            ranks[:, :-1] = self._pairs.get_indexer(pairs.ravel()).reshape(pairs.shape)
+            # Without its sign, the -1 of a pair that never merges comes last.
+            earliest = ranks.view(np.uint64).argmin(axis=1, keepdims=True) == columns
+            going = ranks[earliest] >= 0
+            token[start[~going, None] + columns] = rows[~going]
+            rows, start, ranks, earliest = rows[going], start[going], ranks[going], earliest[going]
+            rows[earliest] = self._made[ranks[earliest]]
+            rows = rows[~np.roll(earliest, 1, axis=1)].reshape(len(rows), width - 1)
+        return token[token >= 0], owners(sizes)[token >= 0]
+
     def merge_exactly(self, word: bytes) -> list[int]:
         """Repair: make the earliest merge until none is left, in n log n steps for any word."""
         tokens = [None, *map(self._byte_ids.__getitem__, word), None]
@@ -145,6 +173,13 @@ class Vocabulary:
         return [token for token in tokens if token is not None]
 
 
+def _packed(tokens: np.ndarray, word: np.ndarray, n_words: int) -> np.ndarray:
+    """The bytes of each word's ids."""
+    packed = tokens.astype("<u4").tobytes()
+    ends = (4 * np.cumsum(np.bincount(word, minlength=n_words))).tolist()
+    return np.array([packed[start:end] for start, end in zip([0, *ends], ends)], object)
+
+
 def _trie(ids: dict[bytes, int]) -> tuple[pd.Index, np.ndarray]:
     """The edge ``parent * 256 + byte`` into each node from 1 on, and each node's token or -1."""
     prefixes = sorted({token[:end] for token in ids for end in range(len(token) + 1)})

@@ -72,6 +72,14 @@ def test_a_proposal_is_verified_just_if_it_is_right(vocabulary, library, words):
         assert vocabulary.compatible(tokens[:-1], tokens[1:]).all() == (tokens.tolist() == right)
 
 
+@settings(database=None, deadline=None, max_examples=200)
+@given(st.lists(st.text("aeinrst") | st.text("0=", max_size=90)))
+def test_words_merged_side_by_side_match_the_library(vocabulary, library, words):
+    tokens, owner = vocabulary.merge_side_by_side([word.encode() for word in words])
+    for at, word in enumerate(words):
+        assert tokens[owner == at].tolist() == [token.id for token in library.model.tokenize(word)]
+
+
 def test_a_token_that_merging_never_makes_is_not_proposed():
     a, b, c = b"abc"
     tokens = [*(bytes([byte]) for byte in range(256)), b"bc", b"ab", b"abc"]
