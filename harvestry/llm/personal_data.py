@@ -53,7 +53,8 @@ def find_personal_data(
     parts up to 255, 14 to 19 digits and the Luhn check, or 10 to 15 digits. ``seeds`` can add known
     identifiers as ``kind`` and ``value``. In each of up to ``rounds`` passes, a pattern is trusted
     if ``min_support`` different identifiers of one kind give it ``min_confidence``. What it finds
-    is marked wherever it stands clear of a seed match, with the pattern as its ``evidence``.
+    is marked wherever it stands clear of a seed match, with the pattern as its ``evidence``. The
+    passes end early only when one changes no score.
 
     A null or empty text has no spans. Copies of a text add no support. Of equally likely kinds, the
     last in the alphabet wins. Rows without an id are left out, and of rows that share one, the
@@ -87,7 +88,7 @@ def _bootstrap(
     seeds = entities.groupBy("value").agg(F.max("kind").alias("kind"))
     seeds = seeds.withColumns({"confidence": F.lit(1).cast(exact), "evidence": F.lit("seed")})
     known = seeds = stored(seeds, "seeds")
-    n_discovered = 0
+    discovered = seeds.limit(0)
     for _ in range(rounds):
         votes = edges.join(known, "value", "left").groupBy("pattern", "kind")
         votes = votes.agg(F.sum("confidence").alias("votes"), F.count("*").alias("support"))
@@ -102,15 +103,22 @@ def _bootstrap(
 
         reached = edges.join(stored(trusted, "trusted-patterns"), "pattern").groupBy("value")
         best = F.max(F.struct("confidence", "kind", F.col("pattern").alias("evidence")))
-        discovered = reached.agg(best.alias("best")).select("value", "best.*")
-        discovered = stored(discovered.join(seeds, "value", "left_anti"), "discovered")
+        scored = reached.agg(best.alias("best")).select("value", "best.*")
+        before = discovered
+        discovered = stored(scored.join(seeds, "value", "left_anti"), "discovered")
         known = seeds.unionByName(discovered)
-        before, n_discovered = n_discovered, discovered.count()
-        if n_discovered == before:
+        # A pass that only raises confidences may let the next one trust a further pattern.
+        if _are_equal(discovered, before):
             break
     return known
 
 
+def _are_equal(first: DataFrame, second: DataFrame) -> bool:
+    """Whether two tables, neither with repeated rows, hold the same rows."""
+    both = first.unionByName(second)
+    return both.groupBy(*both.columns).count().where("count = 1").isEmpty()
+
+
 def _mentions(texts: DataFrame) -> DataFrame:
     """The seed matches, and with a null ``kind`` the other identifiers, each with its patterns."""
     scans = [

@@ -61,5 +61,15 @@ def test_patterns_discover_identifiers_step_by_step(spark):
     assert hidden == [("I lost #.",), ("FAX: #",)]
 
 
+def test_a_pass_that_only_raises_confidences_is_not_the_last(spark):
+    # The first pass finds the short numbers at 0.71 and the second lifts them to 0.81. Only then
+    # do they give the fax pattern enough votes.
+    texts = [f"call me on +1 555 010 00{n:02}" for n in range(10)]
+    texts += [f"{words} 555-01{n:02}" for n in range(12) for words in ("call me on", "Fax:")]
+    docs = documents(spark, ["Fax: 020 7946 0000", *texts])
+    assert by_id(find_personal_data(docs, rounds=2))[0].spans == []
+    assert by_id(find_personal_data(docs, rounds=3))[0].spans == [(5, 18, "phone", "fax : _")]
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
