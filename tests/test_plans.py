@@ -156,6 +156,15 @@ def test_a_large_tie_among_the_leaders_is_split(spark, skewed, plan_of):
     assert re.search(r"SortMergeJoin\(skew=true\) \[year", plan_of(top))
 
 
+def test_a_long_list_of_leaders_does_not_gather_a_year_in_one_task(spark, scattered, plan_of):
+    crops = spark.range(210_000).selectExpr("2000 AS year", "id", "double(id DIV 2) AS production")
+    top = leaders.yearly_leaders(crops, top=1501)
+    ranks = Counter(row.crop_rank for row in top.collect())
+    assert ranks == dict.fromkeys(range(1, 1502, 2), 2)
+    assert top.dtypes == leaders.yearly_leaders(crops).dtypes
+    assert re.search(r"windowspecdefinition\(year#\d+, _slice#\d+, production", plan_of(top))
+
+
 def test_a_large_crop_is_split_when_names_are_too_many_to_broadcast(skewed, plan_of):
     inputs = ("crop_records", "flag_definitions", "chem_index_points", "temperature_readings")
     wide = facts.wide_facts(*map(skewed.read, inputs))
