@@ -17,9 +17,9 @@ def top_ranked(rows: DataFrame, group: Sequence[str], measure: str, k: int, name
     """The rows of each group with a rank of ``k`` at most, ties included.
 
     Only a group's different measures are ranked, so a tie of any size is one row. Every task keeps
-    its ``k`` greatest before the shuffle. Spark does that only up to a ``k`` of 1,000 by default, so
-    a longer list is ranked slice by slice, with the same result. The rows are stored first, because
-    a sum of doubles that is computed twice may not equal itself.
+    its ``k`` greatest before the shuffle. Spark does that only up to a ``k`` of 1,000 by default,
+    so a longer list is ranked slice by slice, with the same result. The rows are stored first,
+    because a sum of doubles that is computed twice may not equal itself.
     """
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = with_rank_and_total(rows, group, measure, name, "_total")
