@@ -1,7 +1,8 @@
 """Starting a Spark session and sharing it between independent pieces of work."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,12 +26,29 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def run_together(
+    spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None
+) -> None:
     """Submit independent Spark actions at once, so that small ones don't queue behind large ones.
 
-    Every action runs to its end even if another fails; the first failure is then raised.
+    With ``at_once``, no more than so many are under way at a time. Every action runs to its end
+    even if another fails; the first failure is then raised.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for future in futures:
         future.result()

@@ -1,7 +1,9 @@
 """Parquet tables that are created, replaced, appended to and merged into as they are declared."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,20 @@ from harvestry.operators.checks import DataQualityError
 from harvestry.operators.ids import with_dense_ids
 from harvestry.operators.latest import merged, newer_than_stored
 from harvestry.schemas import STRING, schema
+from harvestry.session import run_together, setting
 from harvestry.storage.journal import Journal
 from harvestry.storage.location import Location
 from harvestry.storage.spec import TableSpec
 
+# A task of a compaction shuffles or sorts about this many bytes of unpacked rows.
+RUN_BYTES = 192 << 20
+
+# No scan can split a row group, and one limited by its packed size alone may unpack to gigabytes.
+_WRITE_OPTIONS = {"parquet.block.row.count.limit": "500000"}
+
+_MAX_JOINS_AT_ONCE = 64
+_TYPES_OF_ANY_LENGTH = {"string", "binary", "array", "map", "struct", "variant"}
+
 
 def conform(
     rows: DataFrame, fields: Iterable[StructField], required: Sequence[str] = ()
@@ -37,6 +49,15 @@ def conform(
     return rows.select(*columns)
 
 
+def _unpacked_bytes(rows: DataFrame) -> int:
+    """Roughly the memory that a sort takes: 32 bytes a row, 8 a value, and all lengths on top."""
+    width = F.lit(32 + 8 * len(rows.columns))
+    for field in rows.schema:
+        if field.dataType.typeName() in _TYPES_OF_ANY_LENGTH:
+            width += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return rows.agg(F.sum(width)).first()[0] or 0
+
+
 class Table:
     """A declared table in the folder ``<root>/<name>``. It takes one writer at a time.
 
@@ -136,23 +157,56 @@ class Table:
 
         Unless an order is given, it is the declared one, or else by ``year`` if there is one. The
         old files stay in place unless the new ones hold as many rows.
+
+        A file's rows can take many times its size in memory. They are therefore sorted in runs of
+        about ``RUN_BYTES``, a task each, and neighbouring runs are then joined into one file.
         """
         self.create()
         if (self.location / "_spark_metadata").exists():
             raise ValueError(f"{self.spec.name} belongs to a stream, whose log names its files")
         stored = self._read(self.location)
-        n_files = max(1, math.ceil(self.location.size() / file_bytes))
+        packed, unpacked = max(1, self.location.size()), max(1, _unpacked_bytes(stored))
+        n_files = math.ceil(packed / file_bytes)
+        runs_per_file = math.ceil(unpacked / n_files / RUN_BYTES)
+        scan_bytes = math.ceil(RUN_BYTES * packed / unpacked)
         order_by = order_by or self.spec.order_by or {"year"}.intersection(stored.columns)
         # The old place of a row breaks ties, so that even equal rows can be split between files.
         order = [*self._folder_columns(), *order_by, "_place"]
         placed = stored.withColumn("_place", F.monotonically_increasing_id())
-        ordered = placed.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+        runs = placed.repartitionByRange(n_files * runs_per_file, *order)
         with self._journal.change() as new:
-            self._write(ordered.drop("_place"), new / self.spec.name)
+            with setting(self.spark, "spark.sql.files.maxPartitionBytes", str(scan_bytes)):
+                self._write(runs.sortWithinPartitions(*order).drop("_place"), new / self.spec.name)
+            self._join_runs(new / self.spec.name, runs_per_file)
             if self._read(new / self.spec.name).count() != self._read(self.location).count():
                 raise DataQualityError(f"the rows of {self.spec.name} changed during compaction")
         return self.read()
 
+    def _join_runs(self, written: Location, runs_per_file: int) -> None:
+        """Make one file of so many neighbouring runs, which the writer named ``part-<run>-...``."""
+        partitioned = self._folder_columns()
+        files = defaultdict(list)
+        for folder in [written / name for name in written.names()] if partitioned else [written]:
+            for run, name in sorted((int(name.split("-")[1]), name) for name in folder.names()):
+                files[folder, run - run % runs_per_file].append(name)
+        joins = [partial(self._join, *file, runs) for file, runs in files.items() if len(runs) > 1]
+        at_once = min(self.spark.sparkContext.defaultParallelism, _MAX_JOINS_AT_ONCE)
+        run_together(self.spark, *joins, at_once=at_once)
+
+    def _join(self, folder: Location, first_run: int, runs: Sequence[str]) -> None:
+        """Stream newly written runs, one after the other, into a file that takes their place."""
+        fields = (each for each in self._stored_schema() if each.name not in self._folder_columns())
+        reader = self.spark.read.schema(schema(fields))
+        # One scan of all the runs would take them by size; a union keeps them in order.
+        rows = reduce(DataFrame.union, (reader.parquet((folder / run).path) for run in runs))
+        with self._landing.working_folder() as work:
+            joined = work / "joined"
+            rows.coalesce(1).write.options(**_WRITE_OPTIONS).parquet(joined.path)
+            for run in runs:
+                (folder / run).move_to(work / run)
+            for name in joined.names():
+                (joined / name).move_to(folder / f"part-{first_run:05}-{name.split('-', 2)[2]}")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.spec.supplied_fields, self.spec.required)
 
@@ -198,7 +252,8 @@ class Table:
         return [self.spec.partition_by] if self.spec.partition_by else []
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.write.parquet(folder.path, "append", self._folder_columns() or None)
+        writer = rows.write.options(**_WRITE_OPTIONS)
+        writer.parquet(folder.path, "append", self._folder_columns() or None)
 
 
 class ScreenedTable(Table):

@@ -191,6 +191,65 @@ def test_compaction_keeps_rows_and_ids_and_restores_the_order(spark, warehouse):
     assert len(data_files(table)) == 1
 
 
+def test_compaction_spreads_rows_that_unpack_to_much_over_tasks(spark, warehouse, monkeypatch):
+    table, write, text_bytes = warehouse[PLAIN], Table._write, []
+    rows = spark.range(6000, numPartitions=2)
+    table.load(rows.selectExpr("id % 60 AS year", "repeat('t', 100000) AS unit"))
+
+    def recorded(self, rows, folder):
+        tasks = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("unit")))
+        text_bytes.extend(size for _, size in tasks.collect())
+        write(self, rows, folder)
+
+    monkeypatch.setattr(Table, "_write", recorded)
+    table.compact()
+    assert sum(text_bytes) == 600_000_000 and max(text_bytes) < 256 << 20
+    (file,) = data_files(table)
+    assert pq.read_table(file, columns=["year"])[0].to_pylist() == sorted([*range(60)] * 100)
+
+
+@pytest.mark.parametrize("partition_by", [None, "issue"])
+def test_runs_are_joined_in_order_into_full_files(spark, warehouse, monkeypatch, partition_by):
+    spec = replace(SORTED, schema=schema(SORTED.schema, id=BIGINT), partition_by=partition_by)
+    table = warehouse[replace(spec, identity="id")]
+    keys = (None, "", "a", "a")
+    rows = [(year or None, key, year % 2 or None) for year in range(200) for key in keys]
+    for _ in range(2):
+        table.load(frame(spark, rows, SORTED.schema))
+    before, settings = table.read().collect(), spark.conf.getAll
+    monkeypatch.setattr("harvestry.storage.table.RUN_BYTES", 10_000)
+    assert_rows(table.compact(table.location.size() // 3 + 1), before)
+    assert len(data_files(table)) == (4 if partition_by else 3)
+    for _, files in itertools.groupby(data_files(table), key=lambda file: file.parent):
+        columns = [pq.ParquetFile(file).read()["year"].to_pylist() for file in files]
+        found = [year or 0 for column in columns for year in column]
+        assert found == sorted(found)
+    assert not list(Path(warehouse.root.path, "_journal").rglob("*.parquet"))
+    assert spark.conf.getAll == settings
+
+
+def test_a_compaction_that_dies_while_joining_runs_can_run_again(spark, warehouse, monkeypatch):
+    table = warehouse[PLAIN]
+    rows = table.load(years(spark, *range(100))).collect()
+    monkeypatch.setattr("harvestry.storage.table.RUN_BYTES", 2000)
+
+    def die(source, target):
+        raise OSError("lost the machine")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the machine"):
+        patch.setattr(Location, "move_to", die)
+        table.compact()
+    assert_rows(table.read(), rows)
+    assert_rows(warehouse[PLAIN].compact(), rows)
+    assert len(data_files(table)) == 1
+
+
+def test_a_file_of_many_small_rows_can_be_split_between_scans(spark, warehouse):
+    table = warehouse[PLAIN]
+    table.load(spark.range(1_200_000, numPartitions=1).toDF("year"))
+    assert [pq.ParquetFile(file).num_row_groups for file in data_files(table)] == [3]
+
+
 def test_compaction_stops_if_a_row_went_missing(spark, warehouse, monkeypatch):
     table, write = warehouse[PLAIN], Table._write
     table.load(years(spark, 1, 1, None))
