@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.llm.arrays import as_lists, flat, list_sizes, runs
-from harvestry.llm.tables import dealt
+from harvestry.llm.tables import dealt, stored_in_groups
 from harvestry.llm.words import BATCH_BYTES
 
 
@@ -32,7 +32,12 @@ class Blocks:
 
     def __init__(self, texts: DataFrame, block_bytes: int = BATCH_BYTES):
         self.count = batch_count(texts, block_bytes)
-        self._blocks = self.assign(texts).groupBy("block")
+        self._texts = self.assign(texts)
+        self._blocks = self._texts.groupBy("block")
+
+    def store(self) -> None:
+        """Deal the texts now and keep them in their blocks, so that no pass shuffles them again."""
+        self._blocks = stored_in_groups(self._texts, "block", self.count).groupBy("block")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``block`` of each row's ``doc_id``."""

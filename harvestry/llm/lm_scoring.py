@@ -58,6 +58,7 @@ def cross_entropy_difference(
     if order < 1 or min_count < 1 or prior <= 0:
         raise ValueError("order, min_count and prior must be positive")
     blocks = Blocks(identified_texts(docs, id_col, text_col))
+    blocks.store()
     models = _Models(min_count, prior, blocks.count)
     targets = target_ids.select(F.col(id_col).cast("long").alias("doc_id")).dropna().distinct()
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestry.llm.words import BATCH_BYTES
-from harvestry.storage.scratch import materialized
+from harvestry.session import setting
+from harvestry.storage.scratch import checkpointed, materialized
 
 _STORING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -36,6 +37,18 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
             settings.set(name, value)
 
 
+def stored_in_groups(rows: DataFrame, key: str, n_groups: int) -> DataFrame:
+    """Like ``stored``, but grouping the result by ``key`` takes no further shuffle or sort."""
+    spark = rows.sparkSession
+    n_partitions = min(n_groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned and sorted.
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+    ):
+        return checkpointed(rows.repartition(n_partitions, key).sortWithinPartitions(key))
+
+
 def one_per_id(rows: DataFrame, key: str, greatest_by: str) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep the greatest by a column.
 

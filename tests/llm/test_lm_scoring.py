@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from harvestry.llm.lm_scoring import cross_entropy_difference
+from tests.building import frame
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, lower_words_of
 
 
@@ -67,3 +68,22 @@ def test_no_target_and_no_documents(spark):
     nothing = ids(spark, [])
     assert cross_entropy_difference(documents(spark, ["a b", "c"]), nothing).first().score == 0
     assert cross_entropy_difference(documents(spark, []), nothing).collect() == []
+
+
+def test_scoring_shuffles_the_counts_and_leaves_the_texts_in_place(spark, capsys):
+    cross_entropy_difference(documents(spark, ["a b a", "b c"]), ids(spark, [0])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Sort") == 1
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_null_texts_stay_and_missing_or_repeated_ids_do_not_count(spark):
+    clean = [(0, "b a b a"), (1, "a b c"), (2, None), (3, " ")]
+    dirty = [*clean, *clean, (0, "a a"), (1, None), (None, "b a b")]
+    expected, found = (
+        by_id(cross_entropy_difference(docs, ids(spark, [0, 0, 2, None, 999])))
+        for docs in (frame(spark, rows, "doc_id long, text string") for rows in (clean, dirty))
+    )
+    assert found == expected
+    assert [found[at].n_unknown for at in range(4)] == [0, 1, 0, 0]
+    assert found[2].score is found[3].score is None
