check_repeated_figures: find repeats with one shuffle instead of two

Symptom: Listing repeated figures shuffled about nine times the size of the crop table.
Evidence: Of 6.0 million rows, 5.96 million were shuffled by version (97 MB) and 5.95 million again by figure (122 MB), since few rows have a copy to collapse with.
Fix: Shuffle by figure once and count rows and versions in one sorted pass. A count by key hash first finds figures too large for a task, and only those keep the two aggregations.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 489 -> 286 s, shuffle 2.72 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.28 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 872 -> 369 MB; at 6 GB of input CPU 2055 -> 649 s, shuffle 16.43 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.67 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 872 -> 201 MB; with hot keys, at 1 GB of input CPU 397 -> 263 s, shuffle 2.61 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.34 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 839 -> 369 MB.

@@ -8,6 +8,7 @@ from harvestry.domain import MONTHS
 from harvestry.functions.columns import all_present, ratio_to_positive
 from harvestry.functions.statistics import median_of_sorted
 from harvestry.operators.checks import key_violations, orphans, union_all
+from harvestry.operators.crowding import has_crowded_key
 from harvestry.operators.lookup import join_lookup
 from harvestry.plans import dimensions
 from harvestry.plans.facts import distinct_facts, fact_candidates
@@ -99,9 +100,38 @@ def fact_reconciliation(crops: DataFrame, points: DataFrame, readings: DataFrame
 
 def repeated_figures(crops: DataFrame) -> DataFrame:
     """Figures reported more than once. More than one version means that the reports conflict."""
+    reports = crops.where(all_present(*domain.FIGURE_KEY))
+    is_crowded = has_crowded_key(reports, domain.FIGURE_KEY)
+    ordinary, crowded = reports.where(~is_crowded), reports.where(is_crowded)
+    return _repeats_by_sorting(ordinary).unionByName(_repeats_by_version(crowded))
+
+
+def _repeats_by_sorting(reports: DataFrame) -> DataFrame:
+    """One shuffle brings a figure's reports together, and the last of them sums them up."""
+    in_order = Window.partitionBy(*domain.FIGURE_KEY).orderBy("value", "flag_code")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Adding zero turns -0.0 into 0.0, as grouping by the value does.
+    value = F.col("value") + 0
+    return (
+        reports.withColumn("num_rows", F.count("*").over(whole))
+        .where(F.col("num_rows") > 1)
+        .select(
+            *domain.FIGURE_KEY,
+            "num_rows",
+            F.dense_rank().over(in_order).cast("long").alias("num_versions"),
+            F.min(value).over(whole).alias("min_value"),
+            F.max(value).over(whole).alias("max_value"),
+            F.row_number().over(in_order).alias("place"),
+        )
+        .where(F.col("place") == F.col("num_rows"))
+        .drop("place")
+    )
+
+
+def _repeats_by_version(reports: DataFrame) -> DataFrame:
+    """Two shuffles, in which a figure's copies collapse and its versions spread over tasks."""
     return (
-        crops.where(all_present(*domain.FIGURE_KEY))
-        .groupBy(*domain.FIGURE_KEY, "value", "flag_code")
+        reports.groupBy(*domain.FIGURE_KEY, "value", "flag_code")
         .agg(F.count("*").alias("copies"))
         .groupBy(*domain.FIGURE_KEY)
         .agg(

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from harvestry import Dataset
-from harvestry.domain import HOME_COUNTRY
+from harvestry.domain import FIGURE_KEY, HOME_COUNTRY
 from harvestry.jobs import climate, loading, models, production, quality, revisions, series
-from harvestry.plans import dimensions, facts, figures, leaders, yields
+from harvestry.operators.crowding import has_crowded_key
+from harvestry.plans import audits, dimensions, facts, figures, leaders, yields
 from tests.building import crop, write_dataset
 
 # Jobs that do their main work in the DataFrame that they return.
@@ -100,6 +101,28 @@ def test_repeated_reports_collapse_before_the_shuffle(data, plan_of):
     assert "EqualTo(element,Production)" in plan
 
 
+def test_repeated_figures_are_found_with_one_shuffle_and_one_sort(data, plan_of):
+    plan = plan_of(quality.check_repeated_figures(data.spark, data.folder))
+    assert plan.count("Exchange") == plan.count("Sort") == 1
+
+
+def test_the_versions_of_a_crowded_figure_are_spread_over_tasks(spark, plan_of):
+    reports = spark.range(300_000).selectExpr(
+        "1L AS area_code",
+        "IF(id < 299000, -1, id DIV 2) AS item_code",
+        "3L AS element_code",
+        "2000 AS year",
+        "double(id % 5000) AS value",
+        "'' AS flag_code",
+    )
+    ordinary = reports.where(~has_crowded_key(reports, FIGURE_KEY)).collect()
+    assert len(ordinary) > 800 and all(row.item_code != -1 for row in ordinary)
+    repeats = audits.repeated_figures(reports)
+    assert re.search(r"Exchange hashpartitioning\(.*value", plan_of(repeats))
+    found = Counter((row.num_rows, row.num_versions) for row in repeats.collect())
+    assert found == {(299_000, 5000): 1, (2, 2): 500}
+
+
 def test_a_filter_on_parsed_fields_does_not_split_each_line_again(data, plan_of):
     plan = plan_of(quality.compare_crop_delivery(data.spark, data.folder))
     assert plan.count("from_csv") == 1

@@ -177,6 +177,26 @@ def test_a_shock_needs_three_recent_years_and_a_fall_of_over_a_quarter(run):
     assert_rows(run(climate.yield_shock_years, rows), [(1, 1, 2004, 35.0, 87.5, 0.6)])
 
 
+def test_nulls_count_as_versions_of_a_figure_but_not_as_its_key(run):
+    reports = {
+        1: [(5.0, "")],
+        2: [(5.0, ""), (5.0, "")],
+        3: [(None, None), (None, None)],
+        4: [(7.0, "F"), (None, ""), (7.0, "f"), (2.0, None), (7.0, "F"), (2.0, "")],
+        5: [(-0.0, "a"), (0.0, "b"), (0.0, "a"), (-0.0, "b")],
+        None: [(5.0, ""), (6.0, "")],
+    }
+    rows = [crop(i, 2000, value, flag_code=flag) for i in reports for value, flag in reports[i]]
+    repeats = run(quality.check_repeated_figures, [*rows, crop(1, None), crop(1, None)]).collect()
+    assert sorted(repeats) == [
+        (1, 2, 3, 2000, 2, 1, 5.0, 5.0),
+        (1, 3, 3, 2000, 2, 1, None, None),
+        (1, 4, 3, 2000, 6, 5, 2.0, 7.0),
+        (1, 5, 3, 2000, 4, 2, 0.0, 0.0),
+    ]
+    assert "-0.0" not in str(repeats)
+
+
 def test_every_staged_row_is_accounted_for(run):
     rows = [crop(1), crop(1), crop(2, value=None), crop(flag_code=None), crop(area=None)]
     accounts = run(
