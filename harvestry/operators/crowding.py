yield_monthly_sensitivity: correlate yields where they are joined

Symptom: Correlating yields with monthly temperatures shuffled over four times the size of its tables.
Evidence: Of 166 MB, 38 MB moved the yields to a join by country and year, and 69 MB moved them on to their series with twelve temperatures attached to each.
Fix: Join by slices of a country that hold whole series and get one copy of its years, so that the correlation needs no further shuffle. A count of the yields gives large countries more slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 385 -> 341 s, shuffle 2.17 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.37 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 239 -> 235 MB; at 6 GB of input CPU 1610 -> 1212 s, shuffle 13.50 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.25 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 433 -> 326 s, shuffle 2.03 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.40 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 206 -> 235 MB.

@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task, without shuffling the keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +13,28 @@ _BUCKETS_PER_TASK = 4
 
 
 def has_crowded_key(rows: DataFrame, key: Sequence[str]) -> Column:
-    """True for the rows of each key that would overload a task, and of the keys in its bucket.
+    """True for the rows of each key that would overload a task, and of the keys in its bucket."""
+    bucket, crowded = _crowded_buckets(rows, key, ROWS_PER_TASK)
+    return bucket.isin(list(crowded))
+
+
+def tasks_for_key(rows: DataFrame, key: Sequence[str], min_rows: int) -> Column:
+    """Over how many tasks to spread a key's rows. It applies to any table with the key columns."""
+    bucket, crowded = _crowded_buckets(rows, key, min_rows)
+    tasks = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
+    return F.coalesce(tasks.cast("map<long, int>")[bucket], F.lit(1))
+
+
+def _crowded_buckets(
+    rows: DataFrame, key: Sequence[str], min_rows: int
+) -> tuple[Column, dict[int, int]]:
+    """A row's bucket, and the number of tasks for each bucket that needs more than one.
 
     Rows are counted by a hash of their key. Only a few counts per shuffle partition are shuffled
-    and collected, however many keys there are.
+    and collected, however many keys there are. Up to ``min_rows`` rows always fit one task.
     """
     n_buckets = _BUCKETS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(ROWS_PER_TASK, 2 * sum(sizes.values()) / n_buckets)
-    return bucket.isin([number for number, size in sizes.items() if size > limit])
+    limit = max(min_rows, 2 * sum(sizes.values()) / n_buckets)
+    return bucket, {at: math.ceil(size / limit) for at, size in sizes.items() if size > limit}

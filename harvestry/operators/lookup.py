@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame
 from harvestry.storage.scratch import materialized
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, *, even_keys: bool = False
+) -> DataFrame:
     """Join a lookup table that was aggregated by ``key`` and may be of any size.
 
     The lookup is stored first. Spark then knows its size and broadcasts it if it is small, and
     otherwise splits the frequent keys of ``rows`` between tasks, which it can't do in a join that
     follows straight on an aggregation by the same key.
+
+    With ``even_keys`` the caller has split the frequent keys already. Each task then hashes the
+    share of the lookup that it aggregated, and the result stays partitioned by ``key``.
     """
-    return rows.join(materialized(lookup, "lookup"), list(key), how)
+    lookup = lookup.hint("shuffle_hash") if even_keys else materialized(lookup, "lookup")
+    return rows.join(lookup, list(key), how)
 
 
 def join_where_keyed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

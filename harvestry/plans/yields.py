@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestry.domain import YIELD
 from harvestry.functions.columns import decade_of, evaluated_once
 from harvestry.functions.statistics import median_of_sorted
+from harvestry.operators.crowding import tasks_for_key
 from harvestry.operators.fixed_effects import two_way_fixed_effects
 from harvestry.operators.lookup import join_lookup
 from harvestry.plans import dimensions
@@ -15,6 +17,10 @@ from harvestry.plans.influences import correlations
 # Temperatures are linked by name, so these analyses tell areas apart by name too.
 _NAMED_SERIES = ("area", "item_code")
 
+# A large country's series are dealt into slices, each of which gets a copy of the country's years.
+# For a smaller slice, that copy would weigh about as much as the yields.
+_MIN_YIELDS_PER_SLICE = 1000
+
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 # A quantile's rank is off by at most one part in this many.
@@ -70,14 +76,14 @@ def rank_correlation(crops: DataFrame, readings: DataFrame) -> DataFrame:
 
 def monthly_sensitivity(crops: DataFrame, readings: DataFrame) -> DataFrame:
     """The correlation of each series' yield with the temperature of every calendar month."""
-    # A year's months travel as one array and are only spread out after the last shuffle.
+    # Grouping by the slice too lets the task that makes a series' pairs correlate them.
+    series = ("slice", *_NAMED_SERIES)
     pairs = (
-        _with_own_country(crops, dimensions.monthly_means(readings))
-        .repartition(*_NAMED_SERIES)
-        .select(*_NAMED_SERIES, "crop_yield", F.posexplode("months").alias("month", "temperature"))
+        _with_own_country(crops, dimensions.monthly_means(readings), in_slices=True)
+        .select(*series, "crop_yield", F.posexplode("months").alias("month", "temperature"))
         .withColumn("month", F.col("month") + 1)
     )
-    return correlations(pairs, [*_NAMED_SERIES, "month"], "crop_yield", "temperature")
+    return correlations(pairs, [*series, "month"], "crop_yield", "temperature").drop("slice")
 
 
 def temperature_effect(crops: DataFrame, readings: DataFrame) -> DataFrame:
@@ -99,12 +105,46 @@ def temperature_effect(crops: DataFrame, readings: DataFrame) -> DataFrame:
     return fits.withColumnRenamed("num_units", "num_areas")
 
 
-def _with_own_country(crops: DataFrame, country_years: DataFrame) -> DataFrame:
-    """The yields that have a row for their country and year, with that row's columns."""
+def _with_own_country(
+    crops: DataFrame, country_years: DataFrame, *, in_slices: bool = False
+) -> DataFrame:
+    """The yields that have a row for their country and year, with that row's columns.
+
+    With ``in_slices`` they come partitioned by ``slice``, which holds whole series of a country.
+    """
     located = area_yields(crops, "area").withColumn("country", country_of(F.col("area")))
+    if in_slices:
+        return _join_in_slices(located, country_years, _slices_of_country(crops))
     return join_lookup(located, country_years, ["country", "year"], "inner").drop("country")
 
 
+def _slices_of_country(crops: DataFrame) -> Column:
+    """How many slices the yields of a ``country`` need; one, unless it is large."""
+    reports = crops.where(F.col("element") == YIELD)
+    countries = reports.select(country_of(F.col("area")).alias("country"))
+    return tasks_for_key(countries, ["country"], _MIN_YIELDS_PER_SLICE)
+
+
+def _join_in_slices(located: DataFrame, country_years: DataFrame, slices: Column) -> DataFrame:
+    """Give each slice of a country one copy of its years, from which every yield takes its own."""
+    figures = F.struct(*country_years.drop("country", "year").columns)
+    own_slice = F.struct("country", "part").alias("slice")
+    # The part is nullable on both sides; otherwise the join would cast its key and shuffle again.
+    histories = (
+        country_years.withColumn("part", F.explode_outer(F.sequence(F.lit(0), slices - 1)))
+        .groupBy(own_slice)
+        .agg(F.map_from_entries(F.collect_list(F.struct("year", figures))).alias("years"))
+    )
+    dealt = located.withColumn("part", F.pmod(F.hash("item_code"), slices))
+    sliced = dealt.select("*", own_slice).drop("country", "part")
+    return (
+        join_lookup(sliced, histories, ["slice"], "inner", even_keys=True)
+        .withColumn("figures", F.col("years")[F.col("year")])
+        .where(F.col("figures").isNotNull())
+        .select(*sliced.columns, "figures.*")
+    )
+
+
 def _mean_rank(figure: str) -> Column:
     """A figure's rank within its series; tied figures get the mean of the ranks they cover."""
     ascending = Window.partitionBy(*_NAMED_SERIES).orderBy(figure)

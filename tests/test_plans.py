@@ -172,6 +172,24 @@ def test_a_large_area_is_split_when_temperatures_are_too_many_to_broadcast(skewe
     assert re.search(r"SortMergeJoin\(skew=true\) \[country", plan_of(effects))
 
 
+def test_yields_are_not_shuffled_once_they_have_their_months(data, scattered, plan_of):
+    plan = plan_of(climate.yield_monthly_sensitivity(data.spark, data.folder))
+    assert "Exchange" not in plan[: plan.index("Join")]
+    assert plan.count("Exchange") == 4 and "Sort" not in plan
+
+
+def test_a_large_area_meets_its_months_in_several_tasks(spark, scattered, tmp_path):
+    years = range(2000, 2010)
+    crops = [crop(at, year, at * year, "Yield") for at in range(1, 6001) for year in years]
+    readings = [(date(year, 6, 1), -year / 100, 0.5, HOME_COUNTRY) for year in years]
+    folder = write_dataset(tmp_path, crop_records=crops, temperature_readings=readings)
+    result = climate.yield_monthly_sensitivity(spark, folder)
+    found = result.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row.item_code for row in found) == list(range(1, 6001))
+    assert {(row.month, row.num_years, round(row.correlation, 9)) for row in found} == {(6, 10, -1)}
+    assert max(Counter(row.task for row in found).values()) < 3500
+
+
 def test_a_large_tie_among_the_leaders_is_split(spark, skewed, plan_of):
     crops = spark.range(6000).selectExpr("2000 AS year", "id", "greatest(3 - id, 0D) AS production")
     top = leaders.yearly_leaders(crops)

@@ -172,6 +172,25 @@ def test_each_month_is_correlated_on_its_own(run):
     )
 
 
+def test_months_are_paired_past_nulls_repeats_and_unmeasured_years(run):
+    readings = [reading(2000 + t, value) for t in range(10) for value in (t - 1, t + 1, None)]
+    readings += [reading(1960, 50), reading(2010, None), (None, 50, None, HOME_COUNTRY)]
+    readings += [(date(2000 + t, 1, 1), t, None, None) for t in range(10)]
+    slopes = {HOME_AREA: 2, HOME_COUNTRY: -2, "Nowhere": 1, None: 1}
+    rows = [
+        crop(item, 2000 + t, value, "Yield", area=area)
+        for area, slope in slopes.items()
+        for item in (1, None)
+        for t in range(10)
+        for value in (slope * t, slope * t, -100, None)
+    ]
+    rows += history(1, {1960: 7, 2010: 7, 2011: 7, None: 7}, "Yield")
+    assert_rows(
+        run(climate.yield_monthly_sensitivity, rows, temperature_readings=readings),
+        [(HOME_AREA, 1, 1, 10, 1.0), (HOME_COUNTRY, 1, 1, 10, -1.0)],
+    )
+
+
 def test_a_shock_needs_three_recent_years_and_a_fall_of_over_a_quarter(run):
     rows = history(1, {2000: 100, 2001: 10, 2002: 100, 2003: 75, 2004: 35, 2008: 1}, "Yield")
     assert_rows(run(climate.yield_shock_years, rows), [(1, 1, 2004, 35.0, 87.5, 0.6)])
