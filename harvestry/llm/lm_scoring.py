@@ -64,14 +64,19 @@ def cross_entropy_difference(
 
     # What each block has been told: its target documents, then the counts of each n-gram order.
     told = stored(blocks.assign(targets).withColumn("n", F.lit(0)), "target-ids")
+    # To form its n-grams, a block needs no counts, only which of its words are in the vocabulary.
+    needed = told
     for n in range(1, order + 1):
-        asked = blocks.apply_with(told, partial(models.ask, n=n), _REQUESTS).groupBy("bucket")
+        asked = blocks.apply_with(needed, partial(models.ask, n=n), _REQUESTS).groupBy("bucket")
         if n == 1:
             schema = ", ".join([_REPLIES, *(f"{name} long" for name in _TOTALS)])
             counts = asked.applyInArrow(lambda received: models.count_words(received), schema)
             counts = stored(counts, "word-counts")
             sums = counts.agg(*(F.sum(name).alias(name) for name in _TOTALS))
             totals = sums.fillna(0).first().asDict()
+            known = F.transform("target", lambda count: count >= min_count).alias("known")
+            vocabulary = counts.select("block", "bucket", known, F.lit(n).alias("n"))
+            needed = needed.unionByName(vocabulary, allowMissingColumns=True)
         else:
             counts = stored(asked.applyInArrow(_count_ngrams, _REPLIES), "ngram-counts")
         counts = counts.drop(*_TOTALS).withColumn("n", F.lit(n))
@@ -98,6 +103,11 @@ class _Block:
         _, asked = np.unique(grams, return_inverse=True)
         return {model: answers(self._about(n), model)[asked] for model in _MODELS}
 
+    def known(self) -> np.ndarray:
+        """Whether each token is in the vocabulary."""
+        _, asked = np.unique(self.tokens, return_inverse=True)
+        return answers(self._about(1), "known")[asked]
+
     def own_counts(self, grams: np.ndarray) -> np.ndarray:
         """How often each n-gram occurs in its own document."""
         code, _ = pd.factorize(combined(self.owner.astype(np.uint64), grams))
@@ -128,7 +138,7 @@ class _Models:
         block = _Block(docs, told)
         grams = block.tokens
         if n > 1:
-            *_, grams = block.grams(block.corpus_counts(grams, 1)["target"] >= self.min_count, n)
+            *_, grams = block.grams(block.known(), n)
         keys, key = np.unique(grams, return_inverse=True)
         counts = {model: np.bincount(key, block.counted[model]) for model in _MODELS}
         return requests(docs, self.n_buckets, keys, **counts)

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from harvestry.llm.counting import Blocks
 from harvestry.llm.lm_scoring import cross_entropy_difference
 from tests.building import frame
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, lower_words_of
@@ -77,6 +78,18 @@ def test_scoring_shuffles_the_counts_and_leaves_the_texts_in_place(spark, capsys
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_counts_travel_to_the_last_pass_only(spark, monkeypatch):
+    has_counts, apply_with = [], Blocks.apply_with
+
+    def recorded(blocks, replies, work, schema):
+        has_counts.append(not {"target", "background"}.isdisjoint(replies.columns))
+        return apply_with(blocks, replies, work, schema)
+
+    monkeypatch.setattr(Blocks, "apply_with", recorded)
+    cross_entropy_difference(documents(spark, ["a b a", "b c"]), ids(spark, [0]), order=3)
+    assert has_counts == [False, False, False, True]
+
+
 def test_null_texts_stay_and_missing_or_repeated_ids_do_not_count(spark):
     clean = [(0, "b a b a"), (1, "a b c"), (2, None), (3, " ")]
     dirty = [*clean, *clean, (0, "a a"), (1, None), (None, "b a b")]
